@@ -497,20 +497,19 @@ def write_audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses ingested as a restartable stream into bronze."""
-    return ingest_responses_stream(spark, f"{root.rstrip('/')}/api_responses.parquet",
-                                   fresh_path(spark, "bronze-stream"))
+    return ingest_responses_stream(spark, root, fresh_path(spark, "bronze-stream"),
+                                   pattern="api_responses.parquet")
 
 
 def incremental_silver_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bronze listing files folded into silver as a restartable stream."""
     return fold_listings_stream(
-        spark, f"{root.rstrip('/')}/listings.parquet", _t(spark, root, "term_buckets"),
-        _t(spark, root, "bucket_categories"), _t(spark, root, "term_rules"),
-        fresh_path(spark, "silver-stream"))
+        spark, root, _t(spark, root, "term_buckets"), _t(spark, root, "bucket_categories"),
+        _t(spark, root, "term_rules"), fresh_path(spark, "silver-stream"), pattern="listings.parquet")
 
 
 def streaming_scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Scraped records conformed as they land, appended as a restartable stream."""
-    return ingest_scrapes_stream(spark, f"{root.rstrip('/')}/scraped_records.parquet",
-                                 _t(spark, root, "scrape_runs"), fresh_path(spark, "scrape-stream"))
+    return ingest_scrapes_stream(spark, root, _t(spark, root, "scrape_runs"),
+                                 fresh_path(spark, "scrape-stream"), pattern="scraped_records.parquet")
 

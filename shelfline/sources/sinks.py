@@ -102,6 +102,16 @@ def write_jsonl_by_day(df: DataFrame, root: str, day_column: str = "snapshot_day
     df.write.mode("append").partitionBy(day_column).json(root)
 
 
+# Headed CSV, '"' quotes with embedded quotes doubled, text kept byte for byte.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def report_folder(root: str, run_ts: dt.datetime) -> str:
     """``root/yyyy/MMM/dd/yyyyMMdd_HHmmss`` for a run time (English month abbreviation)."""
     months = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
@@ -119,15 +129,16 @@ def write_audit_report(verdicts: DataFrame, root: str, run_ts: dt.datetime) -> s
     """
     folder = report_folder(root, run_ts)
     rows = verdicts.select(*[f.name for f in VERDICTS.fields])
-    (rows.write.mode("error").option("header", True).option("quote", '"')
-     .option("escape", '"').option("encoding", "UTF-8").csv(f"{folder}/verdicts.csv"))
+    (rows.write.mode("error").options(**CSV_OPTIONS).option("encoding", "UTF-8")
+     .csv(f"{folder}/verdicts.csv"))
     read_audit_csv(verdicts.sparkSession, folder).write.mode("error").json(f"{folder}/verdicts.jsonl")
     return folder
 
 
 def read_audit_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return (spark.read.schema(VERDICTS).option("header", True).option("quote", '"')
-            .option("escape", '"').option("multiLine", True).csv(f"{folder}/verdicts.csv"))
+    # An empty string is written quoted; only an unquoted empty field reads as NULL.
+    return (spark.read.schema(VERDICTS).options(**CSV_OPTIONS).option("multiLine", True)
+            .option("nullValue", "\\N").csv(f"{folder}/verdicts.csv"))
 
 
 def read_audit_jsonl(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,10 +75,11 @@ def listings_from_responses_with_state(responses: DataFrame, state: DataFrame) -
 
 
 def ingest_responses_stream(spark: SparkSession, source: str, work: str,
-                            files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
+                            files_per_batch: int = 1, checkpoint: str | None = None,
+                         pattern: str = "*.parquet") -> DataFrame:
     """Ingest landed responses (Parquet files under ``source``) into bronze; return the table."""
     stream = (spark.readStream.schema(API_RESPONSES).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+              .option("pathGlobFilter", pattern).parquet(source))
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: ingest_responses_batch(spark, df, bid, work))
              .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
@@ -108,10 +109,11 @@ def ingest_scrapes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
 
 
 def ingest_scrapes_stream(spark: SparkSession, source: str, runs: DataFrame, work: str,
-                          files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
+                          files_per_batch: int = 1, checkpoint: str | None = None,
+                         pattern: str = "*.parquet") -> DataFrame:
     """Conform scraped records as they land and append them; return the scraped listings table."""
     stream = (spark.readStream.schema(SCRAPED_RECORDS).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(source))
+              .option("pathGlobFilter", pattern).parquet(source))
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: ingest_scrapes_batch(spark, df, bid, runs, work))
              .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
