@@ -16,9 +16,15 @@ from shelfline.operators.matching import score_listings
 from shelfline.schemas import LISTING_COLUMNS, SILVER_COLUMNS, SILVER_KEYS
 
 
+# After the run time and payload, the remaining listing columns break ties, so that
+# only exact copies can tie and the choice never depends on partitioning.
+TIE_BREAK_COLUMNS = [c for c in LISTING_COLUMNS
+                     if c not in SILVER_KEYS and c not in ("ingestion_ts", "raw")]
+
+
 def newest_first() -> list[Column]:
-    """Total order for picking one row per key: newest run, then greatest raw payload."""
-    return [F.col("ingestion_ts").desc_nulls_last(), F.col("raw").desc_nulls_last()]
+    """Total order for picking one row per key: newest run, greatest raw payload, then the rest."""
+    return [F.col(c).desc_nulls_last() for c in ["ingestion_ts", "raw", *TIE_BREAK_COLUMNS]]
 
 
 def latest_per_key(df: DataFrame, keys: list[str] | None = None,

@@ -94,6 +94,11 @@ s AS (
 scored AS (SELECT *, matched_all_tokens AND matched_category AND passed_none_of AS kept FROM s)"""
 
 _PART = _STRIP.format(x="p")
+# Newest first: run time, raw payload, then every other listing column.
+_NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "ingestion_ts", "raw", "upc", "brand", "categories", "country_of_origin", "description",
+    "receipt_description", "snap_eligible", "price", "size", "sold_by", "gross_weight", "net_weight",
+    "temperature", "ingredient_statement"])
 SILVER_CTE = SCORED_CTE + f""",
 silver AS (
   SELECT snapshot_date, search_term, location_id, ingestion_ts, product_id, upc, brand, categories,
@@ -105,7 +110,7 @@ silver AS (
          expected_category AS canonical_category, bucket_key
   FROM scored WHERE kept
   QUALIFY row_number() OVER (PARTITION BY snapshot_date, location_id, search_term, product_id
-                             ORDER BY ingestion_ts DESC, raw DESC) = 1)"""
+                             ORDER BY {_NEWEST_FIRST}) = 1)"""
 
 _JOINED_ID = "snapshot_date, search_term, location_id, product_id, ingestion_ts"
 
@@ -202,13 +207,13 @@ SELECT product_id, temperature,
        WHEN contains(trim({_text('temperature')}), 'ambient') THEN 'AMBIENT' END AS temperature_class
 FROM listings"""
 
-LATEST_PER_KEY_SQL = """
+LATEST_PER_KEY_SQL = f"""
 SELECT snapshot_date, search_term, location_id, product_id, upc, brand, categories, country_of_origin,
        description, receipt_description, snap_eligible, price, size, sold_by, gross_weight, net_weight,
        temperature, ingredient_statement, raw, ingestion_ts
 FROM listings
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, location_id, search_term, product_id
-                           ORDER BY ingestion_ts DESC, raw DESC) = 1"""
+                           ORDER BY {_NEWEST_FIRST}) = 1"""
 
 LOOKBACK_FILTER_SQL = """
 SELECT snapshot_date, search_term, location_id, product_id, price, raw, ingestion_ts FROM listings

@@ -6,13 +6,21 @@ import pytest
 
 from shelfline.plans import queries
 from shelfline.plans.queries_sql import SQL_BY_QUERY
+from shelfline.plans.silver_jobs import RulesInvalid
 from tests.conftest import assert_same_rows, data_root, rows_of_duckdb, rows_of_spark
 
+# Jobs that validate the rules first and must refuse to run on invalid ones.
+VALIDATING = {"daily_silver_upsert", "incremental_silver_stream"}
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_BY_QUERY))
 def test_query_matches_reference_sql(spark, name, scale):
     root = data_root(scale)
+    if name in VALIDATING and queries.validate_rules(spark, root).count() > 0:
+        with pytest.raises(RulesInvalid):
+            getattr(queries, name)(spark, root)
+        return
     df = getattr(queries, name)(spark, root)
     got = rows_of_spark(df)
     want = rows_of_duckdb(root, SQL_BY_QUERY[name], df.columns)
