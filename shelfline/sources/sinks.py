@@ -67,31 +67,31 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
                       null_safe: bool = False, cluster_by: list[str] | None = None) -> list[dt.date]:
     """Merge ``source`` into the partitioned table at ``path``; rewrite only touched dates.
 
-    The target is read for the source's dates only (partition pruning), merged
-    with ``merge_upsert``, staged once in the shared work folder to cut
-    lineage, and written back with dynamic partition overwrite, so untouched
-    dates are never rewritten. Assumes one writer per table. Returns the
+    The source is computed once and staged in the shared work folder (this
+    also cuts its lineage). The target is read for the staged dates only
+    (partition pruning), merged with ``merge_upsert`` and written back with
+    dynamic partition overwrite, so untouched dates are never rewritten; the
+    new files are range-partitioned on the keys, so a hot store or date is
+    spread over several tasks. Assumes one writer per table. Returns the
     dates rewritten.
     """
     keys = keys or SILVER_KEYS
     cluster_by = cluster_by if cluster_by is not None else [k for k in keys if k != "snapshot_date"]
     names = [f.name for f in schema.fields]
-    source = source.select(*names)
+    stage = fresh_path(spark, "merge-source")
+    source.select(*names).write.mode("overwrite").partitionBy("snapshot_date").parquet(stage)
+    staged = read_parquet_table(spark, stage, schema)
     # Distinct snapshot dates of one load: bounded by the calendar, not by rows.
-    found = [r[0] for r in source.select("snapshot_date").distinct().collect()]
+    found = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
     if any(d is None for d in found):
         raise ValueError("rows without snapshot_date cannot be merged into a partitioned table")
     dates = sorted(found)
     if not dates:
         return []
     target = read_parquet_table_or_empty(spark, path, schema).where(F.col("snapshot_date").isin(dates))
-    merged = merge_upsert(target, source, keys, null_safe)
-    stage = fresh_path(spark, "merge-stage")
+    merged = merge_upsert(target, staged, keys, null_safe)
     (merged.repartitionByRange("snapshot_date", *cluster_by)
      .sortWithinPartitions("snapshot_date", *cluster_by)
-     .write.mode("overwrite").partitionBy("snapshot_date").parquet(stage))
-    staged = read_parquet_table(spark, stage, schema)
-    (staged.sortWithinPartitions("snapshot_date", *cluster_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     return dates
