@@ -99,16 +99,18 @@ def product_fields(product: Column) -> list[Column]:
     ]
 
 
-def flatten_listings(hits: DataFrame) -> DataFrame:
+def flatten_listings(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Exploded hits to the 20 bronze listing columns, stamped with the run's date and time.
 
-    The product JSON is parsed once; ``raw`` keeps it as received.
+    The product JSON is parsed once; ``raw`` keeps it as received. ``keep``
+    names extra hit columns to carry after the 20.
     """
+    keep = keep or []
     parsed = hits.withColumn("_p", F.from_json("product_json", PRODUCT))
     return parsed.select(
         "snapshot_date", "search_term", "location_id", *product_fields(F.col("_p")),
-        F.col("product_json").alias("raw"), F.col("run_ts").alias("ingestion_ts"),
-    ).select(*LISTING_COLUMNS)
+        F.col("product_json").alias("raw"), F.col("run_ts").alias("ingestion_ts"), *keep,
+    ).select(*LISTING_COLUMNS, *keep)
 
 
 def listings_from_responses(responses: DataFrame, hits_per_search: int = LISTING_HITS) -> DataFrame:

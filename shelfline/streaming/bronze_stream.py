@@ -30,6 +30,8 @@ RUN_STATE = T.StructType([
     T.StructField("snapshot_date", T.DateType()),
 ])
 BRONZE_OUT = T.StructType(LISTINGS.fields)
+BRONZE_WITH_RUN = T.StructType(LISTINGS.fields + [T.StructField("run_id", T.LongType())])
+RUN_STATE_VERSIONS = T.StructType(RUN_STATE.fields + [T.StructField("batch_id", T.LongType())])
 
 
 def _state_path(work: str, batch_id: int) -> str:
@@ -43,7 +45,9 @@ def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     failure are recomputed from all landed rows of the runs in this batch. The
     small run-state table (one row per run) is versioned per batch. Bronze
     dates touched (old and new dates of those runs) are rebuilt from the
-    landed responses of all runs on those dates.
+    landed responses of all runs on those dates. Bronze rows keep their run id,
+    and reads keep only rows on their run's current date, so a run that moved
+    to another date leaves nothing behind.
     """
     landed_path, bronze_path = f"{work}/landed", f"{work}/bronze"
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -64,14 +68,24 @@ def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     dates = [r[0] for r in touched.select("snapshot_date").union(old_dates).distinct().collect()]
     day_runs = [r[0] for r in state.where(F.col("snapshot_date").isin(dates)).select("run_id").collect()]
     day_state = state.where(F.col("run_id").isin(day_runs))
-    rows = listings_from_responses_with_state(landed.where(F.col("run_id").isin(day_runs)), day_state)
+    rows = listings_with_run(landed.where(F.col("run_id").isin(day_runs)), day_state)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(bronze_path))
 
 
-def listings_from_responses_with_state(responses: DataFrame, state: DataFrame) -> DataFrame:
-    """Bronze rows of landed responses, with run times taken from the run-state table."""
-    return flatten_listings(top_hits(explode_responses(responses, state), LISTING_HITS))
+def listings_with_run(responses: DataFrame, state: DataFrame) -> DataFrame:
+    """Bronze rows of landed responses plus ``run_id``, run times from the run-state table."""
+    hits = top_hits(explode_responses(responses, state), LISTING_HITS)
+    return flatten_listings(hits, keep=["run_id"])
+
+
+def current_bronze(spark: SparkSession, work: str) -> DataFrame:
+    """The stream's bronze table: rows on their run's current snapshot date, 20 columns."""
+    rows = read_parquet_table_or_empty(spark, f"{work}/bronze", BRONZE_WITH_RUN)
+    states = read_parquet_table_or_empty(spark, f"{work}/runs", RUN_STATE_VERSIONS)
+    latest = states.where(F.col("batch_id") == states.select(F.max("batch_id")).scalar())
+    return rows.join(latest.select("run_id", "snapshot_date"), ["run_id", "snapshot_date"],
+                     "left_semi").select(*BRONZE_OUT.fieldNames())
 
 
 def ingest_responses_stream(spark: SparkSession, source: str, work: str,
@@ -85,7 +99,7 @@ def ingest_responses_stream(spark: SparkSession, source: str, work: str,
              .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_parquet_table_or_empty(spark, f"{work}/bronze", BRONZE_OUT)
+    return current_bronze(spark, work)
 
 
 SCRAPED_LANDED = T.StructType(SCRAPED_LISTINGS.fields + [T.StructField("batch_id", T.LongType())])
