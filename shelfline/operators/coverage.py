@@ -51,36 +51,34 @@ def terms_never_collected(catalogue: DataFrame, bronze_terms: DataFrame) -> Data
     return catalogue.join(bronze_terms, "term", "left_anti")
 
 
-def _count(df: DataFrame, name: str) -> DataFrame:
-    return df.agg(F.count("*").alias(name))
-
-
 def coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame,
                      approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """The six audit counts in one row.
 
-    With ``approximate`` the bronze and silver term counts are HyperLogLog
-    estimates (relative standard deviation ``rsd``) computed in one pass
+    Each layer is scanned once: the catalogue, bronze and silver term sets are
+    tagged with presence flags, unioned and grouped by term (a shuffle of
+    distinct terms only), then counted in one global aggregate. With
+    ``approximate`` the bronze and silver term counts are HyperLogLog
+    estimates (relative standard deviation ``rsd``) over the raw rows, merged
     without a distinct shuffle; the catalogue-based counts stay exact.
     """
-    cat = catalogue_terms(buckets)
-    b, s = layer_terms(bronze), layer_terms(silver)
-    parts = [
-        _count(cat, "catalogue_terms"),
-        _count(terms_in_bronze(cat, b), "in_bronze"),
-        _count(terms_missing_from_silver(cat, b, s), "missing_from_silver"),
-        _count(terms_never_collected(cat, b), "never_collected"),
-    ]
+    def tagged(df: DataFrame, c: int, b: int, s: int) -> DataFrame:
+        return df.select("term", F.lit(c).alias("c"), F.lit(b).alias("b"), F.lit(s).alias("s"))
+
+    flags = (tagged(catalogue_terms(buckets), 1, 0, 0)
+             .unionByName(tagged(layer_terms(bronze), 0, 1, 0))
+             .unionByName(tagged(layer_terms(silver), 0, 0, 1))
+             .groupBy("term").agg(*[(F.max(x) == 1).alias(x) for x in "cbs"]))
+    c, b, s = F.col("c"), F.col("b"), F.col("s")
+    row = flags.agg(
+        F.count_if(c).alias("catalogue_terms"), F.count_if(b).alias("bronze_terms"),
+        F.count_if(s).alias("silver_terms"), F.count_if(c & b).alias("in_bronze"),
+        F.count_if(c & b & ~s).alias("missing_from_silver"), F.count_if(c & ~b).alias("never_collected"))
     if approximate:
-        def est(df: DataFrame, name: str) -> DataFrame:
+        def estimate(df: DataFrame) -> F.Column:
             valid = df.where(F.col("search_term").isNotNull() & (strip_ws("search_term") != ""))
-            return valid.agg(F.approx_count_distinct(loose_norm("search_term"), rsd)
-                             .cast("double").alias(name))
-        parts += [est(bronze, "bronze_terms"), est(silver, "silver_terms")]
-    else:
-        parts += [_count(b, "bronze_terms"), _count(s, "silver_terms")]
-    # Each part is a one-row global aggregate; the others join the first as scalar subqueries.
-    row = parts[0].select("catalogue_terms", *[p.scalar().alias(p.columns[0]) for p in parts[1:]])
+            return valid.agg(F.approx_count_distinct(loose_norm("search_term"), rsd).cast("double")).scalar()
+        row = row.withColumn("bronze_terms", estimate(bronze)).withColumn("silver_terms", estimate(silver))
     return row.select("catalogue_terms", "bronze_terms", "silver_terms", "in_bronze",
                       "missing_from_silver", "never_collected")
 

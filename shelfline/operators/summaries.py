@@ -88,13 +88,20 @@ def store_term_gaps(listings: DataFrame, grid: DataFrame) -> DataFrame:
     return wanted.join(found, ["snapshot_date", "location_id", "search_term"], "left_anti")
 
 
+def row_digest(columns: list[str]) -> F.Column:
+    """SHA-256 of a row's values (NULLs distinguished), standing in for the whole row."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
 def bronze_duplicate_keys(listings: DataFrame) -> DataFrame:
     """Silver keys held more than once in bronze: rows, distinct runs, and exact copies.
 
-    First every distinct full row is counted (grouped on all 20 columns), then
-    the counts roll up per key; both steps combine map-side.
+    Distinct rows are counted by a SHA-256 digest of all 20 columns, so the
+    shuffle carries the keys and a 32-byte digest instead of whole rows with
+    their payloads; counts combine map-side in both steps.
     """
-    per_row = listings.groupBy(*LISTING_COLUMNS).agg(F.count("*").alias("n"))
+    per_row = listings.groupBy(*SILVER_KEYS, "ingestion_ts", row_digest(LISTING_COLUMNS).alias("_d")).agg(
+        F.count("*").alias("n"))
     per_key = per_row.groupBy(*SILVER_KEYS).agg(
         F.sum("n").alias("rows"),
         F.count_distinct("ingestion_ts").alias("runs"),

@@ -241,8 +241,9 @@ def bronze_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def match_rate_by_term(spark: SparkSession, root: str) -> DataFrame:
     """Per day and term: rows joined, kept, and silver rows produced."""
-    l, rules = _t(spark, root, "listings"), _rules(spark, root)
-    return summaries.match_rate_by_term(matching.score_listings(l, rules), silver.build_silver(l, rules))
+    scored = _scored(spark, root)
+    kept = silver.silver_rows(silver.latest_per_key(scored.where(F.col("kept"))))
+    return summaries.match_rate_by_term(scored, kept)
 
 
 # ------------------------------------------------------------------ responses and bronze
