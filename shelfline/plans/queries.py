@@ -349,7 +349,7 @@ def write_snapshot_jsonl(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "api_responses"), _t(spark, root, "basket_specs")))
     sinks.write_jsonl_by_day(snap, out)
     schema = T.StructType(BASKET_SNAPSHOT.fields + [T.StructField("snapshot_day", T.DateType())])
-    return spark.read.schema(schema).json(out).select(*[f.name for f in schema.fields])
+    return sinks.read_jsonl(spark, out, schema)
 
 
 # ------------------------------------------------------------------ scrapes

@@ -372,6 +372,176 @@ SELECT d.snapshot_date, g.location_id, g.search_term FROM days d, grid g
 WHERE NOT EXISTS (SELECT 1 FROM listings l WHERE l.snapshot_date = d.snapshot_date
                   AND l.location_id = g.location_id AND l.search_term = g.search_term)"""
 
+_RUNS_CTE = """
+runs AS (SELECT run_id, min(fetched_at) AS run_ts, bool_or(status BETWEEN 400 AND 499) AS failed
+         FROM api_responses GROUP BY run_id),
+ok AS (SELECT a.*, r.run_ts, CAST(timezone('UTC', r.run_ts) AS DATE) AS snapshot_date
+       FROM api_responses a JOIN runs r USING (run_id) WHERE NOT r.failed),
+srch AS (SELECT *, CASE WHEN json_valid(body) AND json_type(CAST(body AS JSON), '$.data') = 'ARRAY'
+                        THEN CAST(json_extract(body, '$.data') AS JSON[]) END AS data
+         FROM ok WHERE endpoint = 'search' AND status < 500),
+hits AS (SELECT response_id, run_id, location_id, search_term, fetched_at, status, run_ts, snapshot_date,
+                CAST(pos - 1 AS INTEGER) AS position, CAST(el AS VARCHAR) AS product_json
+         FROM (SELECT *, unnest(data) AS el, unnest(generate_series(1, len(data))) AS pos
+               FROM srch WHERE data IS NOT NULL))"""
+
+_HIT_COLUMNS = "response_id, run_id, location_id, search_term, fetched_at, position, product_json"
+
+
+def _field(path: str, cast: str | None = None) -> str:
+    v = f"json_extract_string(product_json, '{path}')"
+    return f"TRY_CAST({v} AS {cast})" if cast else v
+
+
+_FLAT_COLUMNS = f"""snapshot_date, search_term, location_id, {_field('$.productId')} AS product_id,
+  {_field('$.upc')} AS upc, {_field('$.brand')} AS brand,
+  coalesce(array_to_string(TRY_CAST(json_extract(product_json, '$.categories') AS VARCHAR[]), ','), '')
+    AS categories,
+  {_field('$.countryOrigin')} AS country_of_origin, {_field('$.description')} AS description,
+  {_field('$.receiptDescription')} AS receipt_description,
+  {_field('$.snapEligible', 'BOOLEAN')} AS snap_eligible,
+  {_field('$.items[0].price.regular', 'DOUBLE')} AS price, {_field('$.items[0].size')} AS size,
+  {_field('$.items[0].soldBy')} AS sold_by, {_field('$.itemInformation.grossWeight')} AS gross_weight,
+  {_field('$.itemInformation.netWeight')} AS net_weight, {_field('$.temperature.indicator')} AS temperature,
+  {_field('$.nutritionInformation[0].ingredientStatement')} AS ingredient_statement,
+  product_json AS raw, run_ts AS ingestion_ts"""
+
+EXPLODE_RESPONSES_SQL = f"WITH {_RUNS_CTE} SELECT {_HIT_COLUMNS} FROM hits"
+TOP_HITS_SQL = f"WITH {_RUNS_CTE} SELECT {_HIT_COLUMNS} FROM hits WHERE position < 10"
+FLATTEN_LISTINGS_SQL = f"WITH {_RUNS_CTE} SELECT {_FLAT_COLUMNS} FROM hits"
+DAILY_BRONZE_INGEST_SQL = f"WITH {_RUNS_CTE} SELECT {_FLAT_COLUMNS} FROM hits WHERE position < 25"
+SCHEDULED_DAILY_RUN_SQL = (f"WITH {_RUNS_CTE}, listings AS (SELECT {_FLAT_COLUMNS} FROM hits WHERE position < 25), "
+                           f"{SILVER_CTE} SELECT * FROM silver")
+
+EFFECTIVE_PRICE_SQL = """
+WITH d AS (
+  SELECT response_id, location_id, product_id, status,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.data.items[0].price.regular') AS DOUBLE) END AS reg,
+         CASE WHEN json_valid(body) THEN TRY_CAST(json_extract_string(body, '$.data.items[0].price.promo') AS DOUBLE) END AS promo
+  FROM api_responses WHERE endpoint = 'details')
+SELECT response_id, location_id, product_id,
+       CASE WHEN status = 200 THEN (CASE WHEN reg IS NOT NULL AND reg <> 0 THEN reg ELSE promo END) END AS price
+FROM d"""
+
+INGEST_SUMMARY_SQL = """
+WITH runs AS (SELECT run_id, bool_or(status BETWEEN 400 AND 499) AS failed FROM api_responses GROUP BY run_id),
+s AS (SELECT *, CASE WHEN status < 500 AND json_valid(body) AND json_type(CAST(body AS JSON), '$.data') = 'ARRAY'
+                     THEN json_array_length(body, '$.data') ELSE 0 END AS n
+      FROM api_responses WHERE endpoint = 'search'),
+g AS (SELECT run_id, count(*) AS responses, count(*) FILTER (WHERE status >= 500) AS server_errors,
+             count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors, sum(n) AS raw_hits,
+             count(DISTINCT location_id) AS stores, count(DISTINCT search_term) AS terms
+      FROM s GROUP BY run_id)
+SELECT g.run_id, responses, server_errors, client_errors,
+       CAST(CASE WHEN r.failed THEN 0 ELSE raw_hits END AS BIGINT) AS hits, stores, terms,
+       client_errors > 0 AS failed,
+       (CASE WHEN r.failed THEN 0 ELSE raw_hits END) = 0 AND NOT client_errors > 0 AS empty
+FROM g LEFT JOIN runs r USING (run_id)"""
+
+_SPEC_NORM = "trim(regexp_replace(lower(coalesce({x}, '')), '[^a-z0-9]+', ' ', 'g'))"
+_CANDIDATES_CTE = _RUNS_CTE + f""",
+cand0 AS (
+  SELECT h.*, b.canonical_product_id, b.expected_category, b.expected_temperature, b.snap_eligible AS spec_snap,
+         TRY_CAST(json_extract(product_json, '$.categories') AS VARCHAR[]) AS cats,
+         {_SPEC_NORM.format(x=_field('$.temperature.indicator'))} AS t,
+         {_field('$.snapEligible', 'BOOLEAN')} AS snap
+  FROM hits h JOIN basket_specs b ON h.search_term = b.search_term
+  WHERE h.status = 200 AND h.position < 10),
+cand AS (
+  SELECT *,
+    CASE WHEN contains(t, 'frozen') THEN 'FROZEN' WHEN contains(t, 'refriger') THEN 'REFRIGERATED'
+         WHEN contains(t, 'ambient') THEN 'AMBIENT' END AS temp_class,
+    coalesce(len(list_filter(cats, lambda c: {_SPEC_NORM.format(x='c')} = {_SPEC_NORM.format(x='expected_category')})) > 0, false)
+      AS category_ok
+  FROM cand0),
+tested AS (
+  SELECT *, coalesce(temp_class = expected_temperature, false) AS temperature_ok,
+         snap IS NOT DISTINCT FROM spec_snap AS snap_ok
+  FROM cand),
+verdict AS (SELECT *, category_ok AND temperature_ok AND snap_ok AS accepted FROM tested)"""
+
+FILTER_BY_SPEC_SQL = f"""WITH {_CANDIDATES_CTE}
+SELECT snapshot_date, search_term, location_id, {_field('$.brand')} AS brand, cats AS categories,
+  {_field('$.countryOrigin')} AS country_of_origin, {_field('$.description')} AS description,
+  snap AS snap_eligible, {_field('$.receiptDescription')} AS receipt_description,
+  {_field('$.items[0].price.regular', 'DOUBLE')} AS price, {_field('$.items[0].size')} AS size,
+  {_field('$.items[0].soldBy')} AS sold_by, {_field('$.itemInformation.grossWeight')} AS gross_weight,
+  {_field('$.itemInformation.netWeight')} AS net_weight, temp_class AS temperature,
+  {_field('$.nutritionInformation[0].ingredientStatement')} AS ingredient_statement,
+  {_field('$.productId')} AS raw_product_id
+FROM verdict WHERE accepted"""
+
+SPEC_REJECTIONS_SQL = f"""WITH {_CANDIDATES_CTE}
+SELECT response_id, search_term, location_id, position, {_field('$.productId')} AS raw_product_id,
+  CASE WHEN NOT category_ok THEN 'category' WHEN NOT temperature_ok THEN 'temperature' ELSE 'snap' END AS reason
+FROM verdict WHERE NOT accepted"""
+
+SPEC_INGEST_SUMMARY_SQL = f"""WITH {_CANDIDATES_CTE}
+SELECT run_id, count(*) AS candidates, count(*) FILTER (WHERE accepted) AS inserted,
+       count(*) FILTER (WHERE NOT accepted) AS rejected, count(DISTINCT location_id) AS stores,
+       count(DISTINCT search_term) AS terms, count(DISTINCT response_id) AS requests,
+       count(*) / count(DISTINCT response_id) AS candidates_per_request
+FROM verdict GROUP BY run_id"""
+
+_CONFORM = """
+SELECT CAST(timezone('UTC', r.started_at) AS DATE) AS snapshot_date,
+       coalesce(s.site, '') AS site, coalesce(s.zipcode, '') AS zipcode, coalesce(s.category, '') AS category,
+       coalesce(s.query, '') AS search_term, coalesce(s.name, '') AS product_name, s.price,
+       coalesce(s.url, '') AS product_url, s.store_name,
+       TRY_CAST(CASE WHEN s.scraped_at LIKE '%+__:__' OR s.scraped_at LIKE '%-__:__' OR s.scraped_at LIKE '%Z'
+                     THEN s.scraped_at ELSE s.scraped_at || '+00:00' END AS TIMESTAMPTZ) AS scraped_at,
+       r.started_at AS ingestion_ts,
+       CAST(json_object('site', s.site, 'zipcode', s.zipcode, 'category', s.category, 'query', s.query,
+                        'name', s.name, 'price', s.price, 'url', s.url, 'store_name', s.store_name,
+                        'scraped_at', s.scraped_at) AS VARCHAR) AS raw
+FROM scraped_records s JOIN scrape_runs r USING (run_id)"""
+
+CONFORM_SCRAPED_SQL = _CONFORM
+
+_BASKET = _RUNS_CTE + f""",
+dedup AS (SELECT DISTINCT ON (response_id) * FROM api_responses),
+top AS (
+  SELECT h.run_id, h.location_id, b.canonical_product_id,
+         arg_max(h.search_term, h.response_id) AS search_term,
+         arg_max(h.run_ts, h.response_id) AS snapshot_ts,
+         arg_max(h.product_json, h.response_id) AS raw_search
+  FROM (SELECT DISTINCT * FROM hits) h JOIN basket_specs b ON h.search_term = b.search_term
+  WHERE h.position = 0 AND h.status = 200 GROUP BY ALL),
+det AS (
+  SELECT o.run_id, o.location_id, o.product_id,
+         arg_max(CASE WHEN json_valid(o.body) THEN
+           (CASE WHEN TRY_CAST(json_extract_string(o.body, '$.data.items[0].price.regular') AS DOUBLE) <> 0
+                 THEN TRY_CAST(json_extract_string(o.body, '$.data.items[0].price.regular') AS DOUBLE)
+                 ELSE TRY_CAST(json_extract_string(o.body, '$.data.items[0].price.promo') AS DOUBLE) END) END,
+           o.response_id) AS price,
+         arg_max(o.body, o.response_id) AS body
+  FROM ok o WHERE o.endpoint = 'details' AND o.status = 200 GROUP BY ALL),
+snap AS (
+  SELECT t.run_id, t.snapshot_ts, t.canonical_product_id, t.search_term,
+         json_extract_string(t.raw_search, '$.productId') AS product_id, t.location_id, d.price,
+         json_extract_string(t.raw_search, '$.brand') AS brand,
+         json_extract_string(t.raw_search, '$.description') AS description,
+         CAST(NULL AS VARCHAR[]) AS categories, CAST(NULL AS VARCHAR) AS raw, t.raw_search,
+         d.body AS raw_details
+  FROM top t LEFT JOIN det d ON d.run_id = t.run_id AND d.location_id = t.location_id
+       AND d.product_id = json_extract_string(t.raw_search, '$.productId'))"""
+
+BASKET_PRICE_SNAPSHOT_SQL = f"WITH {_BASKET} SELECT * FROM snap"
+WRITE_SNAPSHOT_JSONL_SQL = (f"WITH {_BASKET} SELECT *, CAST(timezone('UTC', snapshot_ts) AS DATE) AS snapshot_day "
+                            f"FROM snap")
+
+ORDERED_TERMS_SQL = f"""WITH {CATALOG_CTE},
+seqd AS (SELECT term_raw, term_key, position * 100000 + i AS seq FROM el)
+SELECT 'raw' AS mode, term_raw AS search_term,
+       CAST(row_number() OVER (ORDER BY min(seq)) - 1 AS INTEGER) AS rank
+FROM seqd WHERE term_raw IS NOT NULL AND term_raw <> '' GROUP BY term_raw
+UNION ALL
+SELECT 'normalised' AS mode, term_key AS search_term,
+       CAST(row_number() OVER (ORDER BY min(seq)) - 1 AS INTEGER) AS rank
+FROM seqd WHERE term_key <> '' GROUP BY term_key"""
+
+APPEND_BRONZE_SQL = "SELECT * FROM listings"
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -414,4 +584,24 @@ SQL_BY_QUERY = {
     "pending_collections": PENDING_COLLECTIONS_SQL,
     "request_grid": REQUEST_GRID_SQL,
     "store_term_gaps": STORE_TERM_GAPS_SQL,
+    "explode_responses": EXPLODE_RESPONSES_SQL,
+    "top_hits": TOP_HITS_SQL,
+    "flatten_listings": FLATTEN_LISTINGS_SQL,
+    "daily_bronze_ingest": DAILY_BRONZE_INGEST_SQL,
+    "streaming_bronze_ingest": DAILY_BRONZE_INGEST_SQL,
+    "scheduled_daily_run": SCHEDULED_DAILY_RUN_SQL,
+    "effective_price": EFFECTIVE_PRICE_SQL,
+    "ingest_summary": INGEST_SUMMARY_SQL,
+    "filter_by_spec": FILTER_BY_SPEC_SQL,
+    "basket_spec_snapshot": FILTER_BY_SPEC_SQL,
+    "spec_rejections": SPEC_REJECTIONS_SQL,
+    "spec_ingest_summary": SPEC_INGEST_SUMMARY_SQL,
+    "conform_scraped": CONFORM_SCRAPED_SQL,
+    "union_retailers": CONFORM_SCRAPED_SQL,
+    "retailer_scrape_ingest": CONFORM_SCRAPED_SQL,
+    "streaming_scrape_ingest": CONFORM_SCRAPED_SQL,
+    "basket_price_snapshot": BASKET_PRICE_SNAPSHOT_SQL,
+    "write_snapshot_jsonl": WRITE_SNAPSHOT_JSONL_SQL,
+    "ordered_terms": ORDERED_TERMS_SQL,
+    "append_bronze": APPEND_BRONZE_SQL,
 }

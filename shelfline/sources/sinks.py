@@ -97,9 +97,20 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
     return dates
 
 
+# Timestamps in JSON lines keep microseconds and their offset.
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_jsonl_by_day(df: DataFrame, root: str, day_column: str = "snapshot_day") -> None:
     """Append rows as JSON lines, one dataset (folder) per day."""
-    df.write.mode("append").partitionBy(day_column).json(root)
+    (df.write.mode("append").option("timestampFormat", JSON_TIMESTAMP_FORMAT)
+     .partitionBy(day_column).json(root))
+
+
+def read_jsonl(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Read JSON lines written by ``write_jsonl_by_day`` with an explicit schema."""
+    return (spark.read.schema(schema).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(root)
+            .select(*[f.name for f in schema.fields]))
 
 
 # Headed CSV, '"' quotes with embedded quotes doubled, text kept byte for byte.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import tempfile
@@ -51,6 +52,11 @@ def canon(v):
         return tuple(canon(x) for x in v)
     if hasattr(v, "asDict"):
         return tuple(canon(x) for x in v)
+    if isinstance(v, str) and v[:1] in "{[":
+        try:
+            return ("json", json.dumps(json.loads(v), sort_keys=True))
+        except ValueError:
+            return v
     return v
 
 

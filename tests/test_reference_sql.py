@@ -10,7 +10,7 @@ from shelfline.plans.silver_jobs import RulesInvalid
 from tests.conftest import assert_same_rows, data_root, rows_of_duckdb, rows_of_spark
 
 # Jobs that validate the rules first and must refuse to run on invalid ones.
-VALIDATING = {"daily_silver_upsert", "incremental_silver_stream"}
+VALIDATING = {"daily_silver_upsert", "incremental_silver_stream", "scheduled_daily_run"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
