@@ -64,13 +64,15 @@ rules AS (
 _HAS = "len(list_filter({arr}, lambda t: contains(description_norm, t))) > 0"
 _ALL = "len(list_filter({arr}, lambda t: NOT contains(description_norm, t))) = 0"
 
-SCORED_CTE = RULES_CTE + f""",
-j AS (
+def scored_cte(source: str = "listings", p: str = "") -> str:
+    """CTEs ``{p}j`` .. ``{p}scored``: rows of ``source`` joined to ``rules`` and scored."""
+    return f"""
+{p}j AS (
   SELECT l.*, {_key('l.search_term')} AS search_term_norm, r.bucket_key, r.expected_category,
          r.match_strategy, r.any_of_tokens, r.require_any_of_tokens, r.require_all_of_tokens,
          r.none_of_tokens, r.strip_tokens
-  FROM listings l JOIN rules r ON {_key('l.search_term')} = r.search_term_norm),
-n AS (
+  FROM {source} l JOIN rules r ON {_key('l.search_term')} = r.search_term_norm),
+{p}n AS (
   SELECT *,
     regexp_replace(
       CASE WHEN len(strip_tokens) > 0 THEN regexp_replace({_text('description')},
@@ -78,8 +80,8 @@ n AS (
         || ')(\\s|$)', ' ', 'g')
       ELSE {_text('description')} END, '\\s+', ' ', 'g') AS description_norm,
     list_filter(string_split({_text('search_term')}, ' '), lambda x: x <> '') AS term_tokens
-  FROM j),
-s AS (
+  FROM {p}j),
+{p}s AS (
   SELECT *,
     CASE match_strategy
       WHEN 'all_tokens' THEN {_ALL.format(arr='term_tokens')}
@@ -90,8 +92,9 @@ s AS (
       ELSE false END AS matched_all_tokens,
     contains({_text('categories')}, {_text('expected_category')}) AS matched_category,
     NOT {_HAS.format(arr='none_of_tokens')} AS passed_none_of
-  FROM n),
-scored AS (SELECT *, matched_all_tokens AND matched_category AND passed_none_of AS kept FROM s)"""
+  FROM {p}n),
+{p}scored AS (SELECT *, matched_all_tokens AND matched_category AND passed_none_of AS kept FROM {p}s)"""
+
 
 _PART = _STRIP.format(x="p")
 # Newest first: run time, raw payload, then every other listing column.
@@ -99,8 +102,12 @@ _NEWEST_FIRST = ", ".join(f"{c} DESC NULLS LAST" for c in [
     "ingestion_ts", "raw", "upc", "brand", "categories", "country_of_origin", "description",
     "receipt_description", "snap_eligible", "price", "size", "sold_by", "gross_weight", "net_weight",
     "temperature", "ingredient_statement"])
-SILVER_CTE = SCORED_CTE + f""",
-silver AS (
+
+
+def silver_cte(source: str = "listings", p: str = "") -> str:
+    """CTEs through ``{p}silver``: the newest kept row per silver key of ``source``."""
+    return scored_cte(source, p) + f""",
+{p}silver AS (
   SELECT snapshot_date, search_term, location_id, ingestion_ts, product_id, upc, brand, categories,
          country_of_origin, description, receipt_description, snap_eligible, price, size, sold_by,
          gross_weight, net_weight, temperature, ingredient_statement, term_tokens, description_norm,
@@ -108,10 +115,14 @@ silver AS (
                         lambda p: {_text(_PART)}) AS categories_norm,
          true AS matched_all_tokens, true AS matched_category, true AS kept, raw,
          expected_category AS canonical_category, bucket_key
-  FROM scored WHERE kept
+  FROM {p}scored WHERE kept
   QUALIFY row_number() OVER (PARTITION BY snapshot_date, location_id, search_term, product_id
                              ORDER BY {_NEWEST_FIRST}) = 1)"""
 
+
+SCORED_CTE = RULES_CTE + "," + scored_cte()
+SILVER_CTE = RULES_CTE + "," + silver_cte()
+
 _JOINED_ID = "snapshot_date, search_term, location_id, product_id, ingestion_ts"
 
 COMPILE_RULES_SQL = f"WITH {RULES_CTE} SELECT * FROM rules"
@@ -542,6 +553,55 @@ FROM seqd WHERE term_key <> '' GROUP BY term_key"""
 
 APPEND_BRONZE_SQL = "SELECT * FROM listings"
 
+def _upsert(target: str, source: str) -> str:
+    """Rows of ``target`` whose four keys equal no ``source`` row (plain equality), plus ``source``."""
+    return f"""
+SELECT * FROM {target} t WHERE NOT EXISTS (
+  SELECT 1 FROM {source} u WHERE u.snapshot_date = t.snapshot_date AND u.location_id = t.location_id
+    AND u.search_term = t.search_term AND u.product_id = t.product_id)
+UNION ALL SELECT * FROM {source}"""
+
+
+MERGE_UPSERT_SQL = (
+    f"WITH {RULES_CTE}, "
+    "early AS (SELECT * FROM listings WHERE ingestion_ts < TIMESTAMPTZ '2025-05-01 00:00:00+00'), "
+    "late AS (SELECT * FROM listings WHERE ingestion_ts >= TIMESTAMPTZ '2025-05-01 00:00:00+00'), "
+    f"{silver_cte('early', 'e_')}, {silver_cte('late', 'l_')} "
+    + _upsert("e_silver", "l_silver"))
+
+REBUILD_SILVER_SQL = (
+    f"WITH {RULES_CTE}, "
+    "existing AS (SELECT * FROM listings WHERE ingestion_ts < TIMESTAMPTZ '2025-05-15 00:00:00+00'), "
+    "recent AS (SELECT * FROM listings WHERE snapshot_date >= DATE '2025-05-06'), "
+    f"{silver_cte('existing', 'e_')}, {silver_cte('recent', 'r_')} "
+    + _upsert("e_silver", "r_silver"))
+
+COVERAGE_AUDIT_SQL = f"""WITH {_GAPS}
+SELECT 'missing_from_silver' AS gap, term FROM miss
+UNION ALL SELECT 'never_collected' AS gap, term FROM never"""
+
+_STRATEGY = f"nullif(lower({_STRIP.format(x='strategy')}), '')"
+VALIDATE_RULES_SQL = f"""WITH {CATALOG_CTE},
+ov AS (
+  SELECT search_term, {_STRATEGY} AS strat,
+         {_toklist('any_of')} AS a, {_toklist('require_any_of')} AS ra,
+         {_toklist('require_all_of')} AS rl, {_toklist('none_of')} AS n
+  FROM term_rules)
+SELECT 'unknown_strategy' AS kind, search_term AS subject FROM ov
+WHERE strat IS NOT NULL AND strat NOT IN ('all_tokens', 'any_of', 'require_any_of', 'require_all_of', 'none_of')
+UNION ALL
+SELECT 'empty_strategy_list', search_term FROM ov
+WHERE (strat = 'any_of' AND len(a) = 0) OR (strat = 'require_any_of' AND len(ra) = 0)
+   OR (strat = 'require_all_of' AND len(rl) = 0) OR (strat = 'none_of' AND len(n) = 0)
+UNION ALL
+SELECT 'blank_category', bucket_key FROM bucket_categories
+WHERE expected_category IS NULL OR {_STRIP.format(x='expected_category')} = ''
+UNION ALL
+SELECT DISTINCT 'bucket_without_category', e.bucket_key FROM el e
+WHERE e.term_key <> '' AND e.bucket_key NOT IN (SELECT bucket_key FROM bucket_categories)
+UNION ALL
+SELECT 'empty_catalogue', NULL FROM (SELECT count(*) AS c FROM cat) WHERE c = 0"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -604,4 +664,7 @@ SQL_BY_QUERY = {
     "write_snapshot_jsonl": WRITE_SNAPSHOT_JSONL_SQL,
     "ordered_terms": ORDERED_TERMS_SQL,
     "append_bronze": APPEND_BRONZE_SQL,
+    "merge_upsert": MERGE_UPSERT_SQL,
+    "rebuild_silver": REBUILD_SILVER_SQL,
+    "coverage_audit": COVERAGE_AUDIT_SQL,
 }

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from shelfline.plans import queries
-from shelfline.plans.queries_sql import SQL_BY_QUERY
+from shelfline.plans.queries_sql import SQL_BY_QUERY, VALIDATE_RULES_SQL
 from shelfline.plans.silver_jobs import RulesInvalid
 from tests.conftest import assert_same_rows, data_root, rows_of_duckdb, rows_of_spark
 
 # Jobs that validate the rules first and must refuse to run on invalid ones.
-VALIDATING = {"daily_silver_upsert", "incremental_silver_stream", "scheduled_daily_run"}
+VALIDATING = {"daily_silver_upsert", "incremental_silver_stream", "scheduled_daily_run", "coverage_audit",
+              "rebuild_silver"}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -25,3 +26,11 @@ def test_query_matches_reference_sql(spark, name, scale):
     got = rows_of_spark(df)
     want = rows_of_duckdb(root, SQL_BY_QUERY[name], df.columns)
     assert_same_rows(got, want, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_rule_violations_match_reference_sql(spark, scale):
+    root = data_root(scale)
+    got = queries.validate_rules(spark, root).select("kind", "subject")
+    want = rows_of_duckdb(root, VALIDATE_RULES_SQL, ["kind", "subject"])
+    assert_same_rows(rows_of_spark(got), want, "validate_rules")
