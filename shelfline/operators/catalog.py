@@ -40,39 +40,42 @@ def _empty() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def catalog_elements(buckets: DataFrame) -> DataFrame:
+def catalog_elements(buckets: DataFrame, with_offsets: bool = False) -> DataFrame:
     """Every element of ``breadth`` then ``drilldown`` of each bucket, as stored.
 
-    Gives ``bucket_key``, ``position``, ``element_pos`` (index inside the bucket),
-    ``seq`` (zero-based index over the whole flattened catalogue in position
-    order, counting NULL and blank elements) and ``term_raw``.
+    Gives ``bucket_key``, ``position``, ``element_pos`` (index inside the
+    bucket), ``order`` (a struct sorting elements in catalogue order) and
+    ``term_raw``. With ``with_offsets`` also ``seq``: the zero-based index over
+    the whole flattened catalogue, counting NULL and blank elements, from a
+    running sum of bucket sizes over the (small) bucket table.
     """
     arr = F.concat(F.coalesce("breadth", _empty()), F.coalesce("drilldown", _empty()))
     sized = buckets.select("bucket_key", "position", arr.alias("terms"))
-    order = Window.orderBy("position", "bucket_key").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sized.withColumn(
-        "offset", F.coalesce(F.sum(F.size("terms")).over(order), F.lit(0)))
-    return offsets.select(
-        "bucket_key", "position", "offset",
-        F.posexplode("terms").alias("element_pos", "term_raw"),
-    ).select(
+    if with_offsets:
+        running = Window.orderBy("position", "bucket_key").rowsBetween(Window.unboundedPreceding, -1)
+        sized = sized.withColumn("offset", F.coalesce(F.sum(F.size("terms")).over(running), F.lit(0)))
+    else:
+        sized = sized.withColumn("offset", F.lit(None).cast("long"))
+    el = sized.select("bucket_key", "position", "offset",
+                      F.posexplode("terms").alias("element_pos", "term_raw"))
+    return el.select(
         "bucket_key", "position", "element_pos",
+        F.struct("position", "bucket_key", "element_pos").alias("order"),
         (F.col("offset") + F.col("element_pos")).cast("int").alias("seq"), "term_raw",
     )
 
 
-def term_catalog(buckets: DataFrame) -> DataFrame:
+def term_catalog(buckets: DataFrame, with_positions: bool = True) -> DataFrame:
     """One row per distinct key-normalised catalogue term.
 
     ``bucket_key`` is that of the term's last occurrence (greatest position,
     later elements later); ``first_position`` the index of its first occurrence
-    in the flattened catalogue.
+    in the flattened catalogue (NULL without ``with_positions``).
     """
-    el = catalog_elements(buckets).withColumn("search_term_norm", key_norm("term_raw"))
+    el = catalog_elements(buckets, with_positions).withColumn("search_term_norm", key_norm("term_raw"))
     el = el.where(F.col("search_term_norm") != "")
     return el.groupBy("search_term_norm").agg(
-        F.max_by("bucket_key", "seq").alias("bucket_key"),
+        F.max_by("bucket_key", "order").alias("bucket_key"),
         F.min("seq").alias("first_position"),
     )
 
@@ -86,12 +89,12 @@ def ordered_terms(buckets: DataFrame) -> DataFrame:
     """
     el = catalog_elements(buckets)
     raw = (el.where(F.col("term_raw").isNotNull() & (F.col("term_raw") != ""))
-           .select(F.lit("raw").alias("mode"), F.col("term_raw").alias("search_term"), "seq"))
+           .select(F.lit("raw").alias("mode"), F.col("term_raw").alias("search_term"), "order"))
     norm = (el.select(F.lit("normalised").alias("mode"),
-                      key_norm("term_raw").alias("search_term"), "seq")
+                      key_norm("term_raw").alias("search_term"), "order")
             .where(F.col("search_term") != ""))
-    firsts = raw.unionByName(norm).groupBy("mode", "search_term").agg(F.min("seq").alias("seq"))
-    w = Window.partitionBy("mode").orderBy("seq")
+    firsts = raw.unionByName(norm).groupBy("mode", "search_term").agg(F.min("order").alias("first"))
+    w = Window.partitionBy("mode").orderBy("first")
     return firsts.select("mode", "search_term",
                          (F.row_number().over(w) - 1).cast("int").alias("rank"))
 
@@ -120,7 +123,7 @@ def compile_rules(buckets: DataFrame, categories: DataFrame, rules: DataFrame) -
     token arrays (token-normalised, empties dropped, order and repeats kept,
     empty when not given). Overrides for terms outside the catalogue are ignored.
     """
-    cat = term_catalog(buckets).select("search_term_norm", "bucket_key")
+    cat = term_catalog(buckets, with_positions=False).select("search_term_norm", "bucket_key")
     cats = categories.select("bucket_key", "expected_category")
     over = normalised_overrides(rules)
     j = cat.join(cats, "bucket_key", "left").join(over, "search_term_norm", "left")
@@ -167,7 +170,7 @@ def validate_rules(buckets: DataFrame, categories: DataFrame, rules: DataFrame)
         F.lit("bucket_without_category").alias("kind"), F.col("bucket_key").alias("subject"),
         F.lit("bucket has catalogue terms but no expected category").alias("detail"),
     )
-    empty_catalogue = term_catalog(buckets).agg(F.count("*").alias("n")).where("n = 0").select(
+    empty_catalogue = term_catalog(buckets, with_positions=False).agg(F.count("*").alias("n")).where("n = 0").select(
         F.lit("empty_catalogue").alias("kind"), F.lit(None).cast("string").alias("subject"),
         F.lit("the catalogue holds no search term").alias("detail"),
     )

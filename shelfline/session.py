@@ -64,8 +64,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast a dimension table only when its row count is within ``max_rows``.
 
     The count runs on the small side only. Beyond the bound the table is
-    returned unchanged and Spark picks a shuffle join (adaptive execution may
-    still switch it at run time).
+    returned unchanged and Spark plans a shuffle join (adaptive execution may
+    still switch it at run time from measured sizes).
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -62,6 +62,16 @@ def append_table(df: DataFrame, path: str, schema: T.StructType, required: list[
     rows.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def clustered_by_date(df: DataFrame, cluster_by: list[str], date_column: str = "snapshot_date") -> DataFrame:
+    """Lay rows out for a date-partitioned write: rebalanced by date, sorted by the cluster keys.
+
+    The rebalance lets adaptive execution split a hot date over several tasks
+    and merge small dates, so each output file holds one date's contiguous
+    keys and file counts stay near tasks plus dates; no sampling pass is needed.
+    """
+    return df.hint("rebalance", date_column).sortWithinPartitions(date_column, *cluster_by)
+
+
 def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
                       schema: T.StructType = SILVER, keys: list[str] | None = None,
                       null_safe: bool = False, cluster_by: list[str] | None = None) -> list[dt.date]:
@@ -70,17 +80,15 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
     The source is computed once and staged in the shared work folder (this
     also cuts its lineage). The target is read for the staged dates only
     (partition pruning), merged with ``merge_upsert`` and written back with
-    dynamic partition overwrite, so untouched dates are never rewritten; the
-    new files are range-partitioned on the keys, so a hot store or date is
-    spread over several tasks. Assumes one writer per table. Returns the
-    dates rewritten.
+    dynamic partition overwrite, so untouched dates are never rewritten.
+    Assumes one writer per table. Returns the dates rewritten.
     """
     keys = keys or SILVER_KEYS
     cluster_by = cluster_by if cluster_by is not None else [k for k in keys if k != "snapshot_date"]
     names = [f.name for f in schema.fields]
     stage = fresh_path(spark, "merge-source")
-    source.select(*names).write.mode("overwrite").partitionBy("snapshot_date").parquet(stage)
-    staged = read_parquet_table(spark, stage, schema)
+    source.select(*names).write.mode("overwrite").parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
     # Distinct snapshot dates of one load: bounded by the calendar, not by rows.
     found = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
     if any(d is None for d in found):
@@ -90,13 +98,19 @@ def upsert_partitions(spark: SparkSession, source: DataFrame, path: str,
         return []
     target = read_parquet_table_or_empty(spark, path, schema).where(F.col("snapshot_date").isin(dates))
     merged = merge_upsert(target, staged, keys, null_safe)
-    (merged.repartitionByRange("snapshot_date", *cluster_by)
-     .sortWithinPartitions("snapshot_date", *cluster_by)
+    (clustered_by_date(merged, cluster_by)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(path))
     return dates
 
 
+def write_dates(df: DataFrame, path: str, cluster_by: list[str], extra_partition: str | None = None) -> None:
+    """Overwrite the date partitions present in ``df`` (dynamic overwrite), clustered by keys."""
+    parts = ["snapshot_date"] + ([extra_partition] if extra_partition else [])
+    (clustered_by_date(df, cluster_by).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
 # Timestamps in JSON lines keep microseconds and their offset.
 JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

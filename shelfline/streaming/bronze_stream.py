@@ -20,6 +20,7 @@ from shelfline.sources.responses import (
     top_hits,
 )
 from shelfline.sources.scraped import conform_scraped
+from shelfline.sources.sinks import write_dates
 from shelfline.sources.tables import read_parquet_table, read_parquet_table_or_empty
 from shelfline.streaming.silver_stream import land_batch
 
@@ -69,8 +70,7 @@ def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     day_runs = [r[0] for r in state.where(F.col("snapshot_date").isin(dates)).select("run_id").collect()]
     day_state = state.where(F.col("run_id").isin(day_runs))
     rows = listings_with_run(landed.where(F.col("run_id").isin(day_runs)), day_state)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(bronze_path))
+    write_dates(rows, bronze_path, ["location_id", "search_term", "product_id"])
 
 
 def listings_with_run(responses: DataFrame, state: DataFrame) -> DataFrame:
