@@ -43,16 +43,48 @@ def _finish(ranked: DataFrame) -> DataFrame:
         F.coalesce("categories", F.lit("")).alias("categories"))
 
 
-def audit_candidates(silver: DataFrame, terms: DataFrame) -> DataFrame:
+def rank_within_groups(df: DataFrame, group: str, order: list[str], stage_path: str,
+                       rank_name: str = "idx") -> DataFrame:
+    """Zero-based rank of each row inside its group, without gathering a group in one task.
+
+    Rows are range-partitioned and sorted on (group, order...), so a large
+    group is split over several tasks, and tagged with an id that increases
+    in sort order inside each task. That table is written once to
+    ``stage_path`` (the ids must not be recomputed). A small table of
+    (task, group) row counts, at most tasks + groups rows, gives each slice
+    its offset: the rows of the same group in earlier tasks. Rank = offset +
+    position inside the slice. NULLs sort first. Ties must not occur: order
+    on enough columns to make rows unique within a group.
+    """
+    keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
+    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumn("_task", F.spark_partition_id())
+              .withColumn("_id", F.monotonically_increasing_id()))
+    tagged.write.mode("overwrite").parquet(stage_path)
+    staged = df.sparkSession.read.parquet(stage_path)
+    slices = staged.groupBy("_task", group).agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    j = staged.join(F.broadcast(slices.select("_task", group, "_first", "_offset")), ["_task", group])
+    rank = (F.col("_offset") + F.col("_id") - F.col("_first")).cast("int")
+    return j.withColumn(rank_name, rank).drop("_task", "_id", "_first", "_offset")
+
+
+def audit_candidates(silver: DataFrame, terms: DataFrame, stage_path: str | None = None) -> DataFrame:
     """Distinct (description, categories) per chosen term, ranked; ``idx`` zero-based.
 
     ``terms`` has a ``term`` column; a silver row belongs to a term when its
     stored ``search_term`` equals it exactly. NULL becomes ``""`` after ranking.
-    The distinct collapses repeated rows map-side, so a term's group holds its
-    distinct products, not its raw rows.
+    With ``stage_path`` the ranking is distributed (``rank_within_groups``), so
+    a term with very many distinct candidates is split over tasks; without it
+    a window per term ranks them.
     """
     pairs, w = _ranked(silver, terms)
-    return _finish(pairs.withColumn("idx", (F.row_number().over(w) - 1).cast("int")))
+    if stage_path:
+        ranked = rank_within_groups(pairs, "search_term", ["description", "categories"], stage_path)
+    else:
+        ranked = pairs.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    return _finish(ranked)
 
 
 def limit_per_term(silver: DataFrame, terms: DataFrame, n: int = CANDIDATE_LIMIT) -> DataFrame:

@@ -452,7 +452,8 @@ def _audit_terms(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Distinct description and category pairs per catalogue term in silver, ranked."""
-    return audit.audit_candidates(_silver(spark, root), _audit_terms(spark, root))
+    return audit.audit_candidates(_silver(spark, root), _audit_terms(spark, root),
+                                  stage_path=fresh_path(spark, "candidates"))
 
 
 def limit_per_term(spark: SparkSession, root: str) -> DataFrame:
