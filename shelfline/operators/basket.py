@@ -104,7 +104,9 @@ def basket_price_snapshot(responses: DataFrame, specs: DataFrame) -> DataFrame:
     greatest status-200 details response of the same run, store and product
     (NULL when none); ``raw_details`` is that response's body.
     """
-    responses = responses.dropDuplicates(["response_id"])
+    # A response landed twice is an exact copy: the min/max run aggregates and the
+    # max_by picks below give the same result with or without it, so the
+    # (large) response table is never shuffled just to drop copies.
     runs = run_clock(responses)
     hits = explode_responses(responses, runs).where(
         (F.col("position") == 0) & (F.col("status") == 200))
