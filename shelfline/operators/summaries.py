@@ -88,19 +88,23 @@ def store_term_gaps(listings: DataFrame, grid: DataFrame) -> DataFrame:
     return wanted.join(found, ["snapshot_date", "location_id", "search_term"], "left_anti")
 
 
-def row_digest(columns: list[str]) -> F.Column:
-    """SHA-256 of a row's values (NULLs distinguished), standing in for the whole row."""
-    return F.sha2(F.to_json(F.struct(*columns)), 256)
+def row_digest(columns: list[str]) -> list[F.Column]:
+    """Columns standing in for a whole row: a 64-bit and a 32-bit hash of its values and
+    a mask of which values are NULL (hashes skip NULLs, so the mask keeps them apart).
+    Two different rows of one key group collide with odds of about 2^-96.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return [F.xxhash64(*columns).alias("_h64"), F.hash(*columns).alias("_h32"), mask.alias("_nulls")]
 
 
 def bronze_duplicate_keys(listings: DataFrame) -> DataFrame:
     """Silver keys held more than once in bronze: rows, distinct runs, and exact copies.
 
-    Distinct rows are counted by a SHA-256 digest of all 20 columns, so the
-    shuffle carries the keys and a 32-byte digest instead of whole rows with
-    their payloads; counts combine map-side in both steps.
+    Distinct rows are counted by a digest of all 20 columns, so the shuffle
+    carries the keys and a few bytes per row instead of whole rows with their
+    payloads; counts combine map-side in both steps.
     """
-    per_row = listings.groupBy(*SILVER_KEYS, "ingestion_ts", row_digest(LISTING_COLUMNS).alias("_d")).agg(
+    per_row = listings.groupBy(*SILVER_KEYS, "ingestion_ts", *row_digest(LISTING_COLUMNS)).agg(
         F.count("*").alias("n"))
     per_key = per_row.groupBy(*SILVER_KEYS).agg(
         F.sum("n").alias("rows"),

@@ -337,9 +337,11 @@ def basket_spec_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def basket_price_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """One priced top hit per basket item, store and run."""
-    return basket.basket_price_snapshot(_t(spark, root, "api_responses"),
-                                        _t(spark, root, "basket_specs"))
+    """The basket price job: one priced top hit per item, store and run, appended to the
+    snapshot table and as JSON lines per day; the table read back."""
+    return bronze_jobs.basket_price_snapshot(
+        spark, _t(spark, root, "api_responses"), _t(spark, root, "basket_specs"),
+        fresh_path(spark, "basket-snapshot"), jsonl_root=fresh_path(spark, "basket-jsonl"))
 
 
 def write_snapshot_jsonl(spark: SparkSession, root: str) -> DataFrame:
