@@ -179,3 +179,17 @@ def test_word_labeler_flags_substring_matches(spark):
                                     "search_term string, batch int, position int, idx int, description string, categories string")
     got = {r.idx: r.label for r in audit.label_batches(batches, audit.word_labeler).collect()}
     assert got == {0: "FAIL", 1: "PASS"}
+
+
+def test_live_audit_writes_each_verdict_once(spark):
+    from shelfline.plans import audit_jobs, queries
+    from shelfline.session import fresh_path
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    silver_rows = queries._silver(spark, root)
+    terms = queries._audit_terms(spark, root)
+    report = audit_jobs.live_relevance_audit(spark, silver_rows, terms, audit.word_labeler,
+                                             fresh_path(spark, "live-audit"), T0)
+    assert report.verdicts.count() == queries.limit_per_term(spark, root).count()
+    assert {r.label for r in report.verdicts.collect()} <= {"PASS", "FAIL"}
