@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
-from pyspark.sql import functions as F
 
 from shelfline.operators import audit, basket, catalog, coverage, summaries
 from shelfline.schemas import (

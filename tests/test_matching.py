@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 
 import pytest
-from pyspark.sql import functions as F
 
 from shelfline.functions import text
 from shelfline.operators import catalog, matching, silver
@@ -155,6 +156,9 @@ def test_result_does_not_depend_on_partitioning(spark):
 
 def test_rule_join_is_a_broadcast(spark):
     l = spark.createDataFrame([listing("bolt", "Bolt")], LISTINGS)
-    plan = silver.build_silver(l, rules_df(spark, [rule("bolt")]))._jdf.queryExecution().executedPlan().toString()
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        silver.build_silver(l, rules_df(spark, [rule("bolt")])).explain()
+    plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
