@@ -191,3 +191,22 @@ def test_live_audit_writes_each_verdict_once(spark):
                                              fresh_path(spark, "live-audit"), T0)
     assert report.verdicts.count() == queries.limit_per_term(spark, root).count()
     assert {r.label for r in report.verdicts.collect()} <= {"PASS", "FAIL"}
+
+
+def test_live_audit_asks_the_labeler_once_per_batch(spark):
+    from shelfline.plans import audit_jobs, queries
+    from shelfline.session import fresh_path
+    from tests.conftest import data_root
+
+    root = data_root("sf0.001")
+    calls = spark.sparkContext.accumulator(0)
+
+    def counting(term, rows):
+        calls.add(1)
+        return audit.word_labeler(term, rows)
+
+    report = audit_jobs.live_relevance_audit(spark, queries._silver(spark, root), queries._audit_terms(spark, root),
+                                             counting, fresh_path(spark, "live-audit-calls"), T0)
+    report.verdicts.count()
+    batches = queries.assign_batches(spark, root).select("search_term", "batch").distinct().count()
+    assert calls.value == batches
