@@ -51,9 +51,11 @@ def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     to another date leaves nothing behind.
     """
     landed_path, bronze_path = f"{work}/landed", f"{work}/bronze"
+    # Landed by run, then batch: a batch reads back only the runs it needs (partition
+    # pruning), so its cost does not grow with the stream's history.
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(landed_path))
+     .partitionBy("run_id", "batch_id").parquet(landed_path))
     # Run ids of one micro-batch: bounded by the runs it carries, not by rows.
     runs = [r[0] for r in batch.select("run_id").distinct().collect()]
     landed = read_parquet_table(spark, landed_path, RESPONSES_LANDED).where(
