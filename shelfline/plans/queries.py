@@ -377,6 +377,14 @@ def retailer_scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
         fresh_path(spark, "scraped"))
 
 
+def scraped_price_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Each conformed scraped listing with its price text parsed into quantity, unit and unit price."""
+    conformed = scraped.conform_scraped(_t(spark, root, "scraped_records"),
+                                        _t(spark, root, "scrape_runs"))
+    return conformed.select("snapshot_date", "site", "zipcode", "search_term", "product_name", "price",
+                            *scraped.parse_price_text("price"))
+
+
 def pending_collections(spark: SparkSession, root: str) -> DataFrame:
     """Retailer-zipcode pairs still to scrape on each day of the collection window."""
     return summaries.pending_collections(_t(spark, root, "retailer_targets"),

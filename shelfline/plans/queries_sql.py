@@ -602,6 +602,24 @@ WHERE e.term_key <> '' AND e.bucket_key NOT IN (SELECT bucket_key FROM bucket_ca
 UNION ALL
 SELECT 'empty_catalogue', NULL FROM (SELECT count(*) AS c FROM cat) WHERE c = 0"""
 
+_PRICE_T = "lower(regexp_replace(price, '^\\s+|\\s+$', '', 'g'))"
+SCRAPED_PRICE_PARSE_SQL = f"""
+WITH c AS ({_CONFORM}),
+p AS (SELECT *, {_PRICE_T} AS t FROM c),
+m AS (SELECT *,
+  regexp_matches(t, '^(\\d+)\\s*for\\s*\\$?\\s*(\\d+(?:\\.\\d+)?)$') AS multi,
+  regexp_matches(t, '^\\$?\\s*(\\d+(?:\\.\\d+)?)\\s*/\\s*([a-z]+)$') AS per,
+  regexp_matches(t, '^\\$?\\s*(\\d+(?:\\.\\d+)?)$') AS plain FROM p),
+v AS (SELECT *,
+  CASE WHEN multi THEN CAST(regexp_extract(t, '^(\\d+)', 1) AS INTEGER) WHEN per OR plain THEN 1 END AS quantity,
+  CASE WHEN multi THEN CAST(regexp_extract(t, '(\\d+(?:\\.\\d+)?)$', 1) AS DOUBLE)
+       WHEN per OR plain THEN CAST(regexp_extract(t, '(\\d+(?:\\.\\d+)?)', 1) AS DOUBLE) END AS total_price,
+  CASE WHEN per THEN regexp_extract(t, '([a-z]+)$', 1) WHEN multi OR plain THEN 'each' END AS unit
+  FROM m)
+SELECT snapshot_date, site, zipcode, search_term, product_name, price, quantity, total_price, unit,
+       CASE WHEN quantity > 0 THEN total_price / quantity END AS unit_price
+FROM v"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -667,4 +685,5 @@ SQL_BY_QUERY = {
     "merge_upsert": MERGE_UPSERT_SQL,
     "rebuild_silver": REBUILD_SILVER_SQL,
     "coverage_audit": COVERAGE_AUDIT_SQL,
+    "scraped_price_parse": SCRAPED_PRICE_PARSE_SQL,
 }

@@ -55,6 +55,32 @@ def conform_scraped(records: DataFrame, runs: DataFrame) -> DataFrame:
     ).select(*[f.name for f in SCRAPED_LISTINGS.fields])
 
 
+# Price text shapes: "2 for $5.00" (a multi-buy), "$2.99/lb" (per unit of weight), "$3.49" or "3.49".
+MULTI_BUY = r"^(\d+)\s*for\s*\$?\s*(\d+(?:\.\d+)?)$"
+PER_UNIT = r"^\$?\s*(\d+(?:\.\d+)?)\s*/\s*([a-z]+)$"
+PLAIN = r"^\$?\s*(\d+(?:\.\d+)?)$"
+
+
+def parse_price_text(col: Column | str) -> list[Column]:
+    """Scraped price text to ``quantity``, ``total_price``, ``unit`` and ``unit_price``.
+
+    "2 for $5.00" gives 2, 5.0, "each", 2.5; "$2.99/lb" gives 1, 2.99, "lb", 2.99; "$3.49" and
+    "3.49" give 1, 3.49, "each", 3.49. Case and surrounding white space are ignored; anything
+    else (NULL, empty, other wording) gives NULLs.
+    """
+    t = F.lower(F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", ""))
+    multi, per, plain = t.rlike(MULTI_BUY), t.rlike(PER_UNIT), t.rlike(PLAIN)
+    qty = (F.when(multi, F.regexp_extract(t, MULTI_BUY, 1).cast("int"))
+           .when(per | plain, F.lit(1)))
+    total = (F.when(multi, F.regexp_extract(t, MULTI_BUY, 2).cast("double"))
+             .when(per, F.regexp_extract(t, PER_UNIT, 1).cast("double"))
+             .when(plain, F.regexp_extract(t, PLAIN, 1).cast("double")))
+    unit = F.when(per, F.regexp_extract(t, PER_UNIT, 2)).when(multi | plain, F.lit("each"))
+    unit_price = F.when(qty > 0, total / qty)
+    return [qty.alias("quantity"), total.alias("total_price"), unit.alias("unit"),
+            unit_price.alias("unit_price")]
+
+
 def union_retailers(feeds: list[DataFrame]) -> DataFrame:
     """All retailer feeds in one table by column name; missing columns are NULL, nothing deduplicated."""
     if not feeds:

@@ -210,3 +210,14 @@ def test_live_audit_asks_the_labeler_once_per_batch(spark):
     report.verdicts.count()
     batches = queries.assign_batches(spark, root).select("search_term", "batch").distinct().count()
     assert calls.value == batches
+
+
+def test_price_text_parsing(spark):
+    from shelfline.sources.scraped import parse_price_text
+
+    texts = ["$3.49", "3.49", " 2 for $5.00 ", "$2.99/lb", "$12.99/LB", "", None, "sale", "3 for 10"]
+    df = spark.createDataFrame([(t,) for t in texts], "price string")
+    got = [tuple(r) for r in df.select(*parse_price_text("price")).collect()]
+    assert got == [(1, 3.49, "each", 3.49), (1, 3.49, "each", 3.49), (2, 5.0, "each", 2.5),
+                   (1, 2.99, "lb", 2.99), (1, 12.99, "lb", 12.99), (None, None, None, None),
+                   (None, None, None, None), (None, None, None, None), (3, 10.0, "each", 10.0 / 3)]
