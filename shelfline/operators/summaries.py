@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import key_norm, utc_date
 from shelfline.schemas import LISTING_COLUMNS, SILVER_KEYS
-from shelfline.session import bounded_broadcast
 from shelfline.sources.responses import SEARCH, is_client_error, run_clock
 
 
@@ -36,7 +35,7 @@ def ingest_summary(responses: DataFrame) -> DataFrame:
         F.count_distinct("search_term").alias("terms"),
     )
     failed = run_clock(responses).select("run_id", "failed")
-    j = per_run.join(bounded_broadcast(failed), "run_id", "left")
+    j = per_run.join(failed, "run_id", "left")
     hits = F.when(F.col("failed"), F.lit(0).cast("bigint")).otherwise(F.col("raw_hits"))
     return j.select(
         "run_id", "responses", "server_errors", "client_errors", hits.alias("hits"),

@@ -63,8 +63,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """Broadcast a dimension table only when its row count is within ``max_rows``.
 
-    The count runs on the small side only. Beyond the bound the table is
-    returned unchanged and Spark plans a shuffle join (adaptive execution may
-    still switch it at run time from measured sizes).
+    For tables read from storage (configuration, run lists): the count stops
+    after ``max_rows + 1`` rows, so an oversized table is never scanned in
+    full. Beyond the bound the table is returned unchanged and Spark plans a
+    shuffle join (adaptive execution may still switch it at run time).
+    Sides derived from a large table by aggregation should not come here: a
+    plain join lets adaptive execution broadcast them from their measured
+    shuffle size without scanning the large table twice.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

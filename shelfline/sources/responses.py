@@ -3,9 +3,9 @@
 A collection run is the set of responses sharing ``run_id``. Its run time is
 the least ``fetched_at`` of the run and its snapshot date that time's UTC day;
 a run holding any 4xx status failed and lands nothing. Run state is an
-aggregate with one row per run, joined back to the responses (broadcast when
-within bound), so a run holding a large share of the rows is never gathered
-into one task.
+aggregate with one row per run (combined map-side), joined back to the
+responses, so a run holding a large share of the rows is never gathered into
+one task.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import utc_date
 from shelfline.schemas import LISTING_COLUMNS, PRODUCT
-from shelfline.session import bounded_broadcast
 
 SEARCH = "search"
 DETAILS = "details"
@@ -46,10 +45,16 @@ def failed_runs(responses: DataFrame) -> DataFrame:
 
 
 def with_runs(responses: DataFrame, runs: DataFrame | None = None) -> DataFrame:
-    """Responses of runs that did not fail, with the run's time and snapshot date."""
+    """Responses of runs that did not fail, with the run's time and snapshot date.
+
+    The run table (one row per run) is an aggregate of the responses, so it is
+    joined plainly: adaptive execution broadcasts it from its measured size
+    after the aggregation, and a hot run is split by skew-join handling
+    otherwise; counting it first would scan the responses twice.
+    """
     runs = run_clock(responses) if runs is None else runs
     good = runs.where(~F.col("failed")).select("run_id", "run_ts", "snapshot_date")
-    return responses.join(bounded_broadcast(good), "run_id", "inner")
+    return responses.join(good, "run_id", "inner")
 
 
 def explode_responses(responses: DataFrame, runs: DataFrame | None = None) -> DataFrame:
