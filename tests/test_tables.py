@@ -143,3 +143,20 @@ def test_invalid_rules_stop_before_writing(spark):
         silver_jobs.daily_silver_upsert(spark, *t, path)
     assert os.path.isdir(os.path.dirname(local(path)))
     assert not os.path.exists(local(path))
+
+
+def test_rebuild_dry_run_writes_nothing(spark, capsys):
+    root = data_root("sf0.001")
+    t = [read_table(spark, root, n) for n in ["listings", "term_buckets", "bucket_categories", "term_rules"]]
+    path = fresh_path(spark, "dry")
+    merged = silver_jobs.rebuild_silver(spark, *t, path, "2025-05-20", 14, dry_run=True)
+    assert "Physical Plan" in capsys.readouterr().out
+    assert merged.count() >= 0 and not os.path.exists(local(path))
+
+
+def test_bronze_is_partitioned_by_date_only(spark):
+    path = fresh_path(spark, "bronze-layout")
+    bronze_jobs.append_bronze(read_table(spark, data_root("sf0.001"), "listings"), path)
+    folders = [p.name for p in Path(local(path)).iterdir() if p.is_dir()]
+    assert folders and all(f.startswith("snapshot_date=") for f in folders)
+    assert all(not any(c.is_dir() for c in Path(local(path), f).iterdir()) for f in folders)
