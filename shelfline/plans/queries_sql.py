@@ -620,6 +620,18 @@ SELECT snapshot_date, site, zipcode, search_term, product_name, price, quantity,
        CASE WHEN quantity > 0 THEN total_price / quantity END AS unit_price
 FROM v"""
 
+LABEL_BATCHES_SQL = f"""WITH {_CANDIDATES},
+w AS (SELECT *,
+        list_filter(string_split(regexp_replace(lower(search_term), '[^a-z0-9]+', ' ', 'g'), ' '), lambda x: x <> '') AS tw,
+        list_filter(string_split(regexp_replace(lower(description), '[^a-z0-9]+', ' ', 'g'), ' '), lambda x: x <> '') AS dw
+      FROM batches),
+m AS (SELECT *, list_filter(tw, lambda x: NOT list_contains(dw, x)) AS missing FROM w)
+SELECT search_term, batch, idx,
+       CASE WHEN len(missing) > 0 THEN 'FAIL' ELSE 'PASS' END AS label,
+       CASE WHEN len(missing) > 0 THEN 'missing word: ' || missing[1] ELSE 'all words present' END AS reason,
+       1 AS attempts
+FROM m"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -686,4 +698,5 @@ SQL_BY_QUERY = {
     "rebuild_silver": REBUILD_SILVER_SQL,
     "coverage_audit": COVERAGE_AUDIT_SQL,
     "scraped_price_parse": SCRAPED_PRICE_PARSE_SQL,
+    "label_batches": LABEL_BATCHES_SQL,
 }
