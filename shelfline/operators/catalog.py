@@ -99,10 +99,11 @@ def ordered_terms(buckets: DataFrame) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("rank"))
 
 
-def normalised_overrides(rules: DataFrame) -> DataFrame:
+def normalised_overrides(rules: DataFrame, one_per_term: bool = True) -> DataFrame:
     """Overrides keyed by their key-normalised term, strategy trimmed and lower-cased.
 
-    Should two stored keys normalise to the same term, the greatest stored key wins.
+    Should two stored keys normalise to the same term, the greatest stored key
+    wins (``one_per_term=False`` keeps every override, for validation).
     """
     strategy = F.lower(strip_ws("strategy"))
     o = rules.select(
@@ -111,6 +112,8 @@ def normalised_overrides(rules: DataFrame) -> DataFrame:
         F.when(strategy == "", None).otherwise(strategy).alias("strategy_norm"),
         *[token_list(c).alias(TOKEN_COLUMNS[c]) for c in RULE_LISTS],
     )
+    if not one_per_term:
+        return o
     w = Window.partitionBy("search_term_norm").orderBy(F.col("override_term").desc())
     return o.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
 
@@ -138,9 +141,10 @@ def validate_rules(buckets: DataFrame, categories: DataFrame, rules: DataFrame)
     """One row per configuration violation (``kind``, ``subject``, ``detail``).
 
     An empty result means the rules are valid; callers stop before matching
-    otherwise (see ``plans.silver_jobs.require_valid_rules``).
+    otherwise (see ``plans.silver_jobs.require_valid_rules``). Every stored
+    override is checked, including ones for terms outside the catalogue.
     """
-    over = normalised_overrides(rules)
+    over = normalised_overrides(rules, one_per_term=False)
     unknown = over.where(
         F.col("strategy_norm").isNotNull() & ~F.col("strategy_norm").isin(STRATEGIES)
     ).select(

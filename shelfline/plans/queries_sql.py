@@ -587,20 +587,21 @@ ov AS (
          {_toklist('any_of')} AS a, {_toklist('require_any_of')} AS ra,
          {_toklist('require_all_of')} AS rl, {_toklist('none_of')} AS n
   FROM term_rules)
-SELECT 'unknown_strategy' AS kind, search_term AS subject FROM ov
-WHERE strat IS NOT NULL AND strat NOT IN ('all_tokens', 'any_of', 'require_any_of', 'require_all_of', 'none_of')
+SELECT 'unknown_strategy' AS kind, search_term AS subject, 'unknown strategy ''' || strat || '''' AS detail
+FROM ov WHERE strat IS NOT NULL
+  AND strat NOT IN ('all_tokens', 'any_of', 'require_any_of', 'require_all_of', 'none_of')
 UNION ALL
-SELECT 'empty_strategy_list', search_term FROM ov
+SELECT 'empty_strategy_list', search_term, 'strategy ''' || strat || ''' has no tokens in its own list' FROM ov
 WHERE (strat = 'any_of' AND len(a) = 0) OR (strat = 'require_any_of' AND len(ra) = 0)
    OR (strat = 'require_all_of' AND len(rl) = 0) OR (strat = 'none_of' AND len(n) = 0)
 UNION ALL
-SELECT 'blank_category', bucket_key FROM bucket_categories
+SELECT 'blank_category', bucket_key, 'expected_category is blank' FROM bucket_categories
 WHERE expected_category IS NULL OR {_STRIP.format(x='expected_category')} = ''
 UNION ALL
-SELECT DISTINCT 'bucket_without_category', e.bucket_key FROM el e
-WHERE e.term_key <> '' AND e.bucket_key NOT IN (SELECT bucket_key FROM bucket_categories)
+SELECT DISTINCT 'bucket_without_category', e.bucket_key, 'bucket has catalogue terms but no expected category'
+FROM el e WHERE e.term_key <> '' AND e.bucket_key NOT IN (SELECT bucket_key FROM bucket_categories)
 UNION ALL
-SELECT 'empty_catalogue', NULL FROM (SELECT count(*) AS c FROM cat) WHERE c = 0"""
+SELECT 'empty_catalogue', NULL, 'the catalogue holds no search term' FROM (SELECT count(*) AS c FROM cat) WHERE c = 0"""
 
 _PRICE_T = "lower(regexp_replace(price, '^\\s+|\\s+$', '', 'g'))"
 SCRAPED_PRICE_PARSE_SQL = f"""
@@ -699,4 +700,5 @@ SQL_BY_QUERY = {
     "coverage_audit": COVERAGE_AUDIT_SQL,
     "scraped_price_parse": SCRAPED_PRICE_PARSE_SQL,
     "label_batches": LABEL_BATCHES_SQL,
+    "validate_rules": VALIDATE_RULES_SQL,
 }

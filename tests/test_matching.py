@@ -162,3 +162,18 @@ def test_rule_join_is_a_broadcast(spark):
     plan = buf.getvalue()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_validation_checks_every_override(spark):
+    buckets = spark.createDataFrame([("tools", 0, ["bolt"], []), ("empty", 1, ["  "], None)], TERM_BUCKETS)
+    cats = spark.createDataFrame([("tools", " "), ("other", "x")], BUCKET_CATEGORIES)
+    rules = spark.createDataFrame([
+        rule("bolt", "any_of", any_of=["steel"]), rule(" BOLT ", "fuzzy"),
+        rule("nut", "none_of", none_of=["%%", " "]), rule("screw", "  "),
+    ], TERM_RULES)
+    got = sorted((r.kind, r.subject) for r in catalog.validate_rules(buckets, cats, rules).collect())
+    assert got == [("blank_category", "tools"), ("empty_strategy_list", "nut"),
+                   ("unknown_strategy", " BOLT ")]
+    none = spark.createDataFrame([("tools", 0, None, [None, ""])], TERM_BUCKETS)
+    kinds = sorted(r.kind for r in catalog.validate_rules(none, cats, rules.limit(0)).collect())
+    assert kinds == ["blank_category", "empty_catalogue"]

@@ -31,6 +31,6 @@ def test_query_matches_reference_sql(spark, name, scale):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_rule_violations_match_reference_sql(spark, scale):
     root = data_root(scale)
-    got = queries.validate_rules(spark, root).select("kind", "subject")
-    want = rows_of_duckdb(root, VALIDATE_RULES_SQL, ["kind", "subject"])
+    got = queries.validate_rules(spark, root)
+    want = rows_of_duckdb(root, VALIDATE_RULES_SQL, ["kind", "subject", "detail"])
     assert_same_rows(rows_of_spark(got), want, "validate_rules")
