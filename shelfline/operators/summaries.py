@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import key_norm, utc_date
@@ -124,3 +124,22 @@ def match_rate_by_term(scored: DataFrame, silver: DataFrame) -> DataFrame:
         "snapshot_date", "search_term_norm", "joined", "kept",
         F.coalesce("silver_rows", F.lit(0).cast("bigint")).alias("silver_rows"),
         (F.col("kept").cast("double") / F.col("joined")).alias("keep_rate"))
+
+
+def price_history(silver: DataFrame) -> DataFrame:
+    """Daily price per (store, product) from silver, with the change since the previous observed day.
+
+    A product listed under several terms on one day has one price per run; the
+    newest run's price is taken (then the greatest price, for a total order).
+    The day-over-day window is partitioned by store and product, so a group
+    holds at most one row per calendar day.
+    """
+    daily = (silver.where(F.col("product_id").isNotNull())
+             .groupBy("snapshot_date", "location_id", "product_id")
+             .agg(F.max_by("price", F.struct("ingestion_ts", "price")).alias("price")))
+    w = Window.partitionBy("location_id", "product_id").orderBy("snapshot_date")
+    prev_price, prev_date = F.lag("price").over(w), F.lag("snapshot_date").over(w)
+    return daily.select(
+        "snapshot_date", "location_id", "product_id", "price",
+        prev_date.alias("previous_date"), prev_price.alias("previous_price"),
+        (F.col("price") - prev_price).alias("price_change"))

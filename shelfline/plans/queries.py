@@ -234,6 +234,11 @@ def rebuild_silver(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "term_rules"), path, REBUILD_AS_OF, REBUILD_DAYS)
 
 
+def price_history_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Daily silver price per store and product, with the change since the previous observed day."""
+    return summaries.price_history(_silver(spark, root))
+
+
 def bronze_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Silver keys bronze holds more than once, with the shape of the duplication."""
     return summaries.bronze_duplicate_keys(_t(spark, root, "listings"))

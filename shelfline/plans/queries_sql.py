@@ -633,6 +633,14 @@ SELECT search_term, batch, idx,
        1 AS attempts
 FROM m"""
 
+PRICE_HISTORY_BY_PRODUCT_SQL = f"""WITH {SILVER_CTE},
+daily AS (SELECT snapshot_date, location_id, product_id, arg_max(price, (ingestion_ts, price)) AS price
+          FROM silver WHERE product_id IS NOT NULL GROUP BY ALL)
+SELECT snapshot_date, location_id, product_id, price,
+       lag(snapshot_date) OVER w AS previous_date, lag(price) OVER w AS previous_price,
+       price - lag(price) OVER w AS price_change
+FROM daily WINDOW w AS (PARTITION BY location_id, product_id ORDER BY snapshot_date)"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -701,4 +709,5 @@ SQL_BY_QUERY = {
     "scraped_price_parse": SCRAPED_PRICE_PARSE_SQL,
     "label_batches": LABEL_BATCHES_SQL,
     "validate_rules": VALIDATE_RULES_SQL,
+    "price_history_by_product": PRICE_HISTORY_BY_PRODUCT_SQL,
 }

@@ -160,3 +160,18 @@ def test_bronze_is_partitioned_by_date_only(spark):
     folders = [p.name for p in Path(local(path)).iterdir() if p.is_dir()]
     assert folders and all(f.startswith("snapshot_date=") for f in folders)
     assert all(not any(c.is_dir() for c in Path(local(path), f).iterdir()) for f in folders)
+
+
+def test_price_history_takes_newest_run_and_previous_day(spark):
+    from shelfline.operators.summaries import price_history
+
+    def row(day, term, ts, price, product="a"):
+        values = {c: None for c in SILVER_COLUMNS}
+        values.update(snapshot_date=day, search_term=term, location_id="00000007", product_id=product,
+                      ingestion_ts=ts, price=price, raw="{}", kept=True)
+        return tuple(values[c] for c in SILVER_COLUMNS)
+
+    rows = [row(D1, "bolt", T0, 2.0), row(D1, "steel bolt", T0 + dt.timedelta(hours=1), 2.5),
+            row(D2, "bolt", T0 + dt.timedelta(days=1), 2.0), row(D2, "bolt", T0, 9.0, product=None)]
+    got = sorted(tuple(r) for r in price_history(spark.createDataFrame(rows, SILVER)).collect())
+    assert got == [(D1, "00000007", "a", 2.5, None, None, None), (D2, "00000007", "a", 2.0, D1, 2.5, -0.5)]
