@@ -175,3 +175,28 @@ def test_price_history_takes_newest_run_and_previous_day(spark):
             row(D2, "bolt", T0 + dt.timedelta(days=1), 2.0), row(D2, "bolt", T0, 9.0, product=None)]
     got = sorted(tuple(r) for r in price_history(spark.createDataFrame(rows, SILVER)).collect())
     assert got == [(D1, "00000007", "a", 2.5, None, None, None), (D2, "00000007", "a", 2.0, D1, 2.5, -0.5)]
+
+
+def test_ingest_appends_never_update(spark):
+    root = data_root("sf0.001")
+    responses = read_table(spark, root, "api_responses")
+    path = fresh_path(spark, "bronze-twice")
+    once = bronze_jobs.daily_bronze_ingest(spark, responses, path).count()
+    twice = bronze_jobs.daily_bronze_ingest(spark, responses, path).count()
+    assert twice == 2 * once
+
+    records, runs = read_table(spark, root, "scraped_records"), read_table(spark, root, "scrape_runs")
+    spath = fresh_path(spark, "scraped-twice")
+    first = bronze_jobs.retailer_scrape_ingest(spark, records, runs, spath).count()
+    assert bronze_jobs.retailer_scrape_ingest(spark, records, runs, spath).count() == 2 * first
+
+
+def test_failed_runs_append_nothing(spark):
+    from shelfline.sources import responses as resp
+
+    responses = read_table(spark, data_root("sf0.01"), "api_responses")
+    failed = [r.run_id for r in resp.failed_runs(responses).collect()]
+    assert failed
+    assert resp.explode_responses(responses).where(F.col("run_id").isin(failed)).count() == 0
+    ok_runs = responses.select("run_id").distinct().where(~F.col("run_id").isin(failed)).count()
+    assert resp.explode_responses(responses).select("run_id").distinct().count() <= ok_runs
