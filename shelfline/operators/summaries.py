@@ -20,12 +20,12 @@ from shelfline.sources.responses import SEARCH, is_client_error, run_clock
 def ingest_summary(responses: DataFrame) -> DataFrame:
     """Per collection run of search responses: responses, errors, hits landed, stores and terms.
 
-    Hits are the sizes of the ``data`` arrays of responses below status 500
-    (no explode needed), zero for a failed run.
+    Hits are the lengths of the ``data`` arrays of responses below status 500,
+    counted without parsing the products (no explode), zero for a failed run.
     """
     search = responses.where(F.col("endpoint") == SEARCH)
-    data = F.from_json("body", "struct<data: array<string>>").getField("data")
-    n_hits = F.when(F.col("status") < 500, F.coalesce(F.size(data), F.lit(0))).otherwise(F.lit(0))
+    data_length = F.json_array_length(F.get_json_object("body", "$.data"))
+    n_hits = F.when(F.col("status") < 500, F.coalesce(data_length, F.lit(0))).otherwise(F.lit(0))
     per_run = search.groupBy("run_id").agg(
         F.count("*").alias("responses"),
         F.count_if(F.col("status") >= 500).alias("server_errors"),
