@@ -49,19 +49,24 @@ def rank_within_groups(df: DataFrame, group: str, order: list[str], stage_path:
 
     Rows are range-partitioned and sorted on (group, order...), so a large
     group is split over several tasks, and tagged with an id that increases
-    in sort order inside each task. That table is written once to
-    ``stage_path`` (the ids must not be recomputed). A small table of
+    in sort order inside each task. The input and the tagged table are each
+    written once under ``stage_path`` (the ids must not be recomputed). A small table of
     (task, group) row counts, at most tasks + groups rows, gives each slice
     its offset: the rows of the same group in earlier tasks. Rank = offset +
     position inside the slice. NULLs sort first. Ties must not occur: order
     on enough columns to make rows unique within a group.
     """
+    spark = df.sparkSession
     keys = [F.col(group).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in order]]
-    tagged = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # The input is staged first: the range partitioner samples its input in a
+    # separate job, which must not recompute the (possibly expensive) input.
+    df.write.mode("overwrite").parquet(f"{stage_path}/input")
+    source = spark.read.schema(df.schema).parquet(f"{stage_path}/input")
+    tagged = (source.repartitionByRange(*keys).sortWithinPartitions(*keys)
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_id", F.monotonically_increasing_id()))
-    tagged.write.mode("overwrite").parquet(stage_path)
-    staged = df.sparkSession.read.parquet(stage_path)
+    tagged.write.mode("overwrite").parquet(f"{stage_path}/ranked")
+    staged = spark.read.parquet(f"{stage_path}/ranked")
     slices = staged.groupBy("_task", group).agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     before = Window.partitionBy(group).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
