@@ -1,0 +1,26 @@
+"""Intermediate tables in the shared work folder, and column names that are still free."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from shelfline.session import fresh_path
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Later steps then start from files that every executor can read: a lost
+    executor costs a task, not the whole lineage, and joins know the size.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_name(df: DataFrame, base: str) -> str:
+    """``base``, with underscores in front until no column of ``df`` has that name."""
+    taken = {c.lower() for c in df.columns}
+    while base.lower() in taken:
+        base = "_" + base
+    return base
