@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.staging import staged
 
-_SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+[\s.!?]*|[^.!?\n]+\Z")
+# Long sentences would hide a passage that starts or ends within them, so commas and semicolons end one too.
+_SENTENCE = re.compile(r"[^.!?,;\n]*[.!?,;\n]+[\s.!?,;]*|[^.!?,;\n]+\Z")
 
 
 def sentences_of(text: str) -> list[str]:
