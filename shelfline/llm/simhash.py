@@ -68,6 +68,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     if max_bits not in (0, 1, 2):
         raise ValueError("max_bits must be 0, 1 or 2")
     distinct = prints.select("fingerprint").where("fingerprint is not null").distinct()
+    # Each row becomes 65: few bytes, which adaptive execution would otherwise put into few tasks.
+    distinct = distinct.repartition(int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
     balls = distinct.select("fingerprint", F.explode(F.sequence(F.lit(0), F.lit(64))).alias("bit")).select(
         F.expr("if(bit = 64, fingerprint, fingerprint ^ shiftleft(1L, bit))").alias("middle"),
         F.expr("if(bit = 64, 0L, shiftleft(1L, bit))").alias("flipped"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 CACHED_LENGTH = 40
 
 
