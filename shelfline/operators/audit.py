@@ -9,6 +9,7 @@ reconciled into exactly one verdict per candidate.
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable
 
 import pandas as pd
@@ -25,7 +26,8 @@ INVALID_LABEL_REASON = "Invalid label returned"
 MISSING_IDX_REASON = "Missing idx in model output"
 NO_REPLY_REASON = "No usable reply"
 
-_REPLY_SCHEMA = "struct<results: array<struct<idx: bigint, label: string, reason: string>>>"
+# A reply is wrapped as {"reply": ...} before parsing, so that text behind its end makes it invalid.
+_REPLY_SCHEMA = "struct<reply: struct<results: array<struct<idx: bigint, label: string, reason: string>>>>"
 
 
 def _ranked(silver: DataFrame, terms: DataFrame) -> tuple[DataFrame, Window]:
@@ -117,28 +119,25 @@ def latest_replies(replies: DataFrame) -> DataFrame:
         F.max_by("reply", F.struct("received_at", "attempt")).alias("reply"))
 
 
-def parse_results(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Read the used replies.
+def reply_results(reply: F.Column) -> F.Column:
+    """The results of a reply; NULL unless it is one JSON object with a list of result objects."""
+    wrapped = F.concat(F.lit('{"reply":'), reply, F.lit("}"))
+    return F.from_json(wrapped, _REPLY_SCHEMA).getField("reply").getField("results")
 
-    Returns per (search_term, batch) ``parsed`` (the reply is a JSON object with
-    a results list) and per (search_term, batch, idx) the last result in the
-    list, its label trimmed and upper-cased and its reason trimmed.
+
+def verdict(results: F.Column, idx: F.Column, no_reply: F.Column) -> list[F.Column]:
+    """``label`` and ``reason`` of a candidate: its last result in the reply, trimmed and checked.
+
+    Without a usable reply it is UNCLEAR for the reason ``no_reply``.
     """
-    parsed = replies.withColumn("_r", F.from_json("reply", _REPLY_SCHEMA).getField("results"))
-    ok = parsed.select("search_term", "batch", F.col("_r").isNotNull().alias("parsed"), "_r")
-    exploded = ok.where("parsed").select(
-        "search_term", "batch", F.posexplode("_r").alias("pos", "res")).where(F.col("res").isNotNull())
-    label = F.upper(strip_ws(F.col("res.label")))
-    reason = F.coalesce(strip_ws(F.col("res.reason")), F.lit(""))
-    valid = label.isin(LABELS)
-    cleaned = exploded.select(
-        "search_term", "batch", F.col("res.idx").alias("idx"), "pos",
+    own = F.try_element_at(F.filter(results, lambda r: r["idx"] == idx), F.lit(-1))
+    label, reason = F.upper(strip_ws(own["label"])), F.coalesce(strip_ws(own["reason"]), F.lit(""))
+    valid = F.coalesce(label.isin(LABELS), F.lit(False))
+    return [
         F.when(valid, label).otherwise(F.lit("UNCLEAR")).alias("label"),
-        F.when(valid | (reason != ""), reason).otherwise(F.lit(INVALID_LABEL_REASON)).alias("reason"))
-    last = cleaned.groupBy("search_term", "batch", "idx").agg(
-        F.max_by(F.struct("label", "reason"), "pos").alias("v"))
-    return ok.select("search_term", "batch", "parsed"), last.select(
-        "search_term", "batch", "idx", "v.label", "v.reason")
+        F.when(results.isNull(), no_reply).when(own.isNull(), F.lit(MISSING_IDX_REASON))
+        .when(valid | (reason != ""), reason).otherwise(F.lit(INVALID_LABEL_REASON)).alias("reason"),
+    ]
 
 
 def reconcile_verdicts(batches: DataFrame, replies: DataFrame) -> DataFrame:
@@ -146,18 +145,13 @@ def reconcile_verdicts(batches: DataFrame, replies: DataFrame) -> DataFrame:
 
     ``batches`` is ``assign_batches`` output; ``replies`` has ``search_term``,
     ``batch``, ``attempt``, ``reply`` and ``received_at``. Unknown indexes are
-    ignored, a missing one is UNCLEAR, and a batch without a parseable reply
+    ignored, a missing one is UNCLEAR, and a batch without a usable reply
     is UNCLEAR throughout.
     """
-    status, results = parse_results(latest_replies(replies))
-    j = (batches.join(status, ["search_term", "batch"], "left")
-         .join(results, ["search_term", "batch", "idx"], "left"))
-    label = (F.when(~F.coalesce("parsed", F.lit(False)), F.lit("UNCLEAR"))
-             .when(F.col("label").isNull(), F.lit("UNCLEAR")).otherwise(F.col("label")))
-    reason = (F.when(~F.coalesce("parsed", F.lit(False)), F.lit(NO_REPLY_REASON))
-              .when(F.col("label").isNull(), F.lit(MISSING_IDX_REASON)).otherwise(F.col("reason")))
-    return j.select("search_term", "idx", label.alias("label"), reason.alias("reason"),
-                    "description", "categories")
+    read = latest_replies(replies).select("search_term", "batch", reply_results(F.col("reply")).alias("_results"))
+    joined = batches.join(read, ["search_term", "batch"], "left")
+    return joined.select("search_term", "idx", *verdict(F.col("_results"), F.col("idx"), F.lit(NO_REPLY_REASON)),
+                         "description", "categories")
 
 
 def audit_summary(terms: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -185,70 +179,57 @@ LABELLED = T.StructType([
 ])
 
 
-def _read_reply(reply: str, idxs: set[int]) -> dict[int, tuple[str, str]]:
-    """Reply text to {idx: (label, reason)}; raises ValueError when it is not usable."""
-    obj = json.loads(reply)
-    results = obj.get("results") if isinstance(obj, dict) else None
-    if not isinstance(results, list):
-        raise ValueError("reply has no results list")
-    out: dict[int, tuple[str, str]] = {}
-    for r in results:
-        if not isinstance(r, dict):
-            continue
-        try:
-            idx = int(r.get("idx"))
-        except (TypeError, ValueError):
-            continue
-        if idx not in idxs:
-            continue
-        label = str(r.get("label") or "").strip().upper()
-        reason = str(r.get("reason") or "").strip()
-        if label not in LABELS:
-            label, reason = "UNCLEAR", reason or INVALID_LABEL_REASON
-        out[idx] = (label, reason)
-    return out
-
-
-def label_one_batch(pdf: pd.DataFrame, labeler: Labeler, attempts: int) -> pd.DataFrame:
-    """Label one (term, batch) group, retrying errors and unusable replies."""
-    pdf = pdf.sort_values("idx")
-    term, batch = str(pdf["search_term"].iloc[0]), int(pdf["batch"].iloc[0])
-    rows = [{"idx": int(i), "description": d, "categories": c}
-            for i, d, c in zip(pdf["idx"], pdf["description"], pdf["categories"])]
-    idxs = {r["idx"] for r in rows}
-    verdicts: dict[int, tuple[str, str]] | None = None
-    error = "NoAttempt"
-    used = 0
-    for used in range(1, attempts + 1):
+_ASKED = T.StructType([
+    T.StructField("search_term", T.StringType()), T.StructField("batch", T.IntegerType()),
+    T.StructField("idx", T.IntegerType()), T.StructField("reply", T.StringType()),
+    T.StructField("attempts", T.IntegerType()), T.StructField("error", T.StringType()),
+])
+
+
+def has_results(reply: str) -> bool:
+    """Whether a reply can be used, which decides if the labeler is asked again."""
+    try:
+        results = json.loads(reply)["results"]
+    except (KeyError, TypeError, ValueError):
+        return False
+    return isinstance(results, list) and all(isinstance(r, dict) for r in results)
+
+
+def ask_labeler(candidates: pd.DataFrame, labeler: Labeler, attempts: int, first_wait: float) -> pd.DataFrame:
+    """Ask for one batch until a reply can be used; the wait between attempts doubles each time."""
+    rows = candidates.sort_values("idx")
+    asked = rows[["idx", "description", "categories"]].to_dict("records")
+    reply, error, attempt = None, None, 0
+    while reply is None and attempt < attempts:
+        if attempt:
+            time.sleep(first_wait * 2 ** (attempt - 1))
+        attempt += 1
         try:
-            verdicts = _read_reply(labeler(term, rows), idxs)
-            break
+            answer = labeler(str(rows["search_term"].iloc[0]), asked)
+            reply, error = (answer, None) if has_results(answer) else (None, NO_REPLY_REASON)
         except Exception as exc:  # the labeler is caller code; any failure is retried
             error = type(exc).__name__
-    out = []
-    for r in rows:
-        if verdicts is None:
-            label, reason = "UNCLEAR", error
-        else:
-            label, reason = verdicts.get(r["idx"], ("UNCLEAR", MISSING_IDX_REASON))
-        out.append((term, batch, r["idx"], label, reason, used))
-    return pd.DataFrame(out, columns=[f.name for f in LABELLED.fields])
+    return rows[["search_term", "batch", "idx"]].assign(reply=reply, attempts=attempt, error=error)
 
 
 def label_batches(batches: DataFrame, labeler: Labeler, attempts: int = 5,
-                  max_concurrency: int | None = None) -> DataFrame:
+                  max_concurrency: int | None = None, first_wait: float = 2.0) -> DataFrame:
     """Send each (term, batch) to ``labeler(term, rows) -> reply`` with up to ``attempts`` tries.
 
-    A group is at most one batch of candidates, so no group is unbounded. After
-    the last failed attempt the whole batch is UNCLEAR with the error type as
-    reason. ``max_concurrency`` caps parallel calls by limiting partitions.
+    After a failed try it waits ``first_wait`` seconds, then twice as long each time, so
+    a labeler that limits its rate can recover. A group is at most one batch of
+    candidates. After the last failed attempt the whole batch is UNCLEAR with the
+    error as reason. ``max_concurrency`` caps parallel calls by limiting partitions.
     Persist the result before using it twice: a re-run asks the labeler again.
     """
     src = batches.select("search_term", "batch", "idx", "description", "categories")
     if max_concurrency:
         src = src.repartition(max_concurrency, "search_term", "batch")
-    return src.groupBy("search_term", "batch").applyInPandas(
-        lambda pdf: label_one_batch(pdf, labeler, attempts), schema=LABELLED)
+    asked = src.groupBy("search_term", "batch").applyInPandas(
+        lambda candidates: ask_labeler(candidates, labeler, attempts, first_wait), schema=_ASKED)
+    results = asked.withColumn("_results", reply_results(F.col("reply")))
+    return results.select("search_term", "batch", "idx",
+                          *verdict(F.col("_results"), F.col("idx"), F.coalesce("error", F.lit(NO_REPLY_REASON))), "attempts")
 
 
 def word_labeler(term: str, rows: list[dict]) -> str:

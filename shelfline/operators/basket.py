@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import temperature_class, token_norm, utc_date
 from shelfline.schemas import BASKET_SNAPSHOT, PRODUCT, SPEC_LISTINGS
-from shelfline.session import bounded_broadcast
+from shelfline.session import staged
 from shelfline.sources.responses import (
     DETAILS,
     effective_price,
     explode_responses,
-    run_clock,
+    run_table,
     top_hits,
     with_runs,
 )
@@ -35,7 +35,7 @@ def spec_candidates(hits: DataFrame, specs: DataFrame, n: int = SPEC_HITS) -> Da
     spec_side = specs.select(
         "search_term", "canonical_product_id", "expected_category", "expected_temperature",
         F.col("snap_eligible").alias("spec_snap"))
-    c = ok.join(bounded_broadcast(spec_side), "search_term", "inner")
+    c = ok.join(staged(spec_side, "specs"), "search_term", "inner")
     c = c.withColumn("_p", F.from_json("product_json", PRODUCT))
     cls = temperature_class(F.col("_p.temperature.indicator"))
     want = token_norm("expected_category")
@@ -107,11 +107,11 @@ def basket_price_snapshot(responses: DataFrame, specs: DataFrame) -> DataFrame:
     # A response landed twice is an exact copy: the min/max run aggregates and the
     # max_by picks below give the same result with or without it, so the
     # (large) response table is never shuffled just to drop copies.
-    runs = run_clock(responses)
+    runs = run_table(responses)
     hits = explode_responses(responses, runs).where(
         (F.col("position") == 0) & (F.col("status") == 200))
     spec_side = specs.select("canonical_product_id", "search_term")
-    items = hits.join(bounded_broadcast(spec_side), "search_term", "inner")
+    items = hits.join(staged(spec_side, "specs"), "search_term", "inner")
     product = F.from_json("product_json", PRODUCT)
     items = items.select(
         "run_id", "location_id", "canonical_product_id", "search_term", "response_id",

@@ -20,7 +20,7 @@ from shelfline.functions.text import (
     strip_phrases,
     text_norm,
 )
-from shelfline.session import bounded_broadcast
+from shelfline.session import staged
 
 RULE_COLUMNS = [
     "search_term_norm", "bucket_key", "expected_category", "match_strategy",
@@ -38,10 +38,10 @@ def attach_rules(listings: DataFrame, rules: DataFrame) -> DataFrame:
     """Inner join of listings to their rule on the key-normalised term.
 
     NULL, blank and unknown terms drop out; the stored ``search_term`` is kept.
-    The rule table is broadcast when its size is within bound.
+    The prepared rules are written once; Spark broadcasts them when they are small.
     """
     keyed = listings.withColumn("search_term_norm", key_norm("search_term"))
-    return keyed.join(bounded_broadcast(prepare_rules(rules)), "search_term_norm", "inner")
+    return keyed.join(staged(prepare_rules(rules), "rules"), "search_term_norm", "inner")
 
 
 def with_description_norm(joined: DataFrame) -> DataFrame:
@@ -55,34 +55,33 @@ def with_term_tokens(joined: DataFrame) -> DataFrame:
     return joined.withColumn("term_tokens", split_terms("search_term"))
 
 
-def all_tokens_match() -> F.Column:
+def all_tokens_match(description: str | F.Column = "description_norm") -> F.Column:
     """Every term token occurs in the description (true with no tokens)."""
-    return all_substrings("term_tokens", "description_norm")
+    return all_substrings("term_tokens", description)
 
 
-def any_of_match() -> F.Column:
+def any_of_match(description: str | F.Column = "description_norm") -> F.Column:
     """For any_of / require_any_of: some phrase of that strategy's list occurs; else NULL."""
     s = F.col("match_strategy")
-    return (F.when(s == "any_of", any_substring("any_of_tokens", "description_norm"))
-            .when(s == "require_any_of", any_substring("require_any_of_tokens", "description_norm")))
+    return (F.when(s == "any_of", any_substring("any_of_tokens", description))
+            .when(s == "require_any_of", any_substring("require_any_of_tokens", description)))
 
 
-def require_all_of_match() -> F.Column:
+def require_all_of_match(description: str | F.Column = "description_norm") -> F.Column:
     """For require_all_of: the list is non-empty and every phrase occurs; else NULL."""
     toks = F.col("require_all_of_tokens")
     return F.when(F.col("match_strategy") == "require_all_of",
-                  (F.size(toks) > 0) & all_substrings(toks, "description_norm"))
+                  (F.size(toks) > 0) & all_substrings(toks, description))
 
 
-def none_of_match() -> F.Column:
+def none_of_match(description: str | F.Column = "description_norm") -> F.Column:
     """For none_of: no listed phrase occurs; else NULL."""
-    return F.when(F.col("match_strategy") == "none_of",
-                  ~any_substring("none_of_tokens", "description_norm"))
+    return F.when(F.col("match_strategy") == "none_of", ~any_substring("none_of_tokens", description))
 
 
-def passed_exclusions() -> F.Column:
+def passed_exclusions(description: str | F.Column = "description_norm") -> F.Column:
     """The exclusion gate, applied on top of every strategy."""
-    return ~any_substring("none_of_tokens", "description_norm")
+    return ~any_substring("none_of_tokens", description)
 
 
 def category_match() -> F.Column:
@@ -90,13 +89,13 @@ def category_match() -> F.Column:
     return text_norm("categories").contains(text_norm("expected_category"))
 
 
-def strategy_match() -> F.Column:
+def strategy_match(description: str | F.Column = "description_norm") -> F.Column:
     """The test of the row's own strategy; an unknown strategy never matches."""
     s = F.col("match_strategy")
-    return (F.when(s == "all_tokens", all_tokens_match())
-            .when(s.isin("any_of", "require_any_of"), any_of_match())
-            .when(s == "require_all_of", require_all_of_match())
-            .when(s == "none_of", none_of_match())
+    return (F.when(s == "all_tokens", all_tokens_match(description))
+            .when(s.isin("any_of", "require_any_of"), any_of_match(description))
+            .when(s == "require_all_of", require_all_of_match(description))
+            .when(s == "none_of", none_of_match(description))
             .otherwise(F.lit(False)))
 
 
@@ -107,11 +106,14 @@ def score_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
     strategy's result), ``matched_category``, ``passed_none_of`` and ``kept``
     (all three), next to the rule columns.
     """
-    joined = with_term_tokens(with_description_norm(attach_rules(listings, rules)))
-    scored = (joined
-              .withColumn("matched_all_tokens", strategy_match())
-              .withColumn("matched_category", category_match())
-              .withColumn("passed_none_of", passed_exclusions()))
+    joined = with_term_tokens(attach_rules(listings, rules))
+    # The cleaned description is bound to a lambda's argument; as a plain column the
+    # optimizer would copy its regular expressions into the test of every single token.
+    clean = strip_phrases(text_norm("description"), F.col("strip_regex"))
+    tests = F.get(F.transform(F.array(clean), lambda d: F.struct(
+        d.alias("description_norm"), strategy_match(d).alias("matched_all_tokens"),
+        category_match().alias("matched_category"), passed_exclusions(d).alias("passed_none_of"))), F.lit(0))
+    scored = joined.withColumn("_tests", tests).select(*joined.columns, "_tests.*")
     return scored.withColumn(
         "kept", F.col("matched_all_tokens") & F.col("matched_category") & F.col("passed_none_of"))
 

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.text import utc_date
 from shelfline.operators import basket
 from shelfline.operators.summaries import scrape_summary
 from shelfline.schemas import (
@@ -14,7 +15,9 @@ from shelfline.schemas import (
     LISTINGS_REQUIRED,
     SCRAPED_LISTINGS,
     SPEC_LISTINGS,
+    STORE_SNAPSHOTS,
 )
+from shelfline.session import staged
 from shelfline.sources.responses import explode_responses, failed_runs, listings_from_responses
 from shelfline.sources.scraped import conform_scraped
 from shelfline.sources.sinks import append_table, write_jsonl_by_day
@@ -50,6 +53,18 @@ def daily_bronze_ingest(spark: SparkSession, responses: DataFrame, bronze_path:
     return read_parquet_table(spark, bronze_path, LISTINGS)
 
 
+def store_location_snapshots(spark: SparkSession, stores: DataFrame, path: str) -> DataFrame:
+    """Append store location snapshots to a table partitioned by their UTC day; the table read back.
+
+    A NULL in a required column or a column of another type fails the whole
+    write and leaves the table as it was.
+    """
+    rows = stores.withColumn("snapshot_date", utc_date("snapshot_ts")).select(*STORE_SNAPSHOTS.fieldNames())
+    append_table(rows, path, STORE_SNAPSHOTS, ["snapshot_date", "snapshot_ts", "location_id", "raw_payload", "source"],
+                 cluster_by=["location_id"])
+    return read_parquet_table(spark, path, STORE_SNAPSHOTS)
+
+
 def retailer_scrape_ingest(spark: SparkSession, records: DataFrame, runs: DataFrame,
                            path: str) -> DataFrame:
     """Conform every site's scraped records and append them to the scraped listings table.
@@ -71,7 +86,7 @@ def basket_spec_snapshot(spark: SparkSession, responses: DataFrame, specs: DataF
     Fails without writing when no candidate is accepted. Returns the table read
     back and the per-run counts (inserted, rejected, stores, terms).
     """
-    candidates = basket.spec_candidates(explode_responses(responses), specs)
+    candidates = staged(basket.spec_candidates(explode_responses(responses), specs), "spec-candidates")
     summary = basket.spec_ingest_summary(candidates)
     totals = summary.agg({"inserted": "sum", "rejected": "sum"}).collect()[0]
     inserted = totals[0] or 0
@@ -90,10 +105,10 @@ def basket_price_snapshot(spark: SparkSession, responses: DataFrame, specs: Data
     Also appends the rows as JSON lines per snapshot day when ``jsonl_root`` is
     given. An empty run fails without writing.
     """
-    snap = basket.with_snapshot_day(basket.basket_price_snapshot(responses, specs))
-    if snap.limit(1).count() == 0:
+    snap = staged(basket.with_snapshot_day(basket.basket_price_snapshot(responses, specs)), "basket-snapshot")
+    if snap.isEmpty():
         raise EmptyRun("basket price run produced no snapshot")
+    snap.write.mode("append").partitionBy("snapshot_day").parquet(path)
     if jsonl_root:
         write_jsonl_by_day(snap, jsonl_root)
-    snap.write.mode("append").partitionBy("snapshot_day").parquet(path)
     return read_parquet_table(spark, path, BASKET_SNAPSHOT)

@@ -57,6 +57,11 @@ def _silver(spark: SparkSession, root: str, listings: DataFrame | None = None) -
     return silver.build_silver(listings, _rules(spark, root))
 
 
+def _kept_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The terms of silver. Keeping the newest row per key never removes a term, so the kept rows have them all."""
+    return _scored(spark, root).where("kept").select("search_term")
+
+
 def _ts(value: str) -> F.Column:
     return F.to_timestamp(F.lit(value + "+0000"), "yyyy-MM-dd HH:mm:ssZ")
 
@@ -382,6 +387,11 @@ def retailer_scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
         fresh_path(spark, "scraped"))
 
 
+def store_location_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """All store location snapshots appended to an empty table partitioned by day."""
+    return bronze_jobs.store_location_snapshots(spark, _t(spark, root, "stores"), fresh_path(spark, "store-snapshots"))
+
+
 def scraped_price_parse(spark: SparkSession, root: str) -> DataFrame:
     """Each conformed scraped listing with its price text parsed into quantity, unit and unit price."""
     conformed = scraped.conform_scraped(_t(spark, root, "scraped_records"),
@@ -403,16 +413,16 @@ def scrape_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ coverage audit
 
-def _coverage_sets(spark: SparkSession, root: str, silver_rows: DataFrame | None = None):
+def _coverage_sets(spark: SparkSession, root: str):
     cat = coverage.catalogue_terms(_t(spark, root, "term_buckets"))
     b = coverage.layer_terms(_t(spark, root, "listings"))
-    s = coverage.layer_terms(_silver(spark, root) if silver_rows is None else silver_rows)
+    s = coverage.layer_terms(_kept_terms(spark, root))
     return cat, b, s
 
 
 def distinct_terms(spark: SparkSession, root: str) -> DataFrame:
     """Bronze and silver term sets in the audit's loose form."""
-    return coverage.distinct_terms(_t(spark, root, "listings"), _silver(spark, root))
+    return coverage.distinct_terms(_t(spark, root, "listings"), _kept_terms(spark, root))
 
 
 def terms_in_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -436,13 +446,13 @@ def terms_never_collected(spark: SparkSession, root: str) -> DataFrame:
 def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """The six coverage counts."""
     return coverage.coverage_summary(_t(spark, root, "term_buckets"), _t(spark, root, "listings"),
-                                     _silver(spark, root))
+                                     _kept_terms(spark, root))
 
 
 def approx_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """The coverage counts with estimated bronze and silver term counts."""
     return coverage.coverage_summary(_t(spark, root, "term_buckets"), _t(spark, root, "listings"),
-                                     _silver(spark, root), approximate=True)
+                                     _kept_terms(spark, root), approximate=True)
 
 
 def coverage_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -512,21 +522,25 @@ def write_audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ streams
 
+def _appended(root: str, name: str) -> str:
+    """The files of a table for a stream, which takes a folder or a pattern: one file or a folder of part files."""
+    return f"{root}/{name}.parque[t]"
+
+
 def streaming_bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Landed responses ingested as a restartable stream into bronze."""
-    return ingest_responses_stream(spark, root, fresh_path(spark, "bronze-stream"),
-                                   pattern="api_responses.parquet")
+    return ingest_responses_stream(spark, _appended(root, "api_responses"), fresh_path(spark, "bronze-stream"))
 
 
 def incremental_silver_stream(spark: SparkSession, root: str) -> DataFrame:
     """Bronze listing files folded into silver as a restartable stream."""
     return fold_listings_stream(
-        spark, root, _t(spark, root, "term_buckets"), _t(spark, root, "bucket_categories"),
-        _t(spark, root, "term_rules"), fresh_path(spark, "silver-stream"), pattern="listings.parquet")
+        spark, _appended(root, "listings"), _t(spark, root, "term_buckets"), _t(spark, root, "bucket_categories"),
+        _t(spark, root, "term_rules"), fresh_path(spark, "silver-stream"))
 
 
 def streaming_scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Scraped records conformed as they land, appended as a restartable stream."""
-    return ingest_scrapes_stream(spark, root, _t(spark, root, "scrape_runs"),
-                                 fresh_path(spark, "scrape-stream"), pattern="scraped_records.parquet")
+    return ingest_scrapes_stream(spark, _appended(root, "scraped_records"), _t(spark, root, "scrape_runs"),
+                                 fresh_path(spark, "scrape-stream"))
 

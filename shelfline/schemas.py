@@ -100,6 +100,10 @@ STORES = _struct(
     ("location_id", S), ("chain", S), ("zipcode", S), ("snapshot_ts", TS),
     ("raw_payload", S), ("source", S), ("ingestion_run_id", S),
 )
+STORE_SNAPSHOTS = _struct(
+    ("snapshot_date", DATE), ("snapshot_ts", TS), ("location_id", S), ("raw_payload", S),
+    ("source", S), ("ingestion_run_id", S),
+)
 RETAILER_TARGETS = _struct(("retailer", S), ("zipcodes", ARR_S))
 BASKET_SPECS = _struct(
     ("canonical_product_id", S), ("search_term", S), ("expected_category", S),

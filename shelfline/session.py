@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app: str = "shelfline", **conf: str) -> SparkSession:
@@ -54,21 +53,13 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared work folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast a dimension table only when its row count is within ``max_rows``.
-
-    For tables read from storage (configuration, run lists): the count stops
-    after ``max_rows + 1`` rows, so an oversized table is never scanned in
-    full. Beyond the bound the table is returned unchanged and Spark plans a
-    shuffle join (adaptive execution may still switch it at run time).
-    Sides derived from a large table by aggregation should not come here: a
-    plain join lets adaptive execution broadcast them from their measured
-    shuffle size without scanning the large table twice.
+    Later steps start from files that every executor can read, so nothing is
+    computed twice and a lost executor costs a task. Spark also knows the size in
+    bytes then, and by it broadcasts small tables in joins.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

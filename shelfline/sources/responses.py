@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import utc_date
 from shelfline.schemas import LISTING_COLUMNS, PRODUCT
+from shelfline.session import staged
 
 SEARCH = "search"
 DETAILS = "details"
@@ -38,6 +39,11 @@ def run_clock(responses: DataFrame) -> DataFrame:
     ).withColumn("snapshot_date", utc_date("run_ts"))
 
 
+def run_table(responses: DataFrame) -> DataFrame:
+    """``run_clock`` written once to the work folder."""
+    return staged(run_clock(responses), "runs")
+
+
 def failed_runs(responses: DataFrame) -> DataFrame:
     """Side output: runs that hold a 4xx response, with their (least) 4xx status."""
     return run_clock(responses).where("failed").select(
@@ -47,12 +53,10 @@ def failed_runs(responses: DataFrame) -> DataFrame:
 def with_runs(responses: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Responses of runs that did not fail, with the run's time and snapshot date.
 
-    The run table (one row per run) is an aggregate of the responses, so it is
-    joined plainly: adaptive execution broadcasts it from its measured size
-    after the aggregation, and a hot run is split by skew-join handling
-    otherwise; counting it first would scan the responses twice.
+    The run table (one row per run) is computed from three narrow columns and
+    written once. Spark broadcasts it by its size, so response bodies are not shuffled.
     """
-    runs = run_clock(responses) if runs is None else runs
+    runs = run_table(responses) if runs is None else runs
     good = runs.where(~F.col("failed")).select("run_id", "run_ts", "snapshot_date")
     return responses.join(good, "run_id", "inner")
 
@@ -67,7 +71,7 @@ def explode_responses(responses: DataFrame, runs: DataFrame | None = None) -> Da
     ``snapshot_date`` besides the response columns.
     """
     search = responses.where((F.col("endpoint") == SEARCH) & (F.col("status") < 500))
-    search = with_runs(search, runs if runs is not None else run_clock(responses))
+    search = with_runs(search, runs if runs is not None else run_table(responses))
     data = F.from_json("body", _SEARCH_BODY).getField("data")
     return search.select(
         "response_id", "run_id", "location_id", "search_term", "fetched_at", "status",

@@ -9,25 +9,27 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import utc_date
 from shelfline.schemas import SCRAPED_LISTINGS
-from shelfline.session import bounded_broadcast
+from shelfline.session import staged
 
 SOURCE_FIELDS = ["site", "zipcode", "category", "query", "name", "price", "url",
                  "store_name", "scraped_at"]
-# Timestamp text shapes a scraper writes: ISO 8601 with offset, or a plain UTC time.
-ISO_FORMATS = ["yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX",
-               "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"]
-PLAIN_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss.SSSSSS"]
+# A calendar day, then perhaps a time, then perhaps an offset from UTC.
+_DAY = r"^\s*\d{4}-\d{1,2}-\d{1,2}\s*$"
+_DAY_FIRST = r"^\s*\d{4}-\d{1,2}-\d{1,2}"
+_OFFSET = r":.*([A-Za-z]|[+-]\d{1,2}(:?\d{2})?)\s*$"
 
 
 def parse_scraped_at(col: Column | str) -> Column:
     """Scraped time text to a timestamp; an offset is honoured, none means UTC.
 
+    Takes every ISO form of a day or time, whatever the session's time zone.
     NULL, empty or unparseable text gives NULL.
     """
-    s = F.col(col) if isinstance(col, str) else col
-    with_offset = [F.try_to_timestamp(s, F.lit(f)) for f in ISO_FORMATS]
-    as_utc = [F.try_to_timestamp(F.concat(s, F.lit(" +0000")), F.lit(f + " Z")) for f in PLAIN_FORMATS]
-    return F.coalesce(*with_offset, *as_utc)
+    s = F.trim(F.col(col) if isinstance(col, str) else col)
+    s = F.regexp_replace(s, r"([T ]\d{1,2}:\d{1,2})(?![\d:])", "$1:00")
+    zoned = F.when(s.rlike(_DAY), F.concat(s, F.lit("T00:00:00Z"))).when(
+        s.rlike(_OFFSET), s).otherwise(F.concat(s, F.lit("Z")))
+    return F.when(s.rlike(_DAY_FIRST), zoned.try_cast("timestamp"))
 
 
 def conform_scraped(records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -37,7 +39,7 @@ def conform_scraped(records: DataFrame, runs: DataFrame) -> DataFrame:
     ``snapshot_date`` its UTC day. Text fields become ``""`` when NULL, price
     stays text, ``raw`` is the record's nine source fields as JSON (NULLs kept).
     """
-    run_side = bounded_broadcast(runs.select("run_id", F.col("started_at").alias("ingestion_ts")))
+    run_side = staged(runs.select("run_id", F.col("started_at").alias("ingestion_ts")), "scrape-runs")
     j = records.join(run_side, "run_id", "inner")
 
     def blank(c: str) -> Column:

@@ -57,8 +57,7 @@ def append_table(df: DataFrame, path: str, schema: T.StructType, required: list[
     """Schema-checked append into a Parquet table partitioned by ``partition_by``."""
     check_schema(df, schema)
     rows = require_not_null(df.select(*[f.name for f in schema.fields]), required, path)
-    if cluster_by:
-        rows = rows.sortWithinPartitions(partition_by, *cluster_by)
+    rows = clustered_by_date(rows, cluster_by or [], partition_by)
     rows.write.mode("append").partitionBy(partition_by).parquet(path)
 
 

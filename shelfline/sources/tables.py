@@ -16,10 +16,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in schema.fields])
 
 
-def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
-
-
 def read_parquet_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a (partitioned) Parquet table folder written by the pipeline, columns in schema order."""
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.schemas import API_RESPONSES, LISTINGS, SCRAPED_LISTINGS, SCRAPED_RECORDS
+from shelfline.session import staged
 from shelfline.sources.responses import (
     LISTING_HITS,
     explode_responses,
@@ -35,16 +36,21 @@ BRONZE_WITH_RUN = T.StructType(LISTINGS.fields + [T.StructField("run_id", T.Long
 RUN_STATE_VERSIONS = T.StructType(RUN_STATE.fields + [T.StructField("batch_id", T.LongType())])
 
 
-def _state_path(work: str, batch_id: int) -> str:
-    return f"{work}/runs/batch_id={batch_id}"
+def run_states(spark: SparkSession, work: str, upto: int | None = None) -> DataFrame:
+    """The latest version of every run; each batch adds a version of the runs it touched."""
+    versions = read_parquet_table_or_empty(spark, f"{work}/runs", RUN_STATE_VERSIONS)
+    if upto is not None:
+        versions = versions.where(F.col("batch_id") <= upto)
+    latest = versions.groupBy("run_id").agg(F.max_by(F.struct(*RUN_STATE.fieldNames()), "batch_id").alias("run"))
+    return latest.select("run.*")
 
 
 def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int, work: str) -> None:
     """Land a batch of responses and rebuild bronze for every date its runs touch.
 
     A run may be split across batches, so its time (least ``fetched_at``) and
-    failure are recomputed from all landed rows of the runs in this batch. The
-    small run-state table (one row per run) is versioned per batch. Bronze
+    failure are recomputed from all landed rows of the runs in this batch, which
+    adds a version of these runs to the run table. Bronze
     dates touched (old and new dates of those runs) are rebuilt from the
     landed responses of all runs on those dates. Bronze rows keep their run id,
     and reads keep only rows on their run's current date, so a run that moved
@@ -60,12 +66,11 @@ def ingest_responses_batch(spark: SparkSession, batch: DataFrame, batch_id: int,
     runs = [r[0] for r in batch.select("run_id").distinct().collect()]
     landed = read_parquet_table(spark, landed_path, RESPONSES_LANDED).where(
         F.col("batch_id") <= batch_id).drop("batch_id")
-    previous = (read_parquet_table_or_empty(spark, _state_path(work, batch_id - 1), RUN_STATE)
-                if batch_id > 0 else spark.createDataFrame([], RUN_STATE))
+    previous = run_states(spark, work, batch_id - 1)
     touched = run_clock(landed.where(F.col("run_id").isin(runs))).select(*RUN_STATE.fieldNames())
-    state = previous.join(touched.select("run_id"), "run_id", "left_anti").unionByName(touched)
-    state.write.mode("overwrite").parquet(_state_path(work, batch_id))
-    state = read_parquet_table(spark, _state_path(work, batch_id), RUN_STATE)
+    touched.write.mode("overwrite").parquet(f"{work}/runs/batch_id={batch_id}")
+    touched = read_parquet_table(spark, f"{work}/runs/batch_id={batch_id}", RUN_STATE)
+    state = run_states(spark, work, batch_id)
 
     old_dates = previous.where(F.col("run_id").isin(runs)).select("snapshot_date")
     dates = [r[0] for r in touched.select("snapshot_date").union(old_dates).distinct().collect()]
@@ -82,20 +87,20 @@ def listings_with_run(responses: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def current_bronze(spark: SparkSession, work: str) -> DataFrame:
-    """The stream's bronze table: rows on their run's current snapshot date, 20 columns."""
+    """The stream's bronze table, 20 columns: rows on their run's current date, of runs that did not fail.
+
+    A run may fail or move to another date after its rows were written; the run table decides.
+    """
     rows = read_parquet_table_or_empty(spark, f"{work}/bronze", BRONZE_WITH_RUN)
-    states = read_parquet_table_or_empty(spark, f"{work}/runs", RUN_STATE_VERSIONS)
-    latest = states.where(F.col("batch_id") == states.select(F.max("batch_id")).scalar())
-    return rows.join(latest.select("run_id", "snapshot_date"), ["run_id", "snapshot_date"],
-                     "left_semi").select(*BRONZE_OUT.fieldNames())
+    good = run_states(spark, work).where(~F.col("failed")).select("run_id", "snapshot_date")
+    return rows.join(good, ["run_id", "snapshot_date"], "left_semi").select(*BRONZE_OUT.fieldNames())
 
 
 def ingest_responses_stream(spark: SparkSession, source: str, work: str,
-                            files_per_batch: int = 1, checkpoint: str | None = None,
-                         pattern: str = "*.parquet") -> DataFrame:
+                            files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
     """Ingest landed responses (Parquet files under ``source``) into bronze; return the table."""
     stream = (spark.readStream.schema(API_RESPONSES).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", pattern).parquet(source))
+              .parquet(source))
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: ingest_responses_batch(spark, df, bid, work))
              .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
@@ -106,6 +111,7 @@ def ingest_responses_stream(spark: SparkSession, source: str, work: str,
 
 SCRAPED_LANDED = T.StructType(SCRAPED_LISTINGS.fields + [T.StructField("batch_id", T.LongType())])
 PENDING = T.StructType(SCRAPED_RECORDS.fields)
+BATCHES = T.StructType([T.StructField("id", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def ingest_scrapes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, runs: DataFrame,
@@ -113,7 +119,7 @@ def ingest_scrapes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
     """Conform a batch of scraped records; records whose run is not known yet wait.
 
     Waiting records are kept in a per-batch pending table and retried with
-    the next batch, so none is dropped.
+    the next batch or the next start of the stream, so none is dropped.
     """
     waiting = (read_parquet_table_or_empty(spark, f"{work}/pending/batch_id={batch_id - 1}", PENDING)
                if batch_id > 0 else spark.createDataFrame([], PENDING))
@@ -122,18 +128,31 @@ def ingest_scrapes_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
     land_batch(conform_scraped(records, runs), batch_id, f"{work}/scraped", SCRAPED_LISTINGS)
     (records.join(run_ids, "run_id", "left_anti")
      .write.mode("overwrite").parquet(f"{work}/pending/batch_id={batch_id}"))
+    spark.range(1).write.mode("overwrite").parquet(f"{work}/batches/batch_id={batch_id}")
+
+
+def release_waiting(spark: SparkSession, runs: DataFrame, work: str) -> DataFrame:
+    """Conformed records that waited after the last batch and whose run has come since.
+
+    They belong to that batch only: the next one takes the same waiting records
+    itself, so none is there twice.
+    """
+    batches = read_parquet_table_or_empty(spark, f"{work}/batches", BATCHES)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    pending = f"{work}/pending/batch_id={last}"
+    return conform_scraped(read_parquet_table_or_empty(spark, pending, PENDING), runs)
 
 
 def ingest_scrapes_stream(spark: SparkSession, source: str, runs: DataFrame, work: str,
-                          files_per_batch: int = 1, checkpoint: str | None = None,
-                         pattern: str = "*.parquet") -> DataFrame:
+                          files_per_batch: int = 1, checkpoint: str | None = None) -> DataFrame:
     """Conform scraped records as they land and append them; return the scraped listings table."""
     stream = (spark.readStream.schema(SCRAPED_RECORDS).option("maxFilesPerTrigger", files_per_batch)
-              .option("pathGlobFilter", pattern).parquet(source))
+              .parquet(source))
     query = (stream.writeStream
              .foreachBatch(lambda df, bid: ingest_scrapes_batch(spark, df, bid, runs, work))
              .option("checkpointLocation", checkpoint or f"{work}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
     table = read_parquet_table_or_empty(spark, f"{work}/scraped", SCRAPED_LANDED)
-    return table.select(*SCRAPED_LISTINGS.fieldNames())
+    released = staged(release_waiting(spark, runs, work), "released")
+    return table.select(*SCRAPED_LISTINGS.fieldNames()).unionByName(released)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
 
 from shelfline.operators import audit, basket, catalog, coverage, summaries
 from shelfline.schemas import (
@@ -167,7 +168,7 @@ def test_failing_labeler_gives_unclear_batches(spark):
         calls.append(term)
         raise TimeoutError("no answer")
 
-    out = audit.label_batches(batches, broken, attempts=5).collect()
+    out = audit.label_batches(batches, broken, attempts=5, first_wait=0).collect()
     assert len(out) == 3 and {r.label for r in out} == {"UNCLEAR"}
     assert {r.reason for r in out} == {"TimeoutError"} and {r.attempts for r in out} == {5}
 
@@ -221,3 +222,39 @@ def test_price_text_parsing(spark):
     assert got == [(1, 3.49, "each", 3.49), (1, 3.49, "each", 3.49), (2, 5.0, "each", 2.5),
                    (1, 2.99, "lb", 2.99), (1, 12.99, "lb", 12.99), (None, None, None, None),
                    (None, None, None, None), (None, None, None, None), (3, 10.0, "each", 10.0 / 3)]
+
+
+def test_replies_with_trailing_text_or_odd_elements_are_unusable(spark):
+    # Replies made up for the test.
+    batches = spark.createDataFrame([(t, 0, 0, 0, "d", "") for t in ("ok", "tail", "odd")],
+                                    "search_term string, batch int, position int, idx int, description string, categories string")
+    good = json.dumps({"results": [{"idx": 0, "label": " pass ", "reason": "fits"}]})
+    replies = spark.createDataFrame([
+        ("ok", 0, 1, good, T0), ("tail", 0, 1, good + " trailing", T0),
+        ("odd", 0, 1, '{"results": ["x", {"idx": 0, "label": "PASS"}]}', T0)], LABEL_REPLIES)
+    got = {r.search_term: r.label for r in audit.reconcile_verdicts(batches, replies).collect()}
+    assert got == {"ok": "PASS", "tail": "UNCLEAR", "odd": "UNCLEAR"}
+
+
+def test_labeler_is_asked_again_after_growing_waits(monkeypatch):
+    import pandas as pd
+
+    waits, answers = [], iter(["no json", '{"results": [1]}', '{"results": []}'])
+    monkeypatch.setattr(audit.time, "sleep", waits.append)
+    batch = pd.DataFrame({"search_term": ["peas"], "batch": [0], "idx": [0], "description": ["d"], "categories": [""]})
+    asked = audit.ask_labeler(batch, lambda term, rows: next(answers), attempts=5, first_wait=2.0)
+    assert waits == [2.0, 4.0] and asked["attempts"].tolist() == [3]
+
+
+def test_scraped_times_parse_in_any_session_zone(spark):
+    from shelfline.sources.scraped import parse_scraped_at
+
+    want = {"2025-03-03T10:00:00.123456": 1740996000123456, "2025-03-03 10:00:00+02:00": 1740988800000000,
+            "2025-03-03T10:00:00+0200": 1740988800000000, "2025-03-03T10:00": 1740996000000000,
+            "2025-03-03": 1740960000000000, "2025-03-03T10:00:00Z": 1740996000000000, "": None, "soon": None, "10:00": None}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", F.unix_micros(parse_scraped_at("t")))
+        assert dict(map(tuple, rows.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

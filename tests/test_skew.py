@@ -6,23 +6,23 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-import shelfline.operators.matching as matching
 from shelfline.operators import catalog, silver
 from shelfline.schemas import BUCKET_CATEGORIES, LISTINGS, TERM_BUCKETS, TERM_RULES
-from shelfline.session import bounded_broadcast
 from tests.conftest import data_root, rows_of_spark
 from shelfline.sources.tables import read_table
 
 
-def test_unbounded_rule_table_falls_back_to_a_shuffle_join(spark, monkeypatch):
+def test_rule_table_too_large_to_broadcast_gives_the_same_rows(spark):
     root = data_root("sf0.01")
     l = read_table(spark, root, "listings")
     rules = catalog.compile_rules(*[read_table(spark, root, n)
                                     for n in ["term_buckets", "bucket_categories", "term_rules"]])
     want = rows_of_spark(silver.build_silver(l, rules))
-    monkeypatch.setattr(matching, "bounded_broadcast", lambda df: bounded_broadcast(df, max_rows=0))
-    got_df = silver.build_silver(l, rules)
-    assert rows_of_spark(got_df) == want
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert rows_of_spark(silver.build_silver(l, rules)) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 def test_hot_key_keeps_one_newest_row(spark):

@@ -67,7 +67,37 @@ def test_scrape_stream_waits_for_missing_runs(spark):
     shutil.copytree(f"{staging}/part00", f"{source}/part00")
     partial_runs = runs.where(F.col("run_id") % 2 == 0)
     first = ingest_scrapes_stream(spark, source + "/*", partial_runs, work)
-    assert first.count() <= conform_scraped(records, runs).count()
+    assert rows_of_spark(first) == rows_of_spark(conform_scraped(
+        spark.read.parquet(f"{staging}/part00"), partial_runs))
+    # The missing runs arrive without any new record: the waiting ones are released, once.
+    for _ in range(2):
+        released = ingest_scrapes_stream(spark, source + "/*", runs, work)
+        assert rows_of_spark(released) == rows_of_spark(conform_scraped(spark.read.parquet(f"{staging}/part00"), runs))
     shutil.copytree(f"{staging}/part01", f"{source}/part01")
     out = ingest_scrapes_stream(spark, source + "/*", runs, work)
     assert rows_of_spark(out) == rows_of_spark(conform_scraped(records, runs))
+
+
+def test_run_that_fails_in_a_later_batch_leaves_no_rows(spark):
+    responses = read_table(spark, data_root("sf0.01"), "api_responses")
+    run = responses.where("endpoint = 'search' and status = 200").first()
+    alone = responses.where(F.col("run_id") == run.run_id).where("status < 400")
+    source, work = tempfile.mkdtemp(prefix="late-failure-"), fresh_path(spark, "late-failure")
+    alone.coalesce(1).write.parquet(f"{source}/a")
+    assert ingest_responses_stream(spark, source + "/*", work).count() > 0
+    alone.limit(1).withColumn("status", F.lit(401)).coalesce(1).write.parquet(f"{source}/b")
+    assert ingest_responses_stream(spark, source + "/*", work).count() == 0
+
+
+def test_stream_queries_read_tables_stored_as_folders(spark):
+    from shelfline.plans import queries
+
+    root, folder = data_root("sf0.001"), tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ["listings", "api_responses", "scraped_records", "scrape_runs", "term_buckets", "bucket_categories", "term_rules"]:
+        read_table(spark, root, name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    for stream, batch in [(queries.incremental_silver_stream, queries.build_silver),
+                          (queries.streaming_bronze_ingest, queries.daily_bronze_ingest),
+                          (queries.streaming_scrape_ingest, queries.conform_scraped)]:
+        want = rows_of_spark(batch(spark, root))
+        assert want and rows_of_spark(stream(spark, root)) == want
+        assert rows_of_spark(stream(spark, folder)) == want
