@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import language_id, personal_data, piece_tokens, simhash, source_mixing
+from shelfline.llm.columns import free_name
 from shelfline.llm.queries import SOURCE_WEIGHTS, tokenizer_file
-from shelfline.llm.staging import free_name, staged
+from shelfline.session import staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,9 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.staging import staged
 from shelfline.operators.audit import rank_within_groups
-from shelfline.session import fresh_path
+from shelfline.session import fresh_path, staged
 
 BLOCK_ROWS = 256
 _WHOLE = 1e-9
