@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.llm import language_id, personal_data, piece_tokens, simhash, source_mixing
-from shelfline.llm.columns import free_name
+from shelfline.llm.columns import free_name, small_batches
 from shelfline.llm.queries import SOURCE_WEIGHTS, tokenizer_file
 from shelfline.session import staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language (no text or no letter) and fill in missing languages."""
+    small_batches(spark)
     if docs.where(F.col("lang").isNotNull() & language_id.has_letter(F.col("text"))).isEmpty():
         return docs.where(language_id.has_letter(F.col("text")))
     model = language_id.train_language_model(docs)
@@ -32,6 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents with a null id are kept. Equal rows with one id are one document and stay together.
     """
+    small_batches(spark)
     found = simhash.near_duplicates(docs)
     copies = found.where("doc_id <> component_id").select(F.col("doc_id").alias("copy_id")).distinct()
     return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")
@@ -39,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in every text by its kind."""
+    small_batches(spark)
     clean = docs.withColumn("text", personal_data.redact_personal_data(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
@@ -60,6 +63,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The SentencePiece ids of every document in the mix."""
+    small_batches(spark)
     ids = piece_tokens.encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return docs.select("doc_id", "lang", "source", ids.alias("ids"), F.size(ids).alias("n_tokens"))
 

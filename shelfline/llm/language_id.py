@@ -19,7 +19,7 @@ WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 UNDETERMINED = "und"
-_BATCH_WINDOWS = 512
+_BATCH_WINDOWS = 128
 
 
 def windows_of(text: bytes, length: int = WINDOW) -> np.ndarray:

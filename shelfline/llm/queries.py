@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.llm import (domain_score, exact_search, language_id, partition_search, personal_data, piece_tokens,
                            sentence_dedup, simhash, source_mixing, token_files)
 from shelfline.llm.cells import finite_vectors
+from shelfline.llm.columns import small_batches
 from shelfline.session import fresh_path
 
 END_OF_TEXT = 2
@@ -26,15 +27,20 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    small_batches(spark)
+    return _table(spark, root, "documents")
+
+
 def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the passages that earlier documents hold."""
-    return sentence_dedup.remove_repeated_passages(_table(spark, root, "documents"))
+    return sentence_dedup.remove_repeated_passages(_documents(spark, root))
 
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as token sequences, then read back each one's place, length and checksum."""
     path = fresh_path(spark, "token-files")
-    parts = token_files.write_token_files(_table(spark, root, "documents"), path,
+    parts = token_files.write_token_files(_documents(spark, root), path,
                                           tokenizer_file("byte_bpe_50k.json"), END_OF_TEXT)
     return token_files.read_documents(spark, path, parts)
 
@@ -42,7 +48,7 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    ids = _table(spark, root, "documents").select(
+    ids = _documents(spark, root).select(
         "doc_id", "text", piece_tokens.encode_pieces(F.col("text"), model).alias("ids"))
     return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
                       piece_tokens.decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
@@ -50,27 +56,27 @@ def piece_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The SimHash of every document and the smallest document that near copies lead to."""
-    found = simhash.near_duplicates(_table(spark, root, "documents"))
+    found = simhash.near_duplicates(_documents(spark, root))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
 def mix_sources(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document a mix with weighted sources takes."""
-    mixed = source_mixing.mix_sources(_table(spark, root, "documents"), SOURCE_WEIGHTS)
+    mixed = source_mixing.mix_sources(_documents(spark, root), SOURCE_WEIGHTS)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies")
 
 
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document resembles the good, harmless ones than the whole corpus."""
     good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = _table(spark, root, "documents").select("doc_id", "text")
+    docs = _documents(spark, root).select("doc_id", "text")
     judged = docs.join(good, F.col("doc_id") == F.col("good_id"), "left")
     return domain_score.score_texts(judged, F.col("good_id").isNotNull())
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from four fifths of the labelled ones."""
-    docs = _table(spark, root, "documents")
+    docs = _documents(spark, root)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = language_id.train_language_model(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), language_id.predict_language(F.col("text"), model).alias("found"))
@@ -92,7 +98,7 @@ def near_neighbours(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
     """What personal data every document holds and where."""
-    found = _table(spark, root, "documents").select("doc_id", personal_data.personal_data_spans(F.col("text")).alias("found"))
+    found = _documents(spark, root).select("doc_id", personal_data.personal_data_spans(F.col("text")).alias("found"))
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda s: s["kind"].isin(*kinds))
