@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOCABULARY = 256
@@ -28,29 +28,25 @@ def trigrams(text: bytes) -> np.ndarray:
     return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
 
 
-def trigram_counts(docs: DataFrame, target: Column, text_column: str = "text") -> DataFrame:
-    """``gram``, ``target``, ``background`` counts over all texts; ``target`` says which count for the target."""
+def trigram_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
+    """``gram``, ``n``: how often each trigram occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, _GRAMS), np.int64)
+        total = np.zeros(_GRAMS, np.int64)
         for batch in batches:
-            for text, chosen in zip(batch.column(0), batch.column(1).to_pylist()):
+            for text in batch.column(0):
                 grams = trigrams(text.as_py())
                 for at in range(0, len(grams), _CHUNK):
                     found, n = np.unique(grams[at:at + _CHUNK], return_counts=True)
-                    totals[1, found] += n
-                    if chosen:
-                        totals[0, found] += n
-        found = np.flatnonzero(totals[1])
+                    total[found] += n
+        found = np.flatnonzero(total)
         for at in range(0, len(found), _CHUNK):
             some = found[at:at + _CHUNK]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), *(pa.array(t[some], pa.int64()) for t in totals)],
-                names=["gram", "target", "background"])
+            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some], pa.int64())],
+                                             names=["gram", "n"])
 
-    texts = docs.select(F.col(text_column).cast("binary").alias("text"), F.coalesce(target, F.lit(False)).alias("target"))
-    counted = texts.where("text is not null").mapInArrow(count, "gram int, target long, background long")
-    return counted.groupBy("gram").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    texts = docs.select(F.col(text_column).cast("binary").alias("text")).where("text is not null")
+    return texts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -72,24 +68,22 @@ def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return tri.reshape(-1)
 
 
-def score_texts(docs: DataFrame, target: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss``, ``score`` for every row of ``docs``.
 
-    ``target`` is a condition on ``docs``: true for target texts. Losses are bits per
+    ``target`` has the target texts, in a column of the same name. Losses are bits per
     token; a higher score means closer to the target. Null and empty texts have
     no tokens, and null losses and score. Without any target text all its tokens are
     equally likely.
     """
     # A row per trigram that occurs: the alphabet bounds the table, however large the corpus.
-    counts = trigram_counts(docs, target, text_column).toArrow()
-    grams = counts.column("gram").to_numpy()
+    counts = [trigram_counts(texts, text_column).toArrow() for texts in (target, docs)]
     tables = docs.sparkSession.sparkContext.broadcast(
-        (grams, *(counts.column(c).to_numpy().astype(np.float32) for c in ("target", "background"))))
+        [(c.column("gram").to_numpy(), c.column("n").to_numpy().astype(np.float32)) for c in counts])
 
     @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
     def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        found, *each = tables.value
-        models = [log_probabilities(found, c) for c in each]
+        models = [log_probabilities(grams, n) for grams, n in tables.value]
         for texts in batches:
             rows = []
             for text in texts:

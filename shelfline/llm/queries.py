@@ -69,9 +69,8 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document resembles the good, harmless ones than the whole corpus."""
     good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = _documents(spark, root).select("doc_id", "text")
-    judged = docs.join(good, F.col("doc_id") == F.col("good_id"), "left")
-    return domain_score.score_texts(judged, F.col("good_id").isNotNull())
+    docs = _documents(spark, root)
+    return domain_score.score_texts(docs, docs.join(good, docs["doc_id"] == good["good_id"], "left_semi"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:

@@ -179,7 +179,7 @@ def test_language_of_held_out_texts(spark):
 def test_scores_prefer_target_texts(spark):
     rows = [(i, words(30, i) if i % 2 else words(30, i).translate(str.maketrans("abcdefgh", "ijklmnop"))) for i in range(60)]
     docs = spark.createDataFrame(rows + [(90, None), (91, "")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in domain_score.score_texts(docs, F.col("doc_id") % 4 == 1).collect()}
+    scores = {r.doc_id: r.score for r in domain_score.score_texts(docs, docs.where("doc_id % 4 = 1")).collect()}
     assert min(scores[i] for i in range(1, 60, 2)) > max(scores[i] for i in range(0, 60, 2))
     assert scores[90] is None and scores[91] is None
 
@@ -192,4 +192,4 @@ def test_empty_tables_give_empty_results(spark):
     assert simhash.near_duplicates(none).isEmpty()
     assert sentence_dedup.remove_repeated_passages(none).isEmpty()
     assert source_mixing.mix_sources(none, [1.0]).isEmpty()
-    assert domain_score.score_texts(none, F.lit(True)).isEmpty()
+    assert domain_score.score_texts(none, none).isEmpty()
