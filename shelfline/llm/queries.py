@@ -11,7 +11,7 @@ from shelfline.llm import (domain_score, exact_search, language_id, partition_se
                            sentence_dedup, simhash, source_mixing, token_files)
 from shelfline.llm.cells import finite_vectors
 from shelfline.llm.columns import small_batches
-from shelfline.session import fresh_path, staged
+from shelfline.session import fresh_path
 
 END_OF_TEXT = 2
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -69,9 +69,9 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document resembles the good, harmless ones than the whole corpus."""
     good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    good = staged(good, "good-documents")  # with their size known, few ids do not make Spark shuffle the texts
     docs = _documents(spark, root)
-    return domain_score.score_texts(docs, docs.join(good, docs["doc_id"] == good["good_id"], "left_semi"))
+    # Labels grow with the documents, so they are never broadcast.
+    return domain_score.score_texts(docs, docs.join(good.hint("merge"), docs["doc_id"] == good["good_id"], "left_semi"))
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
