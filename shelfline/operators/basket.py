@@ -6,7 +6,7 @@ broadcast when within bound; hits are never shuffled to meet it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.functions.text import temperature_class, token_norm, utc_date
@@ -138,3 +138,23 @@ def basket_price_snapshot(responses: DataFrame, specs: DataFrame) -> DataFrame:
 
 def with_snapshot_day(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("snapshot_day", utc_date("snapshot_ts"))
+
+
+def basket_price_index(snapshots: DataFrame, specs: DataFrame) -> DataFrame:
+    """What the basket costs in each store and day, and how that compares with the store's first prices.
+
+    An item's price of the day is the newest one above 0. ``price_index`` is 100 times the
+    day's cost over the cost of the same items at the earliest price the store had for each,
+    so items missing on a day do not move it. Cost and index are NULL when no item has a price.
+    """
+    priced = F.when((F.col("price") > 0) & ~F.isnan("price"), F.struct("snapshot_ts", "run_id", "price"))
+    daily = snapshots.groupBy(
+        utc_date("snapshot_ts").alias("snapshot_date"), "location_id", "canonical_product_id").agg(
+        F.max(priced)["price"].alias("price"))
+    so_far = Window.partitionBy("location_id", "canonical_product_id").orderBy("snapshot_date")
+    base = F.when(F.col("price").isNotNull(), F.first("price", ignorenulls=True).over(so_far))
+    stores = daily.withColumn("base", base).groupBy("snapshot_date", "location_id").agg(
+        F.count("price").alias("items_priced"), F.sum("price").alias("basket_cost"), F.sum("base").alias("base_cost"))
+    return stores.select(
+        "snapshot_date", "location_id", specs.agg(F.count("*")).scalar().alias("items_total"), "items_priced",
+        "basket_cost", (100 * F.col("basket_cost") / F.col("base_cost")).alias("price_index"))

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from shelfline.functions import text
 from shelfline.operators import audit, basket, catalog, coverage, matching, silver, summaries
 from shelfline.plans import audit_jobs, bronze_jobs, silver_jobs
-from shelfline.schemas import BASKET_SNAPSHOT, LISTING_COLUMNS, LISTINGS, SILVER
+from shelfline.schemas import BASKET_PRICE_INDEX, BASKET_SNAPSHOT, LISTING_COLUMNS, LISTINGS, SILVER
 from shelfline.session import fresh_path
 from shelfline.sources import responses as resp
 from shelfline.sources import scraped, sinks
@@ -354,6 +354,14 @@ def basket_price_snapshot(spark: SparkSession, root: str) -> DataFrame:
         fresh_path(spark, "basket-snapshot"), jsonl_root=fresh_path(spark, "basket-jsonl"))
 
 
+def gold_basket_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Daily basket cost and price index per store, written as a gold table and read back."""
+    index = basket.basket_price_index(basket_price_snapshot(spark, root), _t(spark, root, "basket_specs"))
+    path = fresh_path(spark, "basket-price-index")
+    sinks.append_table(index, path, BASKET_PRICE_INDEX, ["snapshot_date", "location_id"], cluster_by=["location_id"])
+    return read_parquet_table(spark, path, BASKET_PRICE_INDEX)
+
+
 def write_snapshot_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Basket snapshots written as JSON lines per day and read back."""
     out = fresh_path(spark, "basket-jsonl")

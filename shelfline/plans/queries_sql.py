@@ -541,6 +541,17 @@ BASKET_PRICE_SNAPSHOT_SQL = f"WITH {_BASKET} SELECT * FROM snap"
 WRITE_SNAPSHOT_JSONL_SQL = (f"WITH {_BASKET} SELECT *, CAST(timezone('UTC', snapshot_ts) AS DATE) AS snapshot_day "
                             f"FROM snap")
 
+GOLD_BASKET_PRICE_INDEX_SQL = f"""WITH {_BASKET},
+daily AS (
+  SELECT CAST(timezone('UTC', snapshot_ts) AS DATE) AS snapshot_date, location_id, canonical_product_id,
+         arg_max(price, (snapshot_ts, run_id)) FILTER (WHERE price > 0) AS price
+  FROM snap GROUP BY ALL),
+base AS (SELECT location_id, canonical_product_id, arg_min(price, snapshot_date) AS base
+         FROM daily WHERE price IS NOT NULL GROUP BY ALL)
+SELECT snapshot_date, location_id, (SELECT count(*) FROM basket_specs) AS items_total, count(price) AS items_priced,
+       sum(price) AS basket_cost, 100 * sum(price) / sum(base) FILTER (WHERE price IS NOT NULL) AS price_index
+FROM daily LEFT JOIN base USING (location_id, canonical_product_id) GROUP BY snapshot_date, location_id"""
+
 ORDERED_TERMS_SQL = f"""WITH {CATALOG_CTE},
 seqd AS (SELECT term_raw, term_key, position * 100000 + i AS seq FROM el)
 SELECT 'raw' AS mode, term_raw AS search_term,
@@ -700,6 +711,7 @@ SQL_BY_QUERY = {
     "retailer_scrape_ingest": CONFORM_SCRAPED_SQL,
     "streaming_scrape_ingest": CONFORM_SCRAPED_SQL,
     "basket_price_snapshot": BASKET_PRICE_SNAPSHOT_SQL,
+    "gold_basket_price_index": GOLD_BASKET_PRICE_INDEX_SQL,
     "write_snapshot_jsonl": WRITE_SNAPSHOT_JSONL_SQL,
     "ordered_terms": ORDERED_TERMS_SQL,
     "append_bronze": APPEND_BRONZE_SQL,

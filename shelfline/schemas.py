@@ -124,6 +124,11 @@ BASKET_SNAPSHOT = _struct(
     ("product_id", S), ("location_id", S), ("price", D), ("brand", S), ("description", S),
     ("categories", ARR_S), ("raw", S), ("raw_search", S), ("raw_details", S),
 )
+# Daily basket cost per store, a gold table.
+BASKET_PRICE_INDEX = _struct(
+    ("snapshot_date", DATE), ("location_id", S), ("items_total", L), ("items_priced", L),
+    ("basket_cost", D), ("price_index", D),
+)
 # Relevance audit verdicts, the report schema.
 VERDICTS = _struct(
     ("search_term", S), ("idx", I), ("label", S), ("reason", S), ("description", S),
