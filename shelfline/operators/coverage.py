@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.text import key_norm, loose_norm, strip_ws
 from shelfline.operators.catalog import catalog_elements
+from shelfline.session import staged
 
 GAP_LIMIT = 500
 
@@ -85,15 +86,13 @@ def coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame,
 
 def coverage_listing(missing: DataFrame, never: DataFrame, limit: int = GAP_LIMIT) -> DataFrame:
     """Both gap lists sorted by code point, numbered from 1, cut at ``limit``, with full totals."""
-    def listing(df: DataFrame, name: str) -> DataFrame:
-        w = Window.partitionBy("list").orderBy("term")
-        full = Window.partitionBy("list")
-        tagged = df.select(F.lit(name).alias("list"), "term")
-        return tagged.select(
-            "list", F.row_number().over(w).cast("int").alias("number"), "term",
-            F.count("*").over(full).alias("total"))
-    both = listing(missing, "missing_from_silver").unionByName(listing(never, "never_collected"))
-    return both.where(F.col("number") <= limit).select("list", "number", "term", "total")
+    both = staged(missing.select(F.lit("missing_from_silver").alias("list"), "term")
+                  .unionByName(never.select(F.lit("never_collected").alias("list"), "term")), "gap-terms")
+    # Without a count over the same window, each task sorts out all but its first ``limit`` terms before the shuffle.
+    number = F.row_number().over(Window.partitionBy("list").orderBy("term"))
+    first = both.withColumn("number", number).where(F.col("number") <= limit)
+    totals = both.groupBy("list").agg(F.count("*").alias("total"))
+    return first.join(totals, "list").select("list", "number", "term", "total")
 
 
 def coverage_gaps(missing: DataFrame, never: DataFrame) -> DataFrame:
