@@ -151,7 +151,7 @@ def test_rebuild_dry_run_writes_nothing(spark, capsys):
     path = fresh_path(spark, "dry")
     merged = silver_jobs.rebuild_silver(spark, *t, path, "2025-05-20", 14, dry_run=True)
     assert "Physical Plan" in capsys.readouterr().out
-    assert merged.count() >= 0 and not os.path.exists(local(path))
+    assert merged.count() > 0 and not os.path.exists(local(path))
 
 
 def test_bronze_is_partitioned_by_date_only(spark):
