@@ -1,98 +1,217 @@
-"""How much a text resembles target text more than the whole corpus: cross-entropy difference.
-
-Two n-gram models with the same vocabulary, order and smoothing are counted: one over
-target texts, one over all texts. A text's score is the mean over its tokens of
-the background model's loss minus the target model's loss, in bits. Tokens are
-the bytes of the text, so no word is unknown and the vocabulary has 256 entries in
-every language; a model is a table of at most 256^3 counts.
+"""How much more a text resembles target texts than the whole corpus: cross-entropy difference.
+
+Two language models with the same vocabulary, orders and smoothing are counted: one
+over target texts, one over all texts. A word's probability is mixed from how often it
+follows the word before, how often it occurs, and how it is spelled in bytes, so no
+word is unknown. A text's score is the mean over its words of the background model's
+loss minus the target model's loss, in bits. The words of the text itself are left
+out of both models; otherwise every target text would resemble the target.
+
+The counts grow with the corpus and are never gathered in one place. Texts are dealt
+into packs of some megabytes. A pack sends each of its n-grams once, with the counts,
+to the n-gram's bucket, and gets the totals over all packs back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-VOCABULARY = 256
-_GRAMS = VOCABULARY**3
-_CHUNK = 1 << 20
+PACK_BYTES = 8 << 20
+_PRIOR = 10.0  # the next lower order's probability counts like so many more occurrences
+_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_LETTERS = np.random.default_rng(1).integers(1, 2**63, 256, np.uint64) * ~_SPACE
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_TRIGRAMS = 1 << 24
+# Byte pairs and the number of all words have keys behind those of the byte trigrams.
+_PAIR, _ALL = _TRIGRAMS, _TRIGRAMS + (1 << 16)
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers evenly; different numbers stay different."""
+    h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return h ^ (h >> np.uint64(31))
 
 
 def trigrams(text: bytes) -> np.ndarray:
-    """The number of each token's trigram; two zero bytes stand before the text."""
+    """The number of each byte's trigram; two zero bytes stand before the text."""
     b = np.frombuffer(b"\0\0" + text, np.uint8).astype(np.int32)
     return (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
 
 
-def trigram_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``gram``, ``n``: how often each trigram occurs in all texts."""
+def word_starts(text: bytes) -> np.ndarray:
+    """Where words between ASCII white space start."""
+    blank = _SPACE[np.frombuffer(b" " + text, np.uint8)]
+    return np.flatnonzero(blank[:-1] & ~blank[1:])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(_GRAMS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                grams = trigrams(text.as_py())
-                for at in range(0, len(grams), _CHUNK):
-                    found, n = np.unique(grams[at:at + _CHUNK], return_counts=True)
-                    total[found] += n
-        found = np.flatnonzero(total)
-        for at in range(0, len(found), _CHUNK):
-            some = found[at:at + _CHUNK]
-            yield pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), pa.array(total[some], pa.int64())],
-                                             names=["gram", "n"])
 
-    texts = docs.select(F.col(text_column).cast("binary").alias("text")).where("text is not null")
-    return texts.mapInArrow(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def word_grams(text: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the text's start and each word, and of each word with what stands before it."""
+    letters = _LETTERS[np.frombuffer(text, np.uint8)]
+    # A letter counts by its place in the word: powers of an odd number, taken from the text's start, are divided out.
+    powers = _powers(len(text))
+    sums = np.add.reduceat(letters * powers[0][:len(text)], starts) if len(starts) else np.empty(0, np.uint64)
+    words = np.concatenate([[_ODD], _mixed(sums * powers[1][starts])])
+    return words, _mixed(words[:-1] * np.uint64(3) + words[1:])
 
 
-def log_probabilities(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log2 P(token | two before) of every trigram as a table, mixed from three orders.
+_known_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
-    Each order counts the next lower one's probability like ten more tokens in every
-    context, so it only speaks where it has seen enough; the lowest order is uniform.
-    """
-    tri = np.zeros(_GRAMS, np.float32)
-    tri[grams] = counts
-    tri = tri.reshape(VOCABULARY, VOCABULARY, VOCABULARY)
-    bi = tri.sum(axis=0, dtype=np.float64)
-    one = bi.sum(axis=0)
-    p1 = (one + 1) / (one.sum() + VOCABULARY)
-    p2 = (bi + 10 * p1) / (bi.sum(axis=1, keepdims=True) + 10)
-    for first in range(VOCABULARY):  # a slice at a time keeps the memory at one table
-        seen = tri[first].sum(axis=1, keepdims=True)
-        tri[first] = np.log2((tri[first] + 10 * p2) / (seen + 10))
-    return tri.reshape(-1)
+
+def _powers(n: int) -> list[np.ndarray]:
+    """At least ``n`` powers of an odd number and of its inverse modulo 2^64."""
+    if len(_known_powers[0]) < n:
+        inverse = np.uint64(pow(int(_ODD), -1, 2**64))
+        for i, base in enumerate((_ODD, inverse)):
+            factors = np.full(2 * n, base)
+            factors[0] = 1
+            _known_powers[i] = np.cumprod(factors)
+    return _known_powers
+
+
+def _counted(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """All n-grams of the texts in order, of bytes and of words, and how often each occurs."""
+    spelled, spelled_n = np.unique(np.concatenate([np.empty(0, np.int32), *map(trigrams, texts)]), return_counts=True)
+    pairs = np.bincount(spelled >> 8, spelled_n, 1 << 16).astype(np.int64)
+    hashes, n_words = [np.empty(0, np.uint64)], 0
+    for text in texts:
+        starts = word_starts(text)
+        hashes += word_grams(text, starts)
+        n_words += len(starts)
+    found, found_n = np.unique(np.concatenate(hashes), return_counts=True)
+    small = _mixed(np.concatenate([spelled, _PAIR + np.flatnonzero(pairs), [_ALL]]).astype(np.uint64))
+    grams, n = np.concatenate([found, small]), np.concatenate([found_n, spelled_n, pairs[pairs > 0], [n_words]])
+    order = np.argsort(grams)
+    return grams[order], n[order]
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers by their first bytes, then their second ones and so on: high bytes are mostly zero and compress."""
+    return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _documents(pack: pa.Table) -> tuple[list, list[bytes], list[bool]]:
+    """Ids, texts and whether each is a target, from the rows of texts and those that name targets."""
+    rows = list(zip(*(pack.column(c).to_pylist() for c in ("doc_id", "text", "names_target"))))
+    chosen = {i for i, _, names_target in rows if names_target}
+    docs = [(i, t or b"") for i, t, names_target in rows if not names_target]
+    return [i for i, _ in docs], [t for _, t in docs], [i in chosen for i, _ in docs]
+
+
+_COUNTS = "pack long, bucket long, grams binary, n_all binary, n_target binary"
+_TOTALS = "pack long, bucket long, n_all binary, n_target binary"
+
+
+def _table(rows: list[tuple], schema: str) -> pa.Table:
+    fields = [f.split() for f in schema.split(", ")]
+    columns = zip(*rows) if rows else [()] * len(fields)
+    return pa.table({name: pa.array(c, pa.int64() if kind == "long" else pa.binary())
+                     for (name, kind), c in zip(fields, columns)})
+
+
+def _send_counts(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """A pack's n-grams and counts, a row for each bucket; buckets are equal ranges of hashes."""
+    edges = np.array([(b << 64) // buckets for b in range(buckets)], np.uint64)
+
+    def send(pack: pa.Table) -> pa.Table:
+        _, texts, target = _documents(pack)
+        grams, n = _counted(texts)
+        some, some_n = _counted([t for t, is_target in zip(texts, target) if is_target])
+        n_target = np.zeros_like(n)
+        n_target[np.searchsorted(grams, some)] = some_n
+        ends = [*np.searchsorted(grams, edges), len(grams)]
+        number = pack.column("pack")[0].as_py()
+        return _table([(number, b, _packed(np.diff(grams[i:j], prepend=np.uint64(0))), _packed(n[i:j]), _packed(n_target[i:j]))
+                       for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j], _COUNTS)
+
+    return send
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Each pack's n-grams of one bucket with their counts over all packs."""
+    sent = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in bucket.column("grams").to_pylist()]
+    ends = np.cumsum([len(g) for g in sent])[:-1]
+    _, place = np.unique(np.concatenate(sent), return_inverse=True)
+    totals = []
+    for name in ("n_all", "n_target"):
+        n = np.concatenate([_unpacked(c) for c in bucket.column(name).to_pylist()])
+        totals.append([_packed(t) for t in np.split(np.bincount(place, n)[place], ends)])
+    return _table(list(zip(bucket.column("pack").to_pylist(), bucket.column("bucket").to_pylist(), *totals)), _TOTALS)
+
+
+class _Model:
+    """The probabilities of one language model for the n-grams of a pack."""
+
+    def __init__(self, grams: np.ndarray, n: np.ndarray, spelled: np.ndarray) -> None:
+        def of(keys: np.ndarray) -> np.ndarray:
+            return n[np.searchsorted(grams, _mixed(keys.astype(np.uint64)))]
+
+        self.n, self.n_words = n, of(np.array([_ALL]))[0]
+        self.spelling = np.zeros(_TRIGRAMS, np.float32)
+        self.spelling[spelled] = np.log2((of(spelled) + _PRIOR / 256) / (of(_PAIR + (spelled >> 8)) + _PRIOR))
+
+    def loss(self, text: bytes, starts: np.ndarray, place: np.ndarray, own: np.ndarray) -> float:
+        """Bits per word; ``place`` has the text's words, then its pairs, and ``own`` what not to count of each."""
+        seen = np.maximum(self.n[place] - own, 0)
+        words, pairs = seen[:len(starts) + 1], seen[len(starts) + 1:]
+        total = self.n_words - (len(starts) if own.any() else 0)
+        spelled = np.add.reduceat(self.spelling[trigrams(text)], starts, dtype=np.float64)
+        with np.errstate(divide="ignore"):
+            one = np.logaddexp2(np.log2(words[1:]), np.log2(_PRIOR) + spelled) - np.log2(total + _PRIOR)
+            two = np.logaddexp2(np.log2(pairs), np.log2(_PRIOR) + one) - np.log2(words[:-1] + _PRIOR)
+        return -float(two.mean())
+
+
+def _score_pack(pack: pa.Table, totals: pa.Table) -> pa.Table:
+    ids, texts, target = _documents(pack)
+    grams, _ = _counted(texts)
+    spelled = np.unique(np.concatenate([np.empty(0, np.int32), *map(trigrams, texts)]))
+    totals = totals.sort_by("bucket")
+    n_all, n_target = (np.concatenate([_unpacked(c) for c in totals.column(name).to_pylist()]).astype(np.float64)
+                       for name in ("n_all", "n_target"))
+    background, wanted = _Model(grams, n_all, spelled), _Model(grams, n_target, spelled)
+    rows = []
+    for text, is_target in zip(texts, target):
+        starts = word_starts(text)
+        if not len(starts):
+            rows.append((0, None, None))
+            continue
+        found, back, n = np.unique(np.concatenate(word_grams(text, starts)), return_inverse=True, return_counts=True)
+        place, own = np.searchsorted(grams, found)[back], n[back]
+        rows.append((len(starts), wanted.loss(text, starts, place, own * is_target), background.loss(text, starts, place, own)))
+    n_tokens, target_loss, background_loss = zip(*rows) if rows else [()] * 3
+    return pa.table({"doc_id": pa.array(ids, pack.schema.field("doc_id").type), "n_tokens": pa.array(n_tokens, pa.int64()),
+                     "target_loss": pa.array(target_loss, pa.float64()), "background_loss": pa.array(background_loss, pa.float64())})
 
 
 def score_texts(docs: DataFrame, target: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss``, ``score`` for every row of ``docs``.
 
-    ``target`` has the target texts, in a column of the same name. Losses are bits per
-    token; a higher score means closer to the target. Null and empty texts have
-    no tokens, and null losses and score. Without any target text all its tokens are
-    equally likely.
+    ``target`` has the ids of the target texts among ``docs``; a row without an id is
+    no target. Tokens are words between ASCII white space and losses are bits per
+    word; a higher score means closer to the target. Texts without words have no
+    tokens, and null losses and score.
     """
-    # A row per trigram that occurs: the alphabet bounds the table, however large the corpus.
-    counts = [trigram_counts(texts, text_column).toArrow() for texts in (target, docs)]
-    tables = docs.sparkSession.sparkContext.broadcast(
-        [(c.column("gram").to_numpy(), c.column("n").to_numpy().astype(np.float32)) for c in counts])
-
-    @F.pandas_udf("n_tokens long, target_loss double, background_loss double")
-    def losses(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        models = [log_probabilities(grams, n) for grams, n in tables.value]
-        for texts in batches:
-            rows = []
-            for text in texts:
-                if not text:
-                    rows.append((0, None, None))
-                    continue
-                known = trigrams(text)
-                rows.append((len(known), *(-float(m[known].mean(dtype=np.float64)) for m in models)))
-            yield pd.DataFrame(rows, columns=["n_tokens", "target_loss", "background_loss"])
-
-    scored = docs.select(F.col(id_column).alias("doc_id"), losses(F.col(text_column).cast("binary")).alias("loss"))
-    return scored.select("doc_id", "loss.*", (F.col("loss.background_loss") - F.col("loss.target_loss")).alias("score"))
+    text = F.col(text_column).cast("binary")
+    n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    packs = n_bytes // PACK_BYTES + 1
+    # Rows without an id are dealt by their text, or all of them would meet in one pack.
+    rows = docs.select(F.col(id_column).alias("doc_id"), text.alias("text"), F.lit(False).alias("names_target")).union(
+        target.where(F.col(id_column).isNotNull()).select(F.col(id_column), F.lit(None).cast("binary"), F.lit(True)))
+    key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
+    dealt = rows.withColumn("pack", F.pmod(key, F.lit(packs)))
+    counts = dealt.groupBy("pack").applyInArrow(_send_counts(packs), _COUNTS)
+    totals = counts.groupBy("bucket").applyInArrow(_add_up, _TOTALS)
+    kind = dealt.schema["doc_id"].dataType.simpleString()
+    scored = dealt.groupBy("pack").cogroup(totals.groupBy("pack")).applyInArrow(
+        _score_pack, f"doc_id {kind}, n_tokens long, target_loss double, background_loss double")
+    return scored.withColumn("score", F.col("background_loss") - F.col("target_loss"))

@@ -68,10 +68,8 @@ def mix_sources(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_scores(spark: SparkSession, root: str) -> DataFrame:
     """How much more every document resembles the good, harmless ones than the whole corpus."""
-    good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()
-    docs = _documents(spark, root)
-    # Labels grow with the documents, so they are never broadcast.
-    return domain_score.score_texts(docs, docs.join(good.hint("merge"), docs["doc_id"] == good["good_id"], "left_semi"))
+    good = _table(spark, root, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
+    return domain_score.score_texts(_documents(spark, root), good)
 
 
 def languages(spark: SparkSession, root: str) -> DataFrame:
