@@ -4,7 +4,9 @@ Every source has a rate, its target over its size: the average number of copies
 that the mix takes of its documents. Whole copies come first; the fractions
 left over are rounded by the pivotal method, which pairs two documents and moves
 words from one to the other at random until one of them is a whole copy. The
-words of a source stay the same in every such step.
+words of a source stay the same in every such step. The longest documents of a
+source come first, each paired with all shorter ones together, since no single one
+could make up for it.
 """
 
 from __future__ import annotations
@@ -13,13 +15,14 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.audit import rank_within_groups
 from shelfline.session import fresh_path, staged
 
 BLOCK_ROWS = 256
+LONGEST = 256
 _WHOLE = 1e-9
 
 
@@ -80,6 +83,42 @@ def _whole(p: float) -> int | None:
 _ROUNDED = "source string, block long, doc_id long, size long, part double, extra int"
 
 
+def _round_longest(fractional: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Round the longest documents of each source; the others, still fractional, make up for their words.
+
+    ``fractional`` also has ``source_size``, the words of all its documents of that source.
+    """
+    by_size = Window.partitionBy("source").orderBy(F.desc("size"))
+    first = fractional.select("source", "size").withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= LONGEST + 1)
+    limits = first.groupBy(F.col("source").alias("limit_source")).agg(
+        F.coalesce(F.max(F.when(F.col("place") > LONGEST, F.col("size"))), F.lit(0)).alias("limit"))
+    limited = fractional.join(limits, F.col("source").eqNullSafe(F.col("limit_source"))).drop("limit_source")
+
+    def decide(longest: pa.Table) -> pa.Table:
+        rows = sorted(longest.to_pylist(), key=lambda r: (-r["size"], r["doc_id"] is None, r["doc_id"] or 0))
+        rest, part, out = rows[0]["source_size"], rows[0]["part"], []
+        for row in rows:
+            size, doc, p = row["size"], row["doc_id"], part
+            rest -= size
+            if rest > 0:
+                p, part = _transfer(p, size, part, rest, _draw(doc, None, seed))
+            if (extra := _whole(p)) is None:  # nothing is left that could make up for it
+                extra = int(_draw(doc, None, seed + 1) < p)
+            out.append((row["source"], 0, doc, size, p, extra))
+        # The last row has what the source's other documents are now to be taken.
+        out.append((rows[0]["source"], -1, None, rest, min(max(part, 0.0), 1.0), None))
+        kinds = [pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int32()]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)],
+                        names=["source", "block", "doc_id", "size", "part", "extra"])
+
+    longest = limited.where("size > limit").select("source", "doc_id", "size", "part", "source_size")
+    decided = staged(longest.groupBy("source").applyInArrow(decide, _ROUNDED), "rounded-longest")
+    rates = decided.where("block < 0").select(F.col("source").alias("rest_source"), F.col("part").alias("rest_part"))
+    others = limited.where("size <= limit").join(rates, F.col("source").eqNullSafe(F.col("rest_source")), "left")
+    others = others.withColumn("part", F.coalesce("rest_part", "part"))
+    return decided.where("block >= 0"), others.select("source", "block", "doc_id", "size", "part")
+
+
 def _round_blocks(rows: DataFrame, seed: int, last: bool) -> DataFrame:
     """Round ``part`` within each (source, block); at most one document of a block keeps a fraction.
 
@@ -149,11 +188,12 @@ def mix_sources(docs: DataFrame, weights: list[float], max_copies: float = 3.0,
     whole = whole_of(F.col("rate"))
     part = F.greatest(F.col("rate") - whole, F.lit(0.0))
     blocks = F.ceil(F.col("docs") / BLOCK_ROWS)
-    split = rated.select("doc_id", "source", "size",
+    split = rated.select("doc_id", "source", "size", "source_size",
                          F.when((part > _WHOLE) & (F.col("size") > 0), part).alias("part"),
                          F.pmod(F.xxhash64("doc_id", F.lit(seed)), blocks).alias("block"))
-    rounded = staged(_round_blocks(split.where("part is not null"), seed, False), "rounded")
-    decided = [rounded.where("extra is not null")]
+    longest, others = _round_longest(split.where("part is not null"), seed)
+    rounded = staged(_round_blocks(others, seed, False), "rounded")
+    decided = [longest, rounded.where("extra is not null")]
     left, blocks_left = rounded.where("extra is null"), targets.agg(F.max(blocks)).first()[0] or 0
     while blocks_left:
         blocks_left = -(-blocks_left // BLOCK_ROWS)

@@ -142,6 +142,15 @@ def test_mix_meets_its_targets(spark):
     assert all(abs(taken[s] - t) <= 40 and t <= 3 * size + 1e-6 for s, (t, size) in sources.items())
 
 
+def test_a_long_document_does_not_move_its_source_off_target(spark):
+    rows = [(i, "w " * (10 + i % 30), "ab"[i % 2]) for i in range(4000)] + [(5000, "w " * 5000, "a"), (5001, "w " * 5000, "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in (1, 2, 3):
+        got = source_mixing.mix_sources(docs, [1.0, 2.0], seed=seed).groupBy("source_size", "target").agg(
+            F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+        assert got and all(abs(r.taken - r.target) <= 40 for r in got)
+
+
 def test_personal_data_matches_plain_patterns(spark):
     def plain(text):
         out = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
