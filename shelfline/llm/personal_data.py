@@ -27,9 +27,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 # Addresses that carry a login, such as ftp://name:secret@host/folder.
 _LOGIN_URL = re.compile(r"[^\s/@:<>\"']+(:[^\s/@<>\"']*)?@[^\s<>\"']+")
 _SCHEMES = ["http://", "https://", "ftp://", "sftp://", "ssh://"]
-# What follows a cue: "account no. 12-345", 'token = "ab12..."'.
+# What follows a cue: "account no. 12-345", 'token = "ab12..."'. Cues are in small letters and match in any case.
 _CUES = ["account", "acct", "iban", "passport", "username", "user id", "login", "password", "token", "api_key"]
-_IDENTIFIER = re.compile(r"(?:\s?(?:no\.?|number|id))?\s?[:=#]\s?[\"']?([A-Za-z0-9][A-Za-z0-9_.-]{4,}[A-Za-z0-9])")
+_LABEL = r"(?:\s?(?:no\b\.?|number\b|id\b))?"
+_IDENTIFIER = re.compile(_LABEL + r"\s?[:=#]\s?[\"']?([A-Za-z0-9][A-Za-z0-9_.-]{4,}[A-Za-z0-9])", re.IGNORECASE)
+# Numbers of accounts and passports need no mark before them and may stand in groups.
+_NUMBERED = {"account", "acct", "passport"}
+_NUMBER = re.compile(_LABEL + r"\s?[:=#]?\s?([A-Z]{0,3}[0-9]+(?:[\x20-]?[0-9]+)*)(?![A-Za-z0-9])", re.IGNORECASE)
+_IBAN = re.compile(_LABEL + r"\s?[:=#]?\s?([A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30})", re.IGNORECASE)
 
 _DIGITS = "0123456789"
 
@@ -41,13 +46,42 @@ def _anchors() -> ahocorasick.Automaton:
         found.add_word(mark, (mark, 1))
     for scheme in _SCHEMES:
         found.add_word(scheme, ("url", len(scheme)))
+    found.make_automaton()
+    return found
+
+
+@lru_cache(maxsize=1)
+def _cues() -> ahocorasick.Automaton:
+    found = ahocorasick.Automaton()
     for cue in _CUES:
-        for spelled in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(spelled, ("account", len(spelled)))
+        found.add_word(cue, cue)
     found.make_automaton()
     return found
 
 
+_SMALL = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
+
+
+def iban_length(text: str) -> int:
+    """How many characters at the start of ``text`` are an IBAN by its check sum; the longest one counts."""
+    for end in range(len(text), 14, -1):
+        if text[end - 1].isalnum() and not text[end:end + 1].isalnum():
+            plain = re.sub("[ -]", "", text[:end]).upper()
+            if len(plain) >= 15 and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return end
+    return 0
+
+
+def _identifier(text: str, cue: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the identifier that follows a cue ending at ``at``."""
+    if cue == "iban" and (match := _IBAN.match(text, at)) and (length := iban_length(match[1])):
+        return match.start(1), match.start(1) + length
+    spans = [match.span(1) for match in [_IDENTIFIER.match(text, at)] if match and any(c in _DIGITS for c in match[1])]
+    if cue in _NUMBERED and (match := _NUMBER.match(text, at)) and sum(c in _DIGITS for c in match[1]) >= 5:
+        spans.append(match.span(1))
+    return max(spans, key=lambda s: s[1], default=None)
+
+
 def passes_luhn(digits: str) -> bool:
     """The check sum of card numbers."""
     doubled = [int(d) * 2 for d in digits[-2::-2]]
@@ -102,11 +136,14 @@ def find_personal_data(text: str) -> list[tuple[str, int, int]]:
             if at >= done["url"] and (match := _LOGIN_URL.match(text, last + 1)):
                 done["url"] = match.end()
                 found["url"].append(("url", at, match.end()))
-        elif at >= done["account"] and not text[at - 1:at].isalnum():
-            match = _IDENTIFIER.match(text, last + 1)
-            if match and any(c in _DIGITS for c in match[1]):
-                done["account"] = match.end()
-                found["account"].append(("account", match.start(1), match.end(1)))
+    small = text.lower()
+    if len(small) != len(text):  # some capitals become two characters, which would shift the places
+        small = text.translate(_SMALL)
+    for last, cue in _cues().iter(small):
+        at = last - len(cue) + 1
+        if at >= done["account"] and not text[max(at - 1, 0):at].isalnum() and (span := _identifier(text, cue, last + 1)):
+            done["account"] = span[1]
+            found["account"].append(("account", *span))
     return [span for kind in KINDS for span in found[kind]]
 
 

@@ -173,6 +173,19 @@ def test_personal_data_matches_plain_patterns(spark):
     assert [r.n for r in rows] == [1, 0, 0, 2, 0]
 
 
+@pytest.mark.parametrize("text, clean", [
+    # All numbers are made up for the test or public examples.
+    ("my account no. 12-345, thanks", "my account no. <ACCOUNT>, thanks"),
+    ("account number 12345678", "account number <ACCOUNT>"),
+    ("passport AB1234567.", "passport <ACCOUNT>."),
+    ("IBAN: DE89 3704 0044 0532 0130 00 is mine", "IBAN: <ACCOUNT> is mine"),
+    ("User ID: ab12cd34", "User ID: <ACCOUNT>"),
+    ("on account of 12345 people, an account in 2024", "on account of 12345 people, an account in 2024"),
+])
+def test_identifiers_after_a_cue(text, clean):
+    assert personal_data.redact(text) == clean
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"aa": "abcde", "bb": "fghij", "cc": "éèñüß"}
     rows = [(i, " ".join("".join(random.Random(f"{i}{k}").choices(letters + "xyz", k=6)) for k in range(20)), lang)
