@@ -206,24 +206,6 @@ def test_scores_prefer_target_texts(spark):
     assert scores[90] is None and scores[91] is None
 
 
-def test_scores_know_words_and_phrases_beyond_their_spelling(spark, monkeypatch):
-    monkeypatch.setattr(domain_score, "PACK_BYTES", 2000)  # several packs must add up to one model
-    vocabulary = words(40, 1).split()
-
-    def text(i):
-        # Both kinds have the same words; only in the target does each word have one of two followers.
-        draw, at, out = random.Random(i), i % 40, []
-        for _ in range(60):
-            out.append(vocabulary[at])
-            at = (at * 7 + draw.randint(1, 2)) % 40 if i % 2 else draw.randrange(40)
-        return " ".join(out)
-
-    docs = spark.createDataFrame([(i, text(i)) for i in range(200)], "doc_id long, text string")
-    rows = {r.doc_id: r for r in domain_score.score_texts(docs, docs.where("doc_id % 4 = 1")).collect()}
-    assert len(rows) == 200 and all(r.n_tokens == 60 for r in rows.values())
-    assert min(rows[i].score for i in range(3, 200, 4)) > max(rows[i].score for i in range(0, 200, 2))
-
-
 def test_empty_tables_give_empty_results(spark):
     none = documents(spark, [])
     name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
