@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.llm import (domain_score, exact_search, language_id, partition_search, personal_data, piece_tokens,
+from shelfline.llm import (domain_score, exact_dedup, exact_search, language_id, partition_search, personal_data, piece_tokens,
                            sentence_dedup, simhash, source_mixing, token_files)
 from shelfline.llm.cells import finite_vectors
 from shelfline.llm.columns import small_batches
@@ -108,3 +108,8 @@ def personal_data_report(spark: SparkSession, root: str) -> DataFrame:
 
     counts = [F.size(of_kinds(k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have the same text up to white space, and which one of them stays."""
+    return exact_dedup.equal_texts(_documents(spark, root))
