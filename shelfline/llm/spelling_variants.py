@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shelfline.session import staged
 
 SYMBOLS = 5
+LONG_WORD = 64
 _HELD_WORDS = 500_000
 _RUN = re.compile("[a-zÀ-ÿ]+")
 # In UTF-8, the letters from U+00C0 to U+00FF begin with this byte, and all other letters beyond ASCII with others.
@@ -95,24 +96,35 @@ def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     """``word``, ``n``, ``near``, ``near_n`` for all pairs of words that differ by one letter more, less or other.
 
     ``vocabulary`` has ``word`` and ``n``, a row for each word. Every pair is found in both directions.
+    Words of more than ``LONG_WORD`` letters have very many neighbours, so they are looked up under a short name.
     """
-    symbol_of = deal_letters(vocabulary, symbols)
+    symbol_of, length = deal_letters(vocabulary, symbols), F.length("word")
+    short = _meeting(vocabulary.where(length <= LONG_WORD).select(F.col("word").alias("name"), "word", "n"), symbol_of, symbols)
+    found = short.select(F.col("name").alias("word"), "n", F.col("near_name").alias("near"), "near_n")
+    named = vocabulary.where(length >= LONG_WORD).select(F.sha2("word", 256).alias("name"), "word", "n")
+    met = _meeting(named, symbol_of, symbols).join(named.select("name", "word"), "name").join(
+        named.select(F.col("name").alias("near_name"), F.col("word").alias("near")), "near_name")
+    long = met.where(F.greatest(length, F.length("near")) > LONG_WORD).select("word", "n", "near", "near_n")
+    return found.unionByName(long).where(F.levenshtein("word", "near", 1) == 1)
+
+
+def _meeting(words: DataFrame, symbol_of: dict[str, int], symbols: int) -> DataFrame:
+    """``name``, ``n``, ``near_name``, ``near_n`` where a form around the first word is the second one's reduced form."""
 
     def forms(of: slice) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
         def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, batch.num_rows, 1000):
                     some = batch.slice(at, 1000)
-                    keys = [np.unique(reduced_forms(w, symbol_of, symbols)[of]) for w in some.column(0).to_pylist()]
+                    keys = [np.unique(reduced_forms(w, symbol_of, symbols)[of]) for w in some.column(1).to_pylist()]
                     owner = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), some.column(0).take(owner), some.column(1).take(owner)],
-                                                     names=["key", "word", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), some.column(0).take(owner), some.column(2).take(owner)],
+                                                     names=["key", "name", "n"])
         return reduce
 
-    words = vocabulary.select("word", "n").where("word <> ''")
-    around = words.mapInArrow(forms(slice(None)), "key long, word string, n long")
-    reduced = words.mapInArrow(forms(slice(1)), "key long, near string, near_n long")
-    return around.join(reduced, "key").where(F.levenshtein("word", "near", 1) == 1).drop("key")
+    around = words.mapInArrow(forms(slice(None)), "key long, name string, n long")
+    reduced = words.mapInArrow(forms(slice(1)), "key long, near_name string, near_n long")
+    return around.join(reduced, "key").drop("key")
 
 
 def spelling_variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: int = 5, text_column: str = "text") -> DataFrame:
