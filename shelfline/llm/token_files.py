@@ -3,8 +3,8 @@
 A dataset is a folder. For every part it holds ``part-N.ids.arrow``, a stream
 of record batches with a row per sequence: ``ids`` (fixed-size list of unsigned
 16- or 32-bit ids) and ``mask`` (fixed-size list of booleans, false for the padding
-that closes a part). All sequences have one length, so sequence k of a part
-lies at a computable offset and is read without copying. ``part-N.docs.arrow``
+that closes a part). All sequences have one length and all batches but the last one have
+``BATCH_SEQUENCES`` of them, so sequence k of a part lies at a computable place and is read without copying (``PartSequences``). ``part-N.docs.arrow``
 has the documents of the part: ``doc_id``, ``start`` (first id within the part)
 and ``n_tokens``. Documents follow one another in ascending id order.
 """
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.word_cache import WordCache
 
 BATCH_SEQUENCES = 512
+CACHED_WORDS = 1_000_000
 _PARTS = "part int, tokens long"
 _DOCS = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
 
@@ -56,7 +57,7 @@ class WordCachingEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.chunks = WordCache(self._encode)
-        self.words = WordCache(lambda words: self._encode([w if w[0] in "\n.," else " " + w for w in words]))
+        self.words = WordCache(lambda words: self._encode([w if w[0] in "\n.," else " " + w for w in words]), CACHED_WORDS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.dtype).tobytes() for t in texts]
@@ -93,8 +94,9 @@ class SequenceWriter:
         self.pending.append(ids)
         self.size += len(ids)
         self.total += len(ids)
-        if self.size >= self.length * BATCH_SEQUENCES:
-            self._write(self.size // self.length * self.length)
+        batch = self.length * BATCH_SEQUENCES
+        if self.size >= batch:
+            self._write(self.size // batch * batch)
 
     def _write(self, whole: int, padding: int = 0) -> None:
         flat = np.concatenate(self.pending) if self.pending else np.empty(0, self.dtype)
@@ -172,6 +174,35 @@ def open_part(path: str, part: int, kind: str) -> pa.ipc.RecordBatchStreamReader
     return pa.ipc.open_stream(pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name))
 
 
+class PartSequences:
+    """The sequences of one part by their number. On a local or mounted disk only what is asked for is read."""
+
+    def __init__(self, path: str, part: int) -> None:
+        store, folder = fs.FileSystem.from_uri(path)
+        name = f"{folder}/part-{part:06d}.ids.arrow"
+        self.file = pa.memory_map(name) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(name)
+        self.schema = pa.ipc.read_schema(self.file)
+        self.first = self.file.tell()
+        pa.ipc.read_message(self.file)
+        # Full batches are equally long, so the first one tells where all others begin.
+        self.batch_bytes = self.file.tell() - self.first
+
+    def __getitem__(self, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and mask of sequence ``k`` (from 0)."""
+        if k < 0:
+            raise IndexError(k)
+        at = self.first + k // BATCH_SEQUENCES * self.batch_bytes
+        if at >= self.file.size():
+            raise IndexError(k)
+        self.file.seek(at)
+        try:
+            batch = pa.ipc.read_record_batch(pa.ipc.read_message(self.file), self.schema)
+        except EOFError:  # the end mark of the stream
+            raise IndexError(k) from None
+        ids, mask = (batch.column(c)[k % BATCH_SEQUENCES].values for c in ("ids", "mask"))
+        return ids.to_numpy(), mask.to_numpy(zero_copy_only=False)
+
+
 def read_documents(spark: SparkSession, path: str, parts: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` of every document, read back from the files.
 
