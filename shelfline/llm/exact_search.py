@@ -26,21 +26,17 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame
 
     Both sides have ``vec_id`` and ``vector``, whose components are whole numbers
     (as doubles; scores must stay below 2^53). A query is never its own candidate.
-    Ties go to the smaller id; a query with fewer candidates gets them all. Vectors
-    of another length than the longest query take no part. An empty side gives an
-    empty result.
+    Ties go to the smaller id; a query with fewer candidates gets them all. A query
+    is compared with the vectors of its own length. An empty side gives an empty result.
     """
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    asked = queries.agg(F.max(F.size("vector")), F.count("*")).first()
-    if not asked[1]:
-        return _nothing(candidates)
-    fits = F.size("vector") == asked[0]
-    queries, candidates = one_per_id(queries.where(fits)), candidates.where(fits)
+    queries = one_per_id(queries)
+    asked = queries.count()
     size, longest = candidates.agg(F.count("*"), F.sqrt(F.max(square))).first()
-    if not size:
-        return _nothing(candidates)
+    if not size or not asked:
+        return candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     bound = int(longest * queries.agg(F.sqrt(F.max(square))).first()[0]) + 1
-    rows, columns = blocks(F.lit(size)), blocks(F.lit(asked[1]))
+    rows, columns = blocks(F.lit(size)), blocks(F.lit(asked))
     cells = spread(candidates, "row", rows, "column", columns)
     # Of each query: the lowest score still in question, and how many are wanted from there on.
     state = staged(queries.select("vec_id", "vector", F.lit(-bound).cast("long").alias("low"), F.lit(k).alias("wanted")), "search")
@@ -55,14 +51,10 @@ def top_products(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame
         "query_id", "rank", "vec_id", "score")
 
 
-def _nothing(candidates: DataFrame) -> DataFrame:
-    return candidates.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
-
 def _in_cells(cells: DataFrame, state: DataFrame, rows: Column, columns: Column, compare: Compare,
               schema: str) -> DataFrame:
-    asked = spread(state, "column", columns, "row", rows)
-    return cells.groupBy("row", "column").cogroup(asked.groupBy("row", "column")).applyInArrow(compare, schema)
+    asked, cell = spread(state, "column", columns, "row", rows), [F.size("vector"), F.col("row"), F.col("column")]
+    return cells.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInArrow(compare, schema)
 
 
 def _narrowed(state: DataFrame, counted: DataFrame, width: int) -> DataFrame:

@@ -1,11 +1,24 @@
-"""Joining rows with their groups when one group may hold a large share of all rows."""
+"""Joining and ranking rows by groups when one group may hold a large share of all rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARE = 1000
+PARTS = 64
+
+
+def first_of_groups(rows: DataFrame, group: str, order: list[Column], n: int, place: str) -> DataFrame:
+    """The first ``n`` rows of each group by ``order``, numbered from 1 in column ``place``.
+
+    A group is first cut into ``PARTS`` by a hash of its rows' values, so no task gets more than ``PARTS`` times ``n`` of its rows.
+    """
+    part = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(PARTS))
+    for key in ([F.col(group), part], [F.col(group)]):
+        ranked = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        rows = rows.drop(place).withColumn(place, ranked).where(F.col(place) <= n)
+    return rows
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: list[str], size: str) -> DataFrame:

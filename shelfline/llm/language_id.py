@@ -12,9 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.joins import first_of_groups
+
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 16
@@ -120,18 +122,16 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, seed: in
     """Fit on up to ``per_language`` labelled texts of each language, chosen by a hash of the id.
 
     A text gives one window from a random place. Rows with a null language or
-    a text without letters are left out. The driver gets no more than these windows.
+    a text without letters are left out. The driver gets no more than these windows. When
+    there is nothing to learn from, the model knows no language.
     """
     usable = labelled.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"),
                              F.col(lang_column).alias("lang")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
     spot = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
     windows = usable.select("lang", F.xxhash64("doc_id", F.lit(seed + 1)).alias("turn"),
                             F.col("text").substr(spot + 1, F.lit(WINDOW)).cast("binary").alias("window"))
-    first = Window.partitionBy("lang").orderBy("turn", "window")
-    chosen = windows.withColumn("n", F.row_number().over(first)).where(F.col("n") <= per_language)
+    chosen = first_of_groups(windows, "lang", [F.col("turn"), F.col("window")], per_language, "n")
     rows = chosen.orderBy("lang", "n").select("window", "lang").collect()
-    if not rows:
-        raise ValueError("no labelled text to learn from")
     return fit_language_model([bytes(r[0]) for r in rows], [r[1] for r in rows], seed=seed)
 
 
@@ -143,8 +143,11 @@ def has_letter(text: Column) -> Column:
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """``lang`` and ``score`` (mean probability, 0 to 1) of each whole text.
 
-    A null text and one without letters are ``und`` with score 0.
+    A null text and one without letters are ``und`` with score 0, and so is every text for a model without languages.
     """
+    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
+    if not model.languages:
+        return nothing
 
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -176,5 +179,4 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
                                 "score": np.minimum(mean.max(axis=1), 1.0)})
 
     judged = F.when(has_letter(text), text.cast("binary"))
-    nothing = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(has_letter(text), predict(judged)).otherwise(nothing)

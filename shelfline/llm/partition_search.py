@@ -29,6 +29,8 @@ _ROUNDING = 1e-9
 def neighbour_graph(unit: np.ndarray, neighbours: int = _NEIGHBOURS) -> np.ndarray:
     """The nearest other rows of each row by cosine."""
     out = np.empty((len(unit), min(neighbours, len(unit) - 1)), np.int64)
+    if len(unit) == 1:
+        return out
     for at in range(0, len(unit), 1024):
         near = unit[at:at + 1024] @ unit.T
         near[np.arange(len(near)), np.arange(at, at + len(near))] = -np.inf
@@ -47,7 +49,7 @@ def balanced_parts(unit: np.ndarray, graph: np.ndarray, parts: int, rounds: int
     while len(groups) < parts:
         halves = []
         for rows in groups:
-            centred = unit[rows] - unit[rows].mean(axis=0)
+            centred = unit[rows] - unit[rows].sum(axis=0) / max(1, len(rows))
             widest = np.linalg.eigh(centred.T @ centred)[1][:, -1]
             order = rows[np.argsort(centred @ widest, kind="stable")]
             halves += [order[:len(order) // 2], order[len(order) // 2:]]
@@ -128,23 +130,27 @@ def nearest_by_partitions(vectors: DataFrame, queries: DataFrame, k: int, parts:
     partitions are learned from ``SAMPLE_ROWS`` of them, chosen by a hash of the id. Each
     query is compared with its ``probes`` most probable of ``parts`` partitions: fewer are
     faster, more find more. ``score`` is the cosine; ties go to the smaller id. A query is
-    never its own neighbour. Zero vectors and those of another length than the
-    longest query take no part. A partition of any size is split into blocks.
+    never its own neighbour. Zero vectors take no part. A query is compared with vectors of its
+    own length; partitions are learned for the commonest length, and vectors of other lengths form one more
+    partition, which their queries search whole. A partition of any size is split into blocks. An empty side gives an empty result.
     """
     spark = vectors.sparkSession
-    length = queries.agg(F.max(F.size("vector"))).first()[0]
-    usable = F.exists("vector", lambda x: x != 0) & (F.size("vector") == (length or 0))
+    usable = F.exists("vector", lambda x: x != 0)
     vectors, queries = vectors.where(usable), one_per_id(queries.where(usable))
-    sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
-    if not sample.num_rows:
+    length = vectors.groupBy(F.size("vector").alias("length")).count().agg(F.max_by("length", F.struct("count", "length"))).first()[0]
+    if length is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    distinct = np.unique(matrix(sample["vector"]), axis=0)
-    parts = parts if len(distinct) >= 8 * parts else 1
-    router = learn_partitions(distinct, parts, seed) if parts > 1 else None
-    indexed = staged(vectors.withColumn("part", F.element_at(_most_probable(F.col("vector"), router, 1), 1)), "partitions")
-    routed = staged(queries.withColumn("part", F.explode(_most_probable(F.col("vector"), router, probes))), "routes")
-    rows, columns = _blocks_by_part(indexed, parts), _blocks_by_part(routed, parts)
-    cell = ["part", "row", "column"]
+    common = F.size("vector") == length
+    sample = vectors.where(common).orderBy(F.xxhash64("vec_id", F.lit(seed)), "vec_id").limit(SAMPLE_ROWS).select("vector").toArrow()
+    router = learn_partitions(np.unique(matrix(sample["vector"]), axis=0), parts, seed)
+
+    def dealt(rows: DataFrame, n: int) -> DataFrame:
+        known = rows.where(common).withColumn("part", F.explode(_most_probable(F.col("vector"), router, n)))
+        return known.unionByName(rows.where(~common).withColumn("part", F.lit(parts)))
+
+    indexed, routed = staged(dealt(vectors, 1), "partitions"), staged(dealt(queries, probes), "routes")
+    rows, columns = _blocks_by_part(indexed, parts + 1), _blocks_by_part(routed, parts + 1)
+    cell = ["part", F.size("vector"), "row", "column"]
     asked = spread(routed, "column", columns, "row", rows).groupBy(*cell)
     found = spread(indexed, "row", rows, "column", columns).groupBy(*cell).cogroup(asked).applyInArrow(
         _nearest(k), "query_id long, vec_id long, score double")
@@ -153,10 +159,8 @@ def nearest_by_partitions(vectors: DataFrame, queries: DataFrame, k: int, parts:
         "query_id", "rank", "vec_id", "score")
 
 
-def _most_probable(vector: Column, router: Router | None, n: int) -> Column:
+def _most_probable(vector: Column, router: Router, n: int) -> Column:
     """The ``n`` most probable partitions of each vector."""
-    if router is None:
-        return F.array(F.lit(0))
 
     @F.pandas_udf("array<int>")
     def route(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

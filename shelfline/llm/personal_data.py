@@ -33,7 +33,7 @@ _LABEL = r"(?:\s?(?:no\b\.?|number\b|id\b))?"
 _IDENTIFIER = re.compile(_LABEL + r"\s?[:=#]\s?[\"']?([A-Za-z0-9][A-Za-z0-9_.-]{4,}[A-Za-z0-9])", re.IGNORECASE)
 # Numbers of accounts and passports need no mark before them and may stand in groups.
 _NUMBERED = {"account", "acct", "passport"}
-_NUMBER = re.compile(_LABEL + r"\s?[:=#]?\s?([A-Z]{0,3}[0-9]+(?:[\x20-]?[0-9]+)*)(?![A-Za-z0-9])", re.IGNORECASE)
+_NUMBER = re.compile(_LABEL + r"\s?[:=#]?\s?([A-Z]{0,3}[0-9]+(?:[\x20-][0-9]+)*)(?![A-Za-z0-9])", re.IGNORECASE)
 _IBAN = re.compile(_LABEL + r"\s?[:=#]?\s?([A-Z]{2}[0-9]{2}(?:[\x20-]?[A-Z0-9]){11,30})", re.IGNORECASE)
 
 _DIGITS = "0123456789"

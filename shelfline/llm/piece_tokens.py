@@ -119,13 +119,12 @@ class PieceModel:
             ids = self.words.ids_of(text.replace("\n", " \n").split(" "))
         return np.frombuffer(ids, "<i4")
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that are no UTF-8 become U+FFFD, and unknown ids nothing."""
         known = self.bytes_of
-        try:
-            joined = b"".join([known[i] for i in ids])
-        except (IndexError, TypeError):
-            joined = b"".join([known[i] for i in ids if i is not None and 0 <= i < len(known)])
+        if len(ids) and not 0 <= ids.min() <= ids.max() < len(known):
+            ids = ids[(ids >= 0) & (ids < len(known))]
+        joined = b"".join(map(known.__getitem__, ids.tolist()))
         return joined.removeprefix(b" ").decode("utf-8", errors="replace")
 
 
@@ -135,27 +134,47 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
+def _as_lists(ids: list[np.ndarray | None]) -> pa.ListArray:
+    """Arrays of ids as an Arrow column, without a Python object for each id."""
+    offsets = np.zeros(len(ids) + 1, np.int32)
+    np.cumsum([0 if i is None else len(i) for i in ids], out=offsets[1:])
+    flat = np.concatenate([i for i in ids if i is not None] or [np.empty(0, np.int32)])
+    return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()), mask=pa.array([i is None for i in ids]))
+
+
 def encode_pieces(text: Column, model_file: str) -> Column:
     """Ids (array of int) of each whole text; null stays null, an empty text has no ids."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         model = piece_model(model_file)
-        ids = [None if t is None else model.encode(t) for t in texts.to_pylist()]
-        offsets = np.zeros(len(ids) + 1, np.int32)
-        np.cumsum([0 if i is None else len(i) for i in ids], out=offsets[1:])
-        flat = np.concatenate([i for i in ids if i is not None] or [np.empty(0, np.int32)])
-        return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()), mask=pa.array([i is None for i in ids]))
+        return _as_lists([None if t is None else model.encode(t) for t in texts.to_pylist()])
+
+    return encode(text)
+
+
+def encode_and_restore(text: Column, model_file: str) -> Column:
+    """``ids`` of each whole text and ``restored``, whether they decode to it; both null for null.
+
+    Each text is encoded once, and its ids are decoded where they are.
+    """
+
+    @F.arrow_udf("ids array<int>, restored boolean")
+    def encode(texts: pa.Array) -> pa.Array:
+        model, plain = piece_model(model_file), texts.to_pylist()
+        ids = [None if t is None else model.encode(t) for t in plain]
+        restored = [None if t is None else model.decode(i) == t for t, i in zip(plain, ids)]
+        return pa.StructArray.from_arrays([_as_lists(ids), pa.array(restored, pa.bool_())], names=["ids", "restored"])
 
     return encode(text)
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
-    """The text of each array of ids; null stays null. Restores every text that was encoded."""
+    """The text of each array of ids; null stays null. Restores every text that was encoded. Null ids are left out."""
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
         model = piece_model(model_file)
-        return pa.array([None if i.as_py() is None else model.decode(i.as_py()) for i in arrays], pa.string())
+        return pa.array([model.decode(i.values.drop_null().to_numpy()) if i.is_valid else None for i in arrays], pa.string())
 
     return decode(ids)

@@ -47,11 +47,9 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, root: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    ids = _documents(spark, root).select(
-        "doc_id", "text", piece_tokens.encode_pieces(F.col("text"), model).alias("ids"))
-    return ids.select("doc_id", "ids", F.size("ids").alias("n_tokens"),
-                      piece_tokens.decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text")).alias("restored"))
+    found = _documents(spark, root).select("doc_id", piece_tokens.encode_and_restore(
+        F.col("text"), tokenizer_file("piece_bpe_32k.model")).alias("found"))
+    return found.select("doc_id", "found.ids", F.size("found.ids").alias("n_tokens"), "found.restored")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -15,9 +15,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.llm.joins import first_of_groups
 from shelfline.operators.audit import rank_within_groups
 from shelfline.session import fresh_path, staged
 
@@ -88,8 +89,7 @@ def _round_longest(fractional: DataFrame, seed: int) -> tuple[DataFrame, DataFra
 
     ``fractional`` also has ``source_size``, the words of all its documents of that source.
     """
-    by_size = Window.partitionBy("source").orderBy(F.desc("size"))
-    first = fractional.select("source", "size").withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= LONGEST + 1)
+    first = first_of_groups(fractional.select("source", "size", "doc_id"), "source", [F.desc("size")], LONGEST + 1, "place")
     limits = first.groupBy(F.col("source").alias("limit_source")).agg(
         F.coalesce(F.max(F.when(F.col("place") > LONGEST, F.col("size"))), F.lit(0)).alias("limit"))
     limited = fractional.join(limits, F.col("source").eqNullSafe(F.col("limit_source"))).drop("limit_source")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import pytest
@@ -102,6 +103,25 @@ def test_token_files_hold_every_text(spark):
     assert batch.schema.field("ids").type.list_size == 128 and batch.column("mask")[0].as_py()[0]
 
 
+def test_any_sequence_is_read_by_its_number(spark):
+    path, length = fresh_path(spark, "token-test"), 4
+    texts = ["one two three four five. " * n for n in (1, 3000, 2, 900, 0)]
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    parts = token_files.write_token_files(documents(spark, texts).coalesce(1), path, name, end_id=2, sequence_length=length).collect()
+    for part, tokens in parts:
+        batches = list(token_files.open_part(path, part, "ids"))
+        assert all(b.num_rows == token_files.BATCH_SEQUENCES for b in batches[:-1])
+        every = [row for b in batches for row in b.to_pylist()]
+        sequences = token_files.PartSequences(path, part)
+        for k in {0, 1, 511, 512, 1025, len(every) // 2, len(every) - 1} & set(range(len(every))):
+            ids, mask = sequences[k]
+            assert (ids.tolist(), mask.tolist()) == (every[k]["ids"], every[k]["mask"])
+        assert len(every) == -(-tokens // length)
+        for wrong in (-1, len(every), len(every) + 5000):
+            with pytest.raises(IndexError):
+                sequences[wrong]
+
+
 def test_pieces_restore_texts_and_score_best(spark):
     from sentencepiece import SentencePieceProcessor
     from sentencepiece import sentencepiece_model_pb2 as model_pb2
@@ -186,6 +206,14 @@ def test_identifiers_after_a_cue(text, clean):
     assert personal_data.redact(text) == clean
 
 
+@pytest.mark.parametrize("cue", personal_data._CUES + ["http://", "@", "+", ""])
+def test_very_long_numbers_take_no_longer_than_other_texts(cue):
+    start = time.perf_counter()
+    for text in (f"{cue} " + "1" * 10_000 + "a", f"{cue}: " + "12 " * 5_000 + "a", f"{cue}=DE89" + "1a-" * 5_000, f"{cue} " + "1." * 5_000):
+        personal_data.find_personal_data(text)
+    assert time.perf_counter() - start < 4
+
+
 def test_language_of_held_out_texts(spark):
     kinds = {"aa": "abcde", "bb": "fghij", "cc": "éèñüß"}
     rows = [(i, " ".join("".join(random.Random(f"{i}{k}").choices(letters + "xyz", k=6)) for k in range(20)), lang)
@@ -215,3 +243,8 @@ def test_empty_tables_give_empty_results(spark):
     assert sentence_dedup.remove_repeated_passages(none).isEmpty()
     assert source_mixing.mix_sources(none, [1.0]).isEmpty()
     assert domain_score.score_texts(none, none).isEmpty()
+    model = language_id.train_language_model(none)
+    assert none.select(language_id.predict_language(F.col("text"), model)).isEmpty()
+    unlabelled = documents(spark, ["some text", None]).select(language_id.predict_language(F.col("text"), model).alias("f"))
+    assert [tuple(r.f) for r in unlabelled.collect()] == [("und", 0.0)] * 2
+    assert none.select(personal_data.personal_data_spans(F.col("text")), piece_tokens.encode_pieces(F.col("text"), name)).isEmpty()

@@ -42,6 +42,24 @@ def test_few_candidates_and_empty_sides(spark):
         assert search(three, three.limit(0), 5).isEmpty() and search(three.limit(0), three.limit(0), 5).isEmpty()
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    draw = np.random.default_rng(5)
+    rows = {i: np.floor(draw.normal(0, 40, 4 + (i % 10 == 0) + 3 * (i == 50))) for i in range(300)}
+    table = vectors(spark, [(i, v.tolist()) for i, v in rows.items()])
+    queries = table.where("vec_id % 25 = 0")
+    exact, near = {}, {}
+    for found, search in ((exact, exact_search.top_products), (near, partition_search.nearest_by_partitions)):
+        for r in search(table, queries, 3).orderBy("query_id", "rank").collect():
+            found.setdefault(r.query_id, []).append(r.vec_id)
+    hits = 0
+    for q in range(0, 300, 25):
+        same = [i for i, v in rows.items() if i != q and len(v) == len(rows[q])]
+        assert exact.get(q, []) == sorted(same, key=lambda i: (-rows[i] @ rows[q], i))[:3]
+        best = sorted(same, key=lambda i: -rows[i] @ rows[q] / np.linalg.norm(rows[i]))[:3]
+        hits += len(set(best) & set(near.get(q, []))) + 3 * (not same)
+    assert hits >= 0.9 * 36
+
+
 def test_partition_search_finds_most_neighbours(spark, small_cells):
     draw = np.random.default_rng(2)
     centres = draw.normal(0, 1, (12, 16))
