@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfline.llm.word_cache import WordCache
+from shelfline.llm.word_cache import CACHED_WORDS, WordCache
 
 BLANK = "▁"
 _UNKNOWN_PENALTY = 10.0
@@ -30,7 +30,7 @@ _CHUNK = re.compile(r" *[^ ]+| +")
 class PieceModel:
     """The pieces of a SentencePiece model with byte fallback."""
 
-    def __init__(self, model_file: str) -> None:
+    def __init__(self, model_file: str, cached_words: int = CACHED_WORDS) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=model_file)
@@ -55,7 +55,7 @@ class PieceModel:
         if any(BLANK in p.lstrip(BLANK) or "\n" in p[1:] for p in self.pieces):
             raise ValueError("pieces must not go on after a word's end")
         # No piece holds the end of one word and the start of the next, so words have ids of their own.
-        self.words = WordCache(lambda words: [self._ids(w if w[0] == "\n" else BLANK + w) for w in words])
+        self.words = WordCache(lambda words: [self._ids(w if w[0] == "\n" else BLANK + w) for w in words], cached_words)
         self.chunks = WordCache(lambda chunks: [self._ids(c.replace(" ", BLANK)) for c in chunks])
 
     def segment(self, text: str) -> Iterator[list[int]]:
@@ -129,9 +129,9 @@ class PieceModel:
 
 
 @lru_cache(maxsize=1)
-def piece_model(model_file: str) -> PieceModel:
+def piece_model(model_file: str, cached_words: int = CACHED_WORDS) -> PieceModel:
     """One model for all tasks of a Python worker, so that they share its known words."""
-    return PieceModel(model_file)
+    return PieceModel(model_file, cached_words)
 
 
 def _as_lists(ids: list[np.ndarray | None]) -> pa.ListArray:
@@ -153,15 +153,16 @@ def encode_pieces(text: Column, model_file: str) -> Column:
     return encode(text)
 
 
-def encode_and_restore(text: Column, model_file: str) -> Column:
+def encode_and_restore(text: Column, model_file: str, cached_words: int = 1_000_000) -> Column:
     """``ids`` of each whole text and ``restored``, whether they decode to it; both null for null.
 
-    Each text is encoded once, and its ids are decoded where they are.
+    Each text is encoded once, and its ids are decoded where they are. A worker keeps the ids of up
+    to ``cached_words`` words, which take about 250 MB.
     """
 
     @F.arrow_udf("ids array<int>, restored boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        model, plain = piece_model(model_file), texts.to_pylist()
+        model, plain = piece_model(model_file, cached_words), texts.to_pylist()
         ids = [None if t is None else model.encode(t) for t in plain]
         restored = [None if t is None else model.decode(i) == t for t, i in zip(plain, ids)]
         return pa.StructArray.from_arrays([_as_lists(ids), pa.array(restored, pa.bool_())], names=["ids", "restored"])

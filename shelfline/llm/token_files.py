@@ -11,9 +11,11 @@ and ``n_tokens``. Documents follow one another in ascending id order.
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -52,6 +54,8 @@ class WordCachingEncoder:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
+        # Each task has one core; threads of its own would only compete with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -60,7 +64,7 @@ class WordCachingEncoder:
         self.words = WordCache(lambda words: self._encode([w if w[0] in "\n.," else " " + w for w in words]), CACHED_WORDS)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(self.tokenizer.encode(t, add_special_tokens=False).ids, self.dtype).tobytes() for t in texts]
+        return [array(self.dtype.char, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of one text."""

@@ -22,8 +22,11 @@ class WordCache(dict):
 
     def ids_of(self, words: list[str]) -> bytes:
         """The ids of all words in turn."""
-        new = list({w for w in words if w not in self})
-        if new and len(new) + len(self) > self.capacity:
+        found = list(map(self.get, words))
+        if None not in found:
+            return b"".join(found)
+        new = list({w for w, ids in zip(words, found) if ids is None})
+        if len(new) + len(self) > self.capacity:
             for w in list(islice(self, len(self) // 2 + 1)):
                 del self[w]
             new = list({w for w in words if w not in self})
