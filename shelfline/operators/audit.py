@@ -122,7 +122,9 @@ def latest_replies(replies: DataFrame) -> DataFrame:
 def reply_results(reply: F.Column) -> F.Column:
     """The results of a reply; NULL unless it is one JSON object with a list of result objects."""
     wrapped = F.concat(F.lit('{"reply":'), reply, F.lit("}"))
-    return F.from_json(wrapped, _REPLY_SCHEMA).getField("reply").getField("results")
+    # Text behind the object could go on with the one around it, which then has further keys.
+    alone = F.size(F.json_object_keys(wrapped)) == 1
+    return F.when(alone, F.from_json(wrapped, _REPLY_SCHEMA).getField("reply").getField("results"))
 
 
 def verdict(results: F.Column, idx: F.Column, no_reply: F.Column) -> list[F.Column]:
@@ -154,6 +156,35 @@ def reconcile_verdicts(batches: DataFrame, replies: DataFrame) -> DataFrame:
                          "description", "categories")
 
 
+def replayed_calls(replies: DataFrame, attempts: int = 5, first_wait: int = 2) -> DataFrame:
+    """What a labeler that gives the logged replies of a batch in turn would be asked.
+
+    Per (search_term, batch): the first usable ``reply`` within ``attempts`` calls (NULL without one), the number of calls
+    (``attempts``) and the seconds waited between them (``wait_seconds``), which double after each failed call.
+    """
+    turn = Window.partitionBy("search_term", "batch").orderBy("received_at", "attempt", "reply")
+    calls = replies.withColumn("call", F.row_number().over(turn)).where(F.col("call") <= attempts)
+    results = reply_results(F.col("reply"))
+    usable = F.coalesce(results.isNotNull() & F.forall(results, lambda r: r.isNotNull()), F.lit(False))
+    first = calls.groupBy("search_term", "batch").agg(F.min(F.when(usable, F.struct("call", "reply"))).alias("good"))
+    return first.select("search_term", "batch", "good.reply", *_asked(F.col("good.call"), attempts, first_wait))
+
+
+def _asked(call: F.Column, attempts: int, first_wait: int) -> list[F.Column]:
+    """Calls and waits until the good call, or all of them without one."""
+    asked = F.coalesce(call, F.lit(attempts))
+    return [asked.cast("int").alias("attempts"), (first_wait * (F.pow(F.lit(2), asked - 1) - 1)).cast("int").alias("wait_seconds")]
+
+
+def replay_labeler(batches: DataFrame, replies: DataFrame, attempts: int = 5, first_wait: int = 2) -> DataFrame:
+    """A verdict for every row of ``batches`` from replayed calls, with the calls and waits of its batch."""
+    read = replayed_calls(replies, attempts, first_wait).withColumn("_results", reply_results(F.col("reply")))
+    never = _asked(F.lit(None), attempts, first_wait)
+    joined = batches.join(read, ["search_term", "batch"], "left")
+    return joined.select("search_term", "idx", *verdict(F.col("_results"), F.col("idx"), F.lit(NO_REPLY_REASON)), "description", "categories",
+                         *[F.coalesce(c, n).alias(c) for c, n in zip(("attempts", "wait_seconds"), never)])
+
+
 def audit_summary(terms: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per chosen term: rows, pass, fail, unclear and has_rows (zero for terms without candidates)."""
     counts = verdicts.groupBy("search_term").agg(

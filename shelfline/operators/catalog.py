@@ -99,6 +99,16 @@ def ordered_terms(buckets: DataFrame) -> DataFrame:
                          (F.row_number().over(w) - 1).cast("int").alias("rank"))
 
 
+def listed_terms(lists: DataFrame, column: str) -> DataFrame:
+    """``term``, ``term_rank`` of a comma-separated list of terms, given as the one row of ``lists``.
+
+    Terms are key-normalised; blank and repeated ones are dropped. ``term_rank`` is the zero-based order in which they are first seen.
+    """
+    listed = lists.select(F.posexplode(F.split(column, ",")).alias("place", "written"))
+    firsts = listed.select("place", key_norm("written").alias("term")).where("term <> ''").groupBy("term").agg(F.min("place").alias("first"))
+    return firsts.select("term", (F.row_number().over(Window.orderBy("first")) - 1).cast("int").alias("term_rank"))
+
+
 def normalised_overrides(rules: DataFrame, one_per_term: bool = True) -> DataFrame:
     """Overrides keyed by their key-normalised term, strategy trimmed and lower-cased.
 

@@ -52,16 +52,12 @@ def terms_never_collected(catalogue: DataFrame, bronze_terms: DataFrame) -> Data
     return catalogue.join(bronze_terms, "term", "left_anti")
 
 
-def coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame,
-                     approximate: bool = False, rsd: float = 0.02) -> DataFrame:
+def coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """The six audit counts in one row.
 
     Each layer is scanned once: the catalogue, bronze and silver term sets are
     tagged with presence flags, unioned and grouped by term (a shuffle of
-    distinct terms only), then counted in one global aggregate. With
-    ``approximate`` the bronze and silver term counts are HyperLogLog
-    estimates (relative standard deviation ``rsd``) over the raw rows, merged
-    without a distinct shuffle; the catalogue-based counts stay exact.
+    distinct terms only), then counted in one global aggregate.
     """
     def tagged(df: DataFrame, c: int, b: int, s: int) -> DataFrame:
         return df.select("term", F.lit(c).alias("c"), F.lit(b).alias("b"), F.lit(s).alias("s"))
@@ -71,17 +67,32 @@ def coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame,
              .unionByName(tagged(layer_terms(silver), 0, 0, 1))
              .groupBy("term").agg(*[(F.max(x) == 1).alias(x) for x in "cbs"]))
     c, b, s = F.col("c"), F.col("b"), F.col("s")
-    row = flags.agg(
+    return flags.agg(
         F.count_if(c).alias("catalogue_terms"), F.count_if(b).alias("bronze_terms"),
         F.count_if(s).alias("silver_terms"), F.count_if(c & b).alias("in_bronze"),
         F.count_if(c & b & ~s).alias("missing_from_silver"), F.count_if(c & ~b).alias("never_collected"))
-    if approximate:
-        def estimate(df: DataFrame) -> F.Column:
-            valid = df.where(F.col("search_term").isNotNull() & (strip_ws("search_term") != ""))
-            return valid.agg(F.approx_count_distinct(loose_norm("search_term"), rsd).cast("double")).scalar()
-        row = row.withColumn("bronze_terms", estimate(bronze)).withColumn("silver_terms", estimate(silver))
-    return row.select("catalogue_terms", "bronze_terms", "silver_terms", "in_bronze",
-                      "missing_from_silver", "never_collected")
+
+
+def approx_coverage_summary(buckets: DataFrame, bronze: DataFrame, silver: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """The six audit counts, with estimated numbers of bronze and silver terms.
+
+    One pass over each layer estimates its distinct terms (relative standard deviation ``rsd``) and keeps those of the
+    catalogue, which are few. So no layer's terms are shuffled, however many there are; what is counted by the catalogue is exact.
+    """
+    cat = staged(catalogue_terms(buckets), "catalogue-terms")
+    known = cat.select("term", F.col("term").alias("known"))
+
+    def seen(layer: DataFrame) -> F.Column:
+        terms = layer.where(strip_ws("search_term") != "").select(loose_norm("search_term").alias("term"))
+        return terms.join(known, "term", "left").agg(F.struct(
+            F.approx_count_distinct("term", rsd).cast("double").alias("terms"), F.collect_set("known").alias("known"))).scalar()
+
+    row = cat.agg(F.count("*").alias("catalogue_terms")).select("catalogue_terms", seen(bronze).alias("b"), seen(silver).alias("s"))
+    in_bronze = F.size("b.known").cast("long")
+    return row.select(
+        "catalogue_terms", F.col("b.terms").alias("bronze_terms"), F.col("s.terms").alias("silver_terms"), in_bronze.alias("in_bronze"),
+        F.size(F.array_except("b.known", "s.known")).cast("long").alias("missing_from_silver"),
+        (F.col("catalogue_terms") - in_bronze).alias("never_collected"))
 
 
 def coverage_listing(missing: DataFrame, never: DataFrame, limit: int = GAP_LIMIT) -> DataFrame:

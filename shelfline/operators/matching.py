@@ -119,7 +119,7 @@ def score_listings(listings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def rejected_listings(scored: DataFrame) -> DataFrame:
-    """Scored rows with ``kept`` false and the list of checks they failed, in order."""
+    """Scored rows with ``kept`` false and the list of checks they failed, in order (``failed_checks``)."""
     checks = F.array(
         F.when(~F.col("matched_all_tokens"), F.lit("strategy")),
         F.when(~F.col("matched_category"), F.lit("category")),
@@ -127,3 +127,24 @@ def rejected_listings(scored: DataFrame) -> DataFrame:
     )
     return scored.where(~F.col("kept")).withColumn(
         "failed_checks", F.filter(checks, lambda c: c.isNotNull()))
+
+
+def exclusion_phrase_impact(listings: DataFrame, rules: DataFrame) -> DataFrame:
+    """For each exclusion phrase of a rule: listings it blocks, and those that it alone keeps out of silver.
+
+    A listing is lost to a phrase when it holds no other phrase of its rule and passes all other tests, so one
+    look at each listing answers for all phrases. ``lost_products`` counts the distinct products among these.
+    """
+    found = F.filter(F.array_distinct("none_of_tokens"), lambda p: F.col("description_norm").contains(p))
+    # With its only phrase gone, a listing also passes a strategy that is nothing but this list.
+    passes = F.col("matched_category") & (F.col("matched_all_tokens") | (F.col("match_strategy") == "none_of"))
+    hits = score_listings(listings, rules).where("not passed_none_of").select(
+        "search_term_norm", "product_id", found.alias("found"), passes.alias("passes"))
+    each = hits.select("search_term_norm", F.explode("found").alias("phrase"), "product_id",
+                       (F.col("passes") & (F.size("found") == 1)).alias("lost"))
+    counts = each.groupBy("search_term_norm", "phrase").agg(
+        F.count("*").alias("blocked"), F.count_if("lost").alias("lost"),
+        F.count_distinct(F.when(F.col("lost"), F.col("product_id"))).alias("lost_products"))
+    phrases = rules.select("search_term_norm", F.explode(F.array_distinct("none_of_tokens")).alias("phrase"))
+    return phrases.join(counts, ["search_term_norm", "phrase"], "left").select(
+        "search_term_norm", "phrase", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("blocked", "lost", "lost_products")])

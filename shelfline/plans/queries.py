@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions import text
-from shelfline.operators import audit, basket, catalog, coverage, matching, silver, summaries
+from shelfline.operators import audit, basket, catalog, coverage, gold, linking, matching, silver, summaries
 from shelfline.plans import audit_jobs, bronze_jobs, silver_jobs
-from shelfline.schemas import BASKET_PRICE_INDEX, BASKET_SNAPSHOT, LISTING_COLUMNS, LISTINGS, SILVER
-from shelfline.session import fresh_path
+from shelfline.schemas import BASKET_PRICE_INDEX, BASKET_SNAPSHOT, LISTING_COLUMNS, LISTINGS, SILVER, SILVER_KEYS
+from shelfline.session import fresh_path, staged
 from shelfline.sources import responses as resp
 from shelfline.sources import scraped, sinks
 from shelfline.sources.tables import read_parquet_table, read_table
@@ -252,10 +252,48 @@ def bronze_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 def match_rate_by_term(spark: SparkSession, root: str) -> DataFrame:
     """Per day and term: rows joined, kept, and silver rows produced."""
     scored = _scored(spark, root)
-    kept = silver.silver_rows(silver.latest_per_key(scored.where(F.col("kept"))))
+    # Silver has one row per key, so its keys are enough to count them.
+    kept = scored.where("kept").select(*SILVER_KEYS).distinct()
     return summaries.match_rate_by_term(scored, kept)
 
 
+def exclusion_phrase_impact(spark: SparkSession, root: str) -> DataFrame:
+    """What each exclusion phrase blocks, and what it alone keeps out of silver."""
+    return matching.exclusion_phrase_impact(_t(spark, root, "listings"), _rules(spark, root))
+
+
+# ------------------------------------------------------------------ gold
+
+def product_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each product's attributes with their dates, written as a dimension table and read back."""
+    return staged(gold.product_dimension(_silver(spark, root)), "product-dimension")
+
+
+def gold_lowest_unit_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The lowest price per ounce, fluid ounce and piece by day and term, written as a gold table and read back."""
+    return sinks.gold_table(gold.lowest_unit_prices(_silver(spark, root)), fresh_path(spark, "lowest-unit-prices"),
+                            "snapshot_date", ["search_term_norm", "unit"])
+
+
+def gold_category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly price index of each catalogue bucket, written as a gold table and read back."""
+    return sinks.gold_table(gold.category_price_index(_silver(spark, root)), fresh_path(spark, "category-price-index"),
+                            "month", ["bucket_key"])
+
+
+def link_retailer_products(spark: SparkSession, root: str) -> DataFrame:
+    """The most similar silver product for each scraped product name."""
+    return linking.link_products(_t(spark, root, "scraped_records"), _silver(spark, root))
+
+
+def retailer_price_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly prices of the same product at each retailer and in the API stores, written as a gold table and read back."""
+    found = staged(_silver(spark, root).select("snapshot_date", "search_term", "product_id", "description", "price"), "silver")
+    records = _t(spark, root, "scraped_records")
+    compared = linking.retailer_price_comparison(records, _t(spark, root, "scrape_runs"), linking.link_products(records, found), found)
+    return sinks.gold_table(compared, fresh_path(spark, "retailer-prices"), "month", ["site", "product_id"])
+
+
 # ------------------------------------------------------------------ responses and bronze
 
 def explode_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -381,11 +419,14 @@ def conform_scraped(spark: SparkSession, root: str) -> DataFrame:
 
 def union_retailers(spark: SparkSession, root: str) -> DataFrame:
     """One feed per retailer site, combined by column name."""
-    conformed = scraped.conform_scraped(_t(spark, root, "scraped_records"),
-                                        _t(spark, root, "scrape_runs"))
+    conformed = scraped.conform_scraped(_t(spark, root, "scraped_records"), _t(spark, root, "scrape_runs"))
+    # Each site's feed is a folder of its own, so no feed reads the rows of others.
+    path = fresh_path(spark, "feeds")
+    conformed.withColumn("feed", F.concat(F.lit("site "), "site")).write.partitionBy("feed").parquet(path)
+    feeds = spark.read.schema(T.StructType([*conformed.schema.fields, T.StructField("feed", T.StringType())])).parquet(path)
     # The site list is the handful of configured retailers, not data-sized.
-    sites = sorted(r[0] for r in _t(spark, root, "scraped_records").select("site").distinct().collect())
-    return scraped.union_retailers(scraped.feeds_by_site(conformed, sites))
+    sites = sorted(r[0] for r in feeds.select("feed").distinct().collect())
+    return scraped.union_retailers([feeds.where(F.col("feed") == s).drop("feed") for s in sites] or [conformed])
 
 
 def retailer_scrape_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -459,8 +500,7 @@ def coverage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_coverage_summary(spark: SparkSession, root: str) -> DataFrame:
     """The coverage counts with estimated bronze and silver term counts."""
-    return coverage.coverage_summary(_t(spark, root, "term_buckets"), _t(spark, root, "listings"),
-                                     _kept_terms(spark, root), approximate=True)
+    return coverage.approx_coverage_summary(_t(spark, root, "term_buckets"), _t(spark, root, "listings"), _kept_terms(spark, root))
 
 
 def coverage_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -516,6 +556,13 @@ def relevance_audit(spark: SparkSession, root: str) -> DataFrame:
     return report.verdicts
 
 
+def audit_chosen_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The relevance audit of all terms with a rule of their own, given as one comma-separated list."""
+    listed = _t(spark, root, "term_rules").agg(F.array_join(F.array_sort(F.collect_list("search_term")), ",").alias("terms"))
+    return audit_jobs.audit_chosen_terms(spark, _silver(spark, root), catalog.listed_terms(listed, "terms"),
+                                         _t(spark, root, "label_replies"), fresh_path(spark, "audit"), AUDIT_RUN_TS)
+
+
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Verdict counts per catalogue term."""
     return audit.audit_summary(_audit_terms(spark, root), reconcile_verdicts(spark, root))

@@ -652,6 +652,121 @@ SELECT snapshot_date, location_id, product_id, price,
        price - lag(price) OVER w AS price_change
 FROM daily WINDOW w AS (PARTITION BY location_id, product_id ORDER BY snapshot_date)"""
 
+_PRICED = "product_id IS NOT NULL AND price > 0 AND isfinite(price)"
+
+
+def _words(x: str) -> str:
+    return f"list_distinct(list_filter(string_split(trim({_text(x)}), ' '), lambda w: w <> ''))"
+
+
+_LINKS = f"""{SILVER_CTE},
+names AS (SELECT DISTINCT {_key('query')} AS search_term_norm, trim({_text('name')}) AS name_norm, {_words('name')} AS nw
+          FROM scraped_records WHERE trim({_text('name')}) <> ''),
+offers AS (SELECT DISTINCT {_key('search_term')} AS search_term_norm, product_id, {_words('description')} AS dw
+           FROM silver WHERE product_id IS NOT NULL),
+pairs AS (SELECT search_term_norm, name_norm, product_id, max(len(list_intersect(nw, dw)) / len(list_distinct(nw || dw))) AS sim
+          FROM names JOIN offers USING (search_term_norm) GROUP BY ALL),
+best AS (SELECT * FROM pairs WHERE sim >= 0.5
+         QUALIFY row_number() OVER (PARTITION BY search_term_norm, name_norm ORDER BY sim DESC, product_id) = 1),
+links AS (SELECT search_term_norm, name_norm, product_id, sim AS similarity
+          FROM (SELECT DISTINCT search_term_norm, name_norm FROM names) LEFT JOIN best USING (search_term_norm, name_norm))"""
+
+LINK_RETAILER_PRODUCTS_SQL = f"WITH {_LINKS} SELECT * FROM links"
+
+RETAILER_PRICE_COMPARISON_SQL = f"""WITH {_LINKS},
+r AS (SELECT DISTINCT * FROM scraped_records),
+t AS (SELECT r.site, r.query, r.name, date_trunc('month', timezone('UTC', s.started_at))::DATE AS month,
+             lower({_STRIP.format(x='r.price')}) AS p FROM r JOIN scrape_runs s USING (run_id)),
+v AS (SELECT *, CASE
+        WHEN regexp_full_match(p, '\\$?\\d+(\\.\\d+)?') THEN CAST(replace(p, '$', '') AS DOUBLE)
+        WHEN regexp_full_match(p, '\\d+ for \\$?\\d+(\\.\\d+)?') AND CAST(split_part(p, ' ', 1) AS DOUBLE) > 0
+          THEN CAST(replace(split_part(p, ' for ', 2), '$', '') AS DOUBLE) / CAST(split_part(p, ' ', 1) AS DOUBLE) END AS price FROM t),
+a AS (SELECT v.month, v.site, l.product_id, count(*) AS scraped_rows, avg(v.price) AS scraped_price
+      FROM v JOIN links l ON l.search_term_norm = {_key('v.query')} AND l.name_norm = trim({_text('v.name')})
+      WHERE l.product_id IS NOT NULL AND v.price > 0 GROUP BY ALL),
+b AS (SELECT date_trunc('month', snapshot_date)::DATE AS month, product_id, avg(price) AS api_price
+      FROM silver WHERE {_PRICED} GROUP BY ALL)
+SELECT month, site, product_id, scraped_rows, scraped_price, api_price, scraped_price / api_price AS price_ratio
+FROM a JOIN b USING (month, product_id)"""
+
+_ATTRIBUTES = ["upc", "brand", "description", "categories", "size", "temperature", "snap_eligible"]
+PRODUCT_DIMENSION_SQL = f"""WITH {SILVER_CTE},
+d AS (SELECT * FROM silver WHERE product_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY product_id, snapshot_date
+                                 ORDER BY ingestion_ts DESC, {', '.join(f'{c} DESC NULLS LAST' for c in _ATTRIBUTES)}) = 1),
+c AS (SELECT *, row_number() OVER w = 1 OR {' OR '.join(f'{c} IS DISTINCT FROM lag({c}) OVER w' for c in _ATTRIBUTES)} AS starts
+      FROM d WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_date))
+SELECT product_id, CAST(row_number() OVER w AS INTEGER) AS version, {', '.join(_ATTRIBUTES)}, snapshot_date AS valid_from,
+       lead(snapshot_date) OVER w - 1 AS valid_to, lead(snapshot_date) OVER w IS NULL AS is_current
+FROM c WHERE starts WINDOW w AS (PARTITION BY product_id ORDER BY snapshot_date)"""
+
+# Every phrase is left out in turn, and all listings of its term are judged again.
+_WITHOUT = "list_filter(none_of_tokens, lambda t: t <> phrase AND contains(description_norm, t))"
+EXCLUSION_PHRASE_IMPACT_SQL = f"""WITH {SCORED_CTE},
+phrases AS (SELECT DISTINCT search_term_norm, unnest(none_of_tokens) AS phrase FROM rules),
+hits AS (SELECT p.*, s.product_id, matched_category AND len({_WITHOUT}) = 0
+                AND (matched_all_tokens OR match_strategy = 'none_of') AS lost
+         FROM phrases p JOIN scored s USING (search_term_norm) WHERE contains(description_norm, phrase))
+SELECT search_term_norm, phrase, count(lost) AS blocked, count(*) FILTER (WHERE lost) AS lost,
+       count(DISTINCT product_id) FILTER (WHERE lost) AS lost_products
+FROM phrases LEFT JOIN hits USING (search_term_norm, phrase) GROUP BY ALL"""
+
+GOLD_CATEGORY_PRICE_INDEX_SQL = f"""WITH RECURSIVE {SILVER_CTE},
+d AS (SELECT bucket_key, location_id, product_id, snapshot_date, arg_max(price, (ingestion_ts, price)) AS price
+      FROM silver WHERE {_PRICED} GROUP BY ALL),
+m AS (SELECT bucket_key, location_id, product_id, date_trunc('month', snapshot_date)::DATE AS month, avg(price) AS price FROM d GROUP BY ALL),
+months AS (SELECT bucket_key, month, count(*) AS store_products, row_number() OVER (PARTITION BY bucket_key ORDER BY month) AS k
+           FROM m GROUP BY bucket_key, month),
+steps AS (SELECT a.bucket_key, a.month, a.store_products, a.k, count(q.price) AS matched, exp(avg(ln(p.price / q.price))) AS change
+          FROM months a JOIN m p USING (bucket_key, month) LEFT JOIN months b ON b.bucket_key = a.bucket_key AND b.k = a.k - 1
+          LEFT JOIN m q ON q.bucket_key = b.bucket_key AND q.month = b.month AND q.location_id = p.location_id AND q.product_id = p.product_id
+          GROUP BY ALL),
+chain AS (SELECT bucket_key, month, store_products, k, matched, 100.0::DOUBLE AS price_index FROM steps WHERE k = 1
+          UNION ALL SELECT s.bucket_key, s.month, s.store_products, s.k, s.matched, c.price_index * coalesce(s.change, 1)
+          FROM chain c JOIN steps s ON s.bucket_key = c.bucket_key AND s.k = c.k + 1)
+SELECT bucket_key, month, store_products, matched, price_index FROM chain"""
+
+GOLD_LOWEST_UNIT_PRICES_SQL = f"""WITH {SILVER_CTE},
+t AS (SELECT *, lower({_STRIP.format(x='size')}) AS s FROM silver WHERE price > 0 AND isfinite(price)),
+p AS (SELECT *, regexp_extract(CASE WHEN s = 'each' THEN '1 ct' ELSE s END,
+        '^(\\d+(?:\\.\\d+)?)(?:/(\\d+))?\\s*(fl oz|oz|lb|g|kg|pt|qt|gal|ml|l|ct)(?:\\s.*)?$', ['n', 'd', 'u']) AS x FROM t),
+q AS (SELECT *, CAST(nullif(x.n, '') AS DOUBLE) / coalesce(CAST(nullif(x.d, '') AS DOUBLE), 1) AS n FROM p WHERE x.u <> ''),
+u AS (SELECT snapshot_date, {_key('search_term')} AS search_term_norm, location_id, product_id,
+        CASE WHEN x.u IN ('oz', 'lb', 'g', 'kg') THEN 'oz' WHEN x.u = 'ct' THEN 'ct' ELSE 'fl oz' END AS unit,
+        price / (n * CASE x.u WHEN 'lb' THEN 16 WHEN 'g' THEN 1 / 28.349523125 WHEN 'kg' THEN 1000 / 28.349523125 WHEN 'pt' THEN 16
+          WHEN 'qt' THEN 32 WHEN 'gal' THEN 128 WHEN 'ml' THEN 1 / 29.5735295625 WHEN 'l' THEN 1000 / 29.5735295625 ELSE 1 END) AS up
+      FROM q WHERE n > 0)
+SELECT snapshot_date, search_term_norm, unit, min(up) AS lowest_unit_price, count(DISTINCT product_id) AS products,
+       arg_min(location_id, (round(up, 12), location_id, product_id)) AS location_id,
+       (arg_min({{'p': product_id}}, (round(up, 12), location_id, product_id))).p AS product_id
+FROM u GROUP BY ALL"""
+
+AUDIT_CHOSEN_TERMS_SQL = f"""WITH {SILVER_CTE},
+written AS (SELECT string_agg(search_term, ',' ORDER BY search_term) AS l FROM term_rules),
+split AS (SELECT unnest(string_split(l, ',')) AS t, unnest(generate_series(1, len(string_split(l, ',')))) AS i FROM written),
+chosen AS (SELECT {_key('t')} AS search_term, row_number() OVER (ORDER BY min(i)) - 1 AS term_rank FROM split WHERE {_key('t')} <> '' GROUP BY {_key('t')}),
+pairs AS (SELECT DISTINCT search_term, description, categories FROM silver WHERE search_term IN (SELECT search_term FROM chosen)),
+c AS (SELECT search_term, row_number() OVER (PARTITION BY search_term ORDER BY description NULLS FIRST, categories NULLS FIRST) - 1 AS idx,
+             coalesce(description, '') AS description, coalesce(categories, '') AS categories FROM pairs),
+calls AS (SELECT *, try_cast(reply AS JSON) AS j, row_number() OVER (PARTITION BY search_term, batch ORDER BY received_at, attempt, reply) AS n
+          FROM label_replies),
+good AS (SELECT search_term, batch, n, CAST(json_extract(j, '$.results') AS JSON[]) AS results FROM calls
+         WHERE n <= 5 AND json_type(j) = 'OBJECT' AND json_type(j, '$.results') = 'ARRAY'),
+first AS (SELECT * FROM good WHERE len(list_filter(results, lambda r: json_type(r) <> 'OBJECT')) = 0
+          QUALIFY row_number() OVER (PARTITION BY search_term, batch ORDER BY n) = 1),
+res AS (SELECT search_term, batch, unnest(results) AS r, unnest(generate_series(1, len(results))) AS pos FROM first),
+last AS (SELECT search_term, batch, CAST(json_extract(r, '$.idx') AS BIGINT) AS idx,
+           arg_max(coalesce(upper({_STRIP.format(x="json_extract_string(r, '$.label')")}), ''), pos) AS lab,
+           arg_max(coalesce({_STRIP.format(x="json_extract_string(r, '$.reason')")}, ''), pos) AS rea FROM res GROUP BY ALL)
+SELECT c.search_term, CAST(t.term_rank AS INTEGER) AS term_rank, CAST(c.idx AS INTEGER) AS idx,
+  CASE WHEN l.lab IN ('PASS', 'FAIL') THEN l.lab ELSE 'UNCLEAR' END AS label,
+  CASE WHEN f.n IS NULL THEN 'No usable reply' WHEN l.idx IS NULL THEN 'Missing idx in model output'
+       WHEN l.rea = '' AND l.lab NOT IN ('PASS', 'FAIL', 'UNCLEAR') THEN 'Invalid label returned' ELSE l.rea END AS reason,
+  c.description, c.categories, CAST(coalesce(f.n, 5) AS INTEGER) AS attempts,
+  CASE coalesce(f.n, 5) WHEN 1 THEN 0 WHEN 2 THEN 2 WHEN 3 THEN 6 WHEN 4 THEN 14 ELSE 30 END AS wait_seconds
+FROM c JOIN chosen t USING (search_term) LEFT JOIN first f ON f.search_term = c.search_term AND f.batch = c.idx // 25
+LEFT JOIN last l ON l.search_term = c.search_term AND l.batch = c.idx // 25 AND l.idx = c.idx"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -722,4 +837,11 @@ SQL_BY_QUERY = {
     "label_batches": LABEL_BATCHES_SQL,
     "validate_rules": VALIDATE_RULES_SQL,
     "price_history_by_product": PRICE_HISTORY_BY_PRODUCT_SQL,
+    "link_retailer_products": LINK_RETAILER_PRODUCTS_SQL,
+    "retailer_price_comparison": RETAILER_PRICE_COMPARISON_SQL,
+    "product_dimension": PRODUCT_DIMENSION_SQL,
+    "exclusion_phrase_impact": EXCLUSION_PHRASE_IMPACT_SQL,
+    "gold_category_price_index": GOLD_CATEGORY_PRICE_INDEX_SQL,
+    "gold_lowest_unit_prices": GOLD_LOWEST_UNIT_PRICES_SQL,
+    "audit_chosen_terms": AUDIT_CHOSEN_TERMS_SQL,
 }

@@ -45,6 +45,8 @@ SILVER = _struct(
     ("canonical_category", S), ("bucket_key", S),
 )
 SILVER_COLUMNS = [f.name for f in SILVER.fields]
+# Silver rows that later rules rejected, with the checks they failed.
+QUARANTINE = T.StructType([*SILVER.fields, T.StructField("failed_checks", ARR_S)])
 SILVER_KEYS = ["snapshot_date", "location_id", "search_term", "product_id"]
 
 # Landed HTTP responses of the product API.

@@ -90,8 +90,3 @@ def union_retailers(feeds: list[DataFrame]) -> DataFrame:
     combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds)
     names = [f.name for f in SCRAPED_LISTINGS.fields]
     return combined.select(*[F.col(n) if n in combined.columns else F.lit(None).alias(n) for n in names])
-
-
-def feeds_by_site(conformed: DataFrame, sites: list[str]) -> list[DataFrame]:
-    """One feed per retailer site (the site list is the small set of configured retailers)."""
-    return [conformed.where(F.col("site") == s) for s in sites]

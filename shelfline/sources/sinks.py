@@ -61,6 +61,12 @@ def append_table(df: DataFrame, path: str, schema: T.StructType, required: list[
     rows.write.mode("append").partitionBy(partition_by).parquet(path)
 
 
+def gold_table(df: DataFrame, path: str, partition_by: str, keys: list[str]) -> DataFrame:
+    """Append a report to a gold table whose key columns are never NULL; the table read back."""
+    append_table(df, path, df.schema, [partition_by, *keys], partition_by, keys)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def clustered_by_date(df: DataFrame, cluster_by: list[str], date_column: str = "snapshot_date") -> DataFrame:
     """Lay rows out for a date-partitioned write: rebalanced by date, sorted by the cluster keys.
 
