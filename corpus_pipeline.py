@@ -17,7 +17,10 @@ from shelfline.session import staged
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language (no text or no letter) and fill in missing languages."""
+    """Drop documents without any language (no text or no letter) and fill in missing languages.
+
+    No other text is rejected, however unsure its language is. Without any labelled text, missing languages stay missing.
+    """
     small_batches(spark)
     if docs.where(F.col("lang").isNotNull() & language_id.has_letter(F.col("text"))).isEmpty():
         return docs.where(language_id.has_letter(F.col("text")))
@@ -40,7 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every text by its kind."""
+    """Replace personal data in every text by its kind. Null and empty texts stay as they are."""
     small_batches(spark)
     clean = docs.withColumn("text", personal_data.redact_personal_data(F.col("text")))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -62,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The SentencePiece ids of every document in the mix."""
+    """The SentencePiece ids of every document in the mix: null for a null text, none for an empty one."""
     small_batches(spark)
     ids = piece_tokens.encode_pieces(F.col("text"), tokenizer_file("piece_bpe_32k.model"))
     return docs.select("doc_id", "lang", "source", ids.alias("ids"), F.size(ids).alias("n_tokens"))
