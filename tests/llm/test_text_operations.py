@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import time
 import zlib
+from collections import Counter
 
 import pytest
 import xxhash
@@ -226,12 +228,49 @@ def test_language_of_held_out_texts(spark):
     assert {r.doc_id: r.f.lang for r in found if r.doc_id in (900, 901)} == {900: "und", 901: "und"}
 
 
-def test_scores_prefer_target_texts(spark):
-    rows = [(i, words(30, i) if i % 2 else words(30, i).translate(str.maketrans("abcdefgh", "ijklmnop"))) for i in range(60)]
-    docs = spark.createDataFrame(rows + [(90, None), (91, "")], "doc_id long, text string")
-    scores = {r.doc_id: r.score for r in domain_score.score_texts(docs, docs.where("doc_id % 4 = 1")).collect()}
+def plain_scores(texts, targets):
+    """Losses per word of each text by both models, counted anew from all other texts for each one."""
+    tokens = [[None, *(text or "").split()] for text in texts]
+
+    def loss(i, model):
+        others = [t for j, t in enumerate(tokens) if j != i and j in model]
+        one, two = Counter(w for t in others for w in t), Counter(p for t in others for p in zip(t, t[1:]))
+        n = sum(len(t) - 1 for t in others)
+        total = 0
+        for before, word in zip(tokens[i], tokens[i][1:]):
+            by_word = one[word] / max(n, 1)
+            by_pair = two[before, word] / one[before] if one[before] else by_word
+            total -= math.log2(0.4 * by_pair + 0.5 * by_word + 0.1 * 2**-20)
+        return total / (len(tokens[i]) - 1)
+
+    return [(len(t) - 1, *((loss(i, targets), loss(i, range(len(texts)))) if t[1:] else (None, None))) for i, t in enumerate(tokens)]
+
+
+def test_scores_match_plain_models(spark):
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("ab cd ef gh é ij kl mn".split(), k=rng.randint(1, 40))) for _ in range(80)]
+    texts += [texts[0], texts[0], "once only words", "ab " * 30_000, None, "", " \n", "a\tb\x0bc  d "]
+    targets = {i for i in range(len(texts)) if i % 3 == 0}
+    docs = documents(spark, texts)
+    named = spark.createDataFrame([(i,) for i in [*targets, *targets, 12345, None]], "doc_id long")
+    for pack_bytes in (1 << 20, 5000):
+        found = {r.doc_id: r for r in domain_score.score_texts(docs, named, pack_bytes=pack_bytes).collect()}
+        assert len(found) == len(texts)
+        for i, (n, target, background) in enumerate(plain_scores(texts, targets)):
+            assert found[i].n_tokens == n
+            assert (found[i].target_loss, found[i].background_loss) == pytest.approx((target, background)), i
+            assert found[i].score == (None if target is None else pytest.approx(background - target))
+
+
+def test_scores_prefer_target_texts_without_their_own_words(spark):
+    known = words(40, 1).split()
+    drawn = [" ".join(random.Random(i).choices(known, k=30)) for i in range(64)]
+    rows = [(i if i < 60 else None, text if i % 2 else text.upper()) for i, text in enumerate(drawn)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("pack", F.lit(1)).withColumn("bucket", F.lit(2))
+    found = domain_score.score_texts(docs, docs.where("doc_id % 4 = 1")).collect()
+    assert len(found) == 64
+    scores = {r.doc_id: r.score for r in found if r.doc_id is not None}
     assert min(scores[i] for i in range(1, 60, 2)) > max(scores[i] for i in range(0, 60, 2))
-    assert scores[90] is None and scores[91] is None
 
 
 def test_empty_tables_give_empty_results(spark):
