@@ -14,6 +14,7 @@ with its count, to the bucket that adds it up, and gets the totals over all pack
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -78,8 +79,17 @@ def _packed(numbers: np.ndarray) -> bytes:
     return np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T).tobytes()
 
 
-def _unpacked(data: pa.Scalar) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+def _unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _packed_counts(n: np.ndarray) -> bytes:
+    """Counts, which are mostly small, in about a bit each."""
+    return zlib.compress(_packed(n), 1)
+
+
+def _unpacked_counts(column: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([_unpacked(zlib.decompress(c.as_buffer())) for c in column]).astype(np.int64)
 
 
 def _gathered(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
@@ -111,8 +121,8 @@ def _send_counts(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
         parts = {b: slice(i, j) for b, (i, j) in enumerate(zip(ends, ends[1:])) if i < j}
         yield from _sent([rows["pack"][0].as_py()] * len(parts), list(parts),
                          grams=[_packed(np.diff(grams[p], prepend=np.uint64(0))) for p in parts.values()],
-                         n_all=[_packed(n_all[p]) for p in parts.values()],
-                         n_target=[_packed(n_target[p]) for p in parts.values()])
+                         n_all=[_packed_counts(n_all[p]) for p in parts.values()],
+                         n_target=[_packed_counts(n_target[p]) for p in parts.values()])
 
     return send
 
@@ -122,13 +132,13 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sent = _gathered(batches)
     if sent is None:
         return
-    grams = [np.cumsum(_unpacked(g), dtype=np.uint64) for g in sent["grams"]]
+    grams = [np.cumsum(_unpacked(g.as_buffer()), dtype=np.uint64) for g in sent["grams"]]
     ends = np.cumsum([len(g) for g in grams])[:-1]
     _, place = np.unique(np.concatenate(grams), return_inverse=True)
     totals = {}
     for name in ("n_all", "n_target"):
-        n = np.bincount(place, np.concatenate([_unpacked(c) for c in sent[name]]))
-        totals[name] = [_packed(t) for t in np.split(n[place], ends)]
+        n = np.bincount(place, _unpacked_counts(sent[name]))
+        totals[name] = [_packed_counts(t) for t in np.split(n[place], ends)]
     yield from _sent(sent["pack"].to_pylist(), sent["bucket"].to_pylist(), **totals)
 
 
@@ -168,7 +178,7 @@ def _score_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     own_tokens, own_pairs = _own_counts(pack.text, token, len(grams)), _own_counts(text, pair, len(grams))
     losses = {}
     for model, counted in (("target", pack.is_target), ("all", everything)):
-        n = np.concatenate([_unpacked(c) for c in totals[f"n_{model}"]]).astype(np.int64)
+        n = _unpacked_counts(totals[f"n_{model}"])
         bits = _bits(n[token] - own_tokens * counted[pack.text], n[pair] - own_pairs * counted[text], pack.word,
                      (n[0] - pack.n_words * counted)[text])
         mean = np.bincount(text, bits, len(everything)) / np.maximum(pack.n_words, 1)
