@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfline.functions.text import strip_ws
+from shelfline.functions.text import strip_ws, text_norm
+from shelfline.operators.matching import attach_rules, with_description_norm
+from shelfline.session import staged
 
 CANDIDATE_LIMIT = 1000
 BATCH_SIZE = 25
@@ -279,3 +281,36 @@ def word_labeler(term: str, rows: list[dict]) -> str:
         results.append({"idx": r["idx"], "label": label, "reason": reason})
     return json.dumps({"results": results})
 
+
+
+def suggest_exclusion_phrases(verdicts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Words and word pairs of a term's FAIL descriptions that no PASS description and not the term itself contains.
+
+    As exclusion phrases of the term's rule they would reject ``fail_rows`` and ``unclear_rows`` of the audited rows
+    and none that passed. Descriptions are compared in the form that the rule's exclusions see.
+
+    An audit has at most ``CANDIDATE_LIMIT`` rows per term, so each term's descriptions fit in one row.
+    """
+    cleaned = with_description_norm(attach_rules(verdicts, rules)).select("search_term", "label", "description_norm")
+
+    def described(label: str) -> F.Column:
+        return F.collect_list(F.when(F.col("label") == label, F.col("description_norm")))
+
+    # No phrase has a line end, so none is found across two descriptions.
+    terms = staged(cleaned.groupBy("search_term").agg(
+        described("FAIL").alias("failed"), described("UNCLEAR").alias("unclear"), F.array_join(described("PASS"), "\n").alias("passed")),
+        "audited-descriptions")
+
+    def phrases(description: F.Column) -> F.Column:
+        words = F.filter(F.split(description, " "), lambda w: w != "")
+        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+
+    def rows_with(descriptions: str, phrase: F.Column) -> F.Column:
+        return F.size(F.filter(descriptions, lambda d: d.contains(phrase))).cast("long")
+
+    offered = F.array_distinct(F.flatten(F.transform("failed", phrases)))
+    fitting = F.filter(offered, lambda p: ~F.col("passed").contains(p) & ~F.col("term_text").contains(p))
+    counted = F.transform(fitting, lambda p: F.struct(
+        p.alias("phrase"), rows_with("failed", p).alias("fail_rows"), rows_with("unclear", p).alias("unclear_rows")))
+    return terms.withColumn("term_text", text_norm("search_term")).select("search_term", F.inline(counted))

@@ -110,3 +110,34 @@ def coverage_gaps(missing: DataFrame, never: DataFrame) -> DataFrame:
     """Every gap term with its gap kind (no cut)."""
     return (missing.select(F.lit("missing_from_silver").alias("gap"), "term")
             .unionByName(never.select(F.lit("never_collected").alias("gap"), "term")))
+
+
+def search_term_priority(silver: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Catalogue terms in the order in which each adds the most products to those already found.
+
+    ``rank`` is NULL for terms that add none: dropping their searches loses no product. Ties take the least term.
+
+    A term that leads in all of its remaining products keeps them whatever else is taken, so every round settles all
+    such terms at once. Products found by the same terms count together; what reaches the driver are catalogue terms.
+    """
+    found = silver.where("product_id is not null").select(key_norm("search_term").alias("term"), "product_id").distinct()
+    groups = staged(found.groupBy("product_id").agg(F.array_sort(F.collect_set("term")).alias("terms")).groupBy("terms").agg(
+        F.count("*").alias("n")), "products-by-terms")
+    settled: dict[str, int] = {}
+    while True:
+        taken = F.array(*[F.lit(t) for t in settled]).cast("array<string>")
+        each = groups.where(~F.arrays_overlap("terms", taken)).select("terms", "n", F.explode("terms").alias("term"))
+        gains = each.groupBy("term").agg(F.sum("n").alias("gain"))
+        leaders = each.join(gains, "term").groupBy("terms").agg(
+            F.first("n").alias("n"), F.min(F.struct((-F.col("gain")).alias("less"), "term")).alias("leader"))
+        leading = leaders.groupBy("leader").agg(F.sum("n").alias("led")).where(F.col("led") == -F.col("leader.less"))
+        new = {r.term: r.led for r in leading.select("leader.term", "led").collect()}
+        if not new:
+            break
+        settled |= new
+    order = sorted(settled, key=lambda t: (-settled[t], t))
+    ranked = silver.sparkSession.createDataFrame([(t, i + 1, settled[t]) for i, t in enumerate(order)], "term string, rank int, new_products long")
+    totals = groups.select("n", F.explode("terms").alias("term")).groupBy("term").agg(F.sum("n").alias("products"))
+    return catalogue.join(totals, "term", "left").join(ranked, "term", "left").select(
+        F.col("term").alias("search_term_norm"), "rank", F.coalesce("products", F.lit(0)).alias("products"),
+        F.coalesce("new_products", F.lit(0)).alias("new_products"))

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import key_norm, strip_ws
+from shelfline.functions.text import key_norm, strip_ws, utc_date
 from shelfline.operators.linking import with_price
+from shelfline.operators.silver import latest_per_key
 
 PRODUCT_ATTRIBUTES = ["upc", "brand", "description", "categories", "size", "temperature", "snap_eligible"]
 
@@ -67,6 +68,13 @@ def lowest_unit_prices(silver: DataFrame) -> DataFrame:
                         "products", "lowest.location_id", "lowest.product_id")
 
 
+def monthly_prices(silver: DataFrame, item: list[str]) -> DataFrame:
+    """The mean of each item's daily prices per month; a day's price is that of its newest row (ties: the highest)."""
+    daily = with_price(silver).where("product_id is not null").groupBy(*item, "snapshot_date").agg(
+        F.max(F.struct("ingestion_ts", "price")).alias("newest"))
+    return daily.groupBy(*item, F.trunc("snapshot_date", "month").alias("month")).agg(F.avg("newest.price").alias("price"))
+
+
 def category_price_index(silver: DataFrame) -> DataFrame:
     """A monthly price index per catalogue bucket that compares only the same products in the same stores.
 
@@ -74,9 +82,7 @@ def category_price_index(silver: DataFrame) -> DataFrame:
     changes of what both months priced; the first one is 100.
     """
     item = ["bucket_key", "location_id", "product_id"]
-    daily = with_price(silver).where("product_id is not null").groupBy(*item, "snapshot_date").agg(
-        F.max(F.struct("ingestion_ts", "price")).alias("newest"))
-    monthly = daily.groupBy(*item, F.trunc("snapshot_date", "month").alias("month")).agg(F.avg("newest.price").alias("price"))
+    monthly = monthly_prices(silver, item)
     # One row per bucket and month: as many as the calendar has.
     by_month = Window.partitionBy("bucket_key").orderBy("month")
     months = monthly.groupBy("bucket_key", "month").agg(F.count("*").alias("store_products")).withColumn(
@@ -90,3 +96,57 @@ def category_price_index(silver: DataFrame) -> DataFrame:
     chained = F.exp(F.sum(F.coalesce("change", F.lit(0.0))).over(by_month)) * 100
     return months.join(compared, ["bucket_key", "month", "before"], "left").select(
         "bucket_key", "month", "store_products", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), chained.alias("price_index"))
+
+
+def store_periods(stores: DataFrame) -> DataFrame:
+    """The record of each store that holds from ``from_date`` until the day before ``until_date`` (NULL: still)."""
+    daily = stores.groupBy("location_id", utc_date("snapshot_ts").alias("from_date")).agg(
+        F.max(F.struct("snapshot_ts", "chain", "zipcode")).alias("last"))
+    following = F.lead("from_date").over(Window.partitionBy("location_id").orderBy("from_date"))
+    return daily.select("location_id", "from_date", following.alias("until_date"),
+                        F.col("last.snapshot_ts").alias("store_snapshot_ts"), "last.chain", "last.zipcode")
+
+
+def price_facts(silver: DataFrame, dimension: DataFrame, periods: DataFrame) -> DataFrame:
+    """One price per day, store and product, with the product version and the store record valid on that day.
+
+    The price is that of the newest row, whichever term found it (ties: the highest). ``dimension`` is the result of
+    ``product_dimension`` and ``periods`` that of ``store_periods``. Facts of stores without a record by that day have NULLs.
+    """
+    found = silver.where("product_id is not null").groupBy("snapshot_date", "location_id", "product_id").agg(
+        F.max(F.struct("ingestion_ts", "price")).alias("newest"), F.count_distinct(key_norm("search_term")).alias("terms"))
+    day = F.col("snapshot_date")
+    versions = dimension.select(F.col("product_id").alias("versioned"), F.col("version").alias("product_version"), "valid_from", "valid_to")
+    valid = (F.col("product_id") == F.col("versioned")) & (day >= F.col("valid_from")) & (F.col("valid_to").isNull() | (day <= F.col("valid_to")))
+    facts = found.join(versions, valid)
+    known = periods.withColumnRenamed("location_id", "store")
+    held = (F.col("location_id") == F.col("store")) & (day >= F.col("from_date")) & (
+        F.col("until_date").isNull() | (day < F.col("until_date")))
+    return facts.join(known, held, "left").select(
+        "snapshot_date", "location_id", "product_id", F.col("newest.price").alias("price"), "terms", "product_version",
+        "store_snapshot_ts", "chain", "zipcode")
+
+
+def sale_periods(silver: DataFrame) -> DataFrame:
+    """The sales of each product in each store: unbroken sequences of observed days with a promo price below the regular one.
+
+    Both prices come from the stored payload. A day counts with its newest row that has a regular price above 0.
+    Days without an observation do not end a sale.
+    """
+    first = F.get(F.from_json("raw", "struct<items: array<struct<price: struct<regular: double, promo: double>>>>").getField("items"), 0)
+    price = first.getField("price")
+    item = ["location_id", "product_id"]
+    priced = silver.where("product_id is not null").select(
+        *item, "snapshot_date", "ingestion_ts", "raw", price["regular"].alias("regular"), price["promo"].alias("promo")).where(
+        (F.col("regular") > 0) & (F.col("regular") < float("inf")))
+    days = latest_per_key(priced, [*item, "snapshot_date"], [F.col("ingestion_ts").desc(), F.col("raw").desc()])
+    by_day = Window.partitionBy(*item).orderBy("snapshot_date")
+    on_sale = F.coalesce((F.col("promo") > 0) & (F.col("promo") < F.col("regular")), F.lit(False))
+    marked = days.select(*item, "snapshot_date", "regular", "promo", on_sale.alias("on_sale"),
+                         F.lead("snapshot_date").over(by_day).isNull().alias("is_last"))
+    # Days on sale with equally many other days before them belong together.
+    sequence = F.count_if(~F.col("on_sale")).over(by_day)
+    return marked.withColumn("sequence", sequence).where("on_sale").groupBy(*item, "sequence").agg(
+        F.min("snapshot_date").alias("sale_start"), F.max("snapshot_date").alias("sale_end"), F.count("*").alias("observed_days"),
+        F.min("promo").alias("lowest_promo_price"), F.max(1 - F.col("promo") / F.col("regular")).alias("highest_discount"),
+        F.max("is_last").alias("is_open")).drop("sequence")

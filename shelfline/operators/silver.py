@@ -7,6 +7,8 @@ for, newest per (snapshot_date, location_id, search_term, product_id).
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,6 +92,41 @@ def merge_upsert(target: DataFrame, source: DataFrame, keys: list[str] | None =
     return kept.select(*cols).unionByName(source.select(*cols))
 
 
+def silver_drift(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Keys by which a stored silver table differs from a fresh one: ``missing``, ``surplus`` or ``changed`` rows.
+
+    ``changed_columns`` names the differing columns of a changed row. NULLs equal each other, in keys too.
+    """
+    others = [c for c in SILVER_COLUMNS if c not in SILVER_KEYS]
+    old = stored.select(*[F.col(k).alias(f"old_{k}") for k in SILVER_KEYS], F.struct(*others).alias("old"))
+    new = fresh.select(*SILVER_KEYS, F.struct(*others).alias("new"))
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in SILVER_KEYS])
+    differing = F.filter(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in others]), lambda c: c.isNotNull())
+    missing, surplus = F.col("old").isNull(), F.col("new").isNull()
+    compared = new.join(old, same_key, "full").select(
+        *[F.coalesce(k, f"old_{k}").alias(k) for k in SILVER_KEYS],
+        F.when(missing, "missing").when(surplus, "surplus").otherwise("changed").alias("difference"),
+        F.when(missing | surplus, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        F.col("old.ingestion_ts").alias("stored_ts"), F.col("new.ingestion_ts").alias("fresh_ts"))
+    return compared.where((F.col("difference") != "changed") | (F.size("changed_columns") > 0))
+
+
+RETAILER_SILVER_KEYS = ["snapshot_date", "site", "zipcode", "search_term", "product_name"]
+
+
+def retailer_silver(scraped: DataFrame, rules: DataFrame) -> DataFrame:
+    """Scraped listings that pass the rule of their search term, newest per day, site, zipcode, term and product name.
+
+    ``scraped`` has the scraped listings schema; its product names and categories are matched like those of API listings.
+    As in ``build_silver``, the filter runs before the choice of the newest row.
+    """
+    scored = score_listings(scraped.withColumn("description", F.col("product_name")).withColumn("categories", F.col("category")), rules)
+    newest = [F.col(c).desc_nulls_last() for c in (
+        "ingestion_ts", "scraped_at", "product_url", "price", "store_name", "category", "raw")]
+    return latest_per_key(scored.where("kept"), RETAILER_SILVER_KEYS, newest).select(
+        *scraped.columns, F.col("expected_category").alias("canonical_category"), "bucket_key")
+
+
 def lookback_filter(df: DataFrame, as_of: dt.date | str | None, days: int | None = 14) -> DataFrame:
     """Rows with ``snapshot_date`` on or after ``as_of - days``; later dates stay.
 

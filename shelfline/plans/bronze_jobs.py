@@ -13,12 +13,13 @@ from shelfline.schemas import (
     BASKET_SNAPSHOT,
     LISTINGS,
     LISTINGS_REQUIRED,
+    PRODUCT_MASTER,
     SCRAPED_LISTINGS,
     SPEC_LISTINGS,
     STORE_SNAPSHOTS,
 )
 from shelfline.session import staged
-from shelfline.sources.responses import explode_responses, failed_runs, listings_from_responses
+from shelfline.sources.responses import explode_responses, failed_runs, listings_from_responses, product_master
 from shelfline.sources.scraped import conform_scraped
 from shelfline.sources.sinks import append_table, write_jsonl_by_day
 from shelfline.sources.tables import read_parquet_table
@@ -53,6 +54,17 @@ def daily_bronze_ingest(spark: SparkSession, responses: DataFrame, bronze_path:
     return read_parquet_table(spark, bronze_path, LISTINGS)
 
 
+def product_master_ingest(spark: SparkSession, responses: DataFrame, path: str) -> DataFrame:
+    """Append the products that each run saw to the product master table, partitioned by the UTC day of the run; the table read back.
+
+    A product without run, run time, source, id or record fails the whole write and leaves the table as it was.
+    """
+    products = product_master(responses).withColumn("ingestion_date", utc_date("ingestion_ts"))
+    append_table(products, path, PRODUCT_MASTER, ["run_id", "ingestion_ts", "source", "product_id", "raw", "ingestion_date"],
+                 "ingestion_date", ["run_id", "product_id"])
+    return read_parquet_table(spark, path, PRODUCT_MASTER)
+
+
 def store_location_snapshots(spark: SparkSession, stores: DataFrame, path: str) -> DataFrame:
     """Append store location snapshots to a table partitioned by their UTC day; the table read back.
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfline.functions import text
-from shelfline.operators import audit, basket, catalog, coverage, gold, linking, matching, silver, summaries
+from shelfline.operators import audit, basket, catalog, coverage, gold, linking, matching, silver, store_levels, summaries
 from shelfline.plans import audit_jobs, bronze_jobs, silver_jobs
 from shelfline.schemas import BASKET_PRICE_INDEX, BASKET_SNAPSHOT, LISTING_COLUMNS, LISTINGS, SILVER, SILVER_KEYS
 from shelfline.session import fresh_path, staged
@@ -281,6 +281,25 @@ def gold_category_price_index(spark: SparkSession, root: str) -> DataFrame:
                             "month", ["bucket_key"])
 
 
+def gold_price_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily prices with the product version and store record valid that day, written as a fact table and read back."""
+    found = staged(_silver(spark, root).select(*SILVER_KEYS, "ingestion_ts", "price", *gold.PRODUCT_ATTRIBUTES), "silver")
+    facts = gold.price_facts(found, staged(gold.product_dimension(found), "product-dimension"),
+                             staged(gold.store_periods(_t(spark, root, "stores")), "store-periods"))
+    return sinks.gold_table(facts, fresh_path(spark, "price-facts"), "snapshot_date", ["location_id", "product_id", "product_version"])
+
+
+def gold_sale_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Sales of each product in each store with their dates and discount, written as a gold table and read back."""
+    return staged(gold.sale_periods(_silver(spark, root)), "sale-periods")
+
+
+def gold_store_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    """The monthly price level of each store against those it shares products with, written as a gold table and read back."""
+    return sinks.gold_table(store_levels.store_price_levels(_silver(spark, root)), fresh_path(spark, "store-price-levels"),
+                            "month", ["location_id", "store_group"])
+
+
 def link_retailer_products(spark: SparkSession, root: str) -> DataFrame:
     """The most similar silver product for each scraped product name."""
     return linking.link_products(_t(spark, root, "scraped_records"), _silver(spark, root))
@@ -334,6 +353,11 @@ def append_bronze(spark: SparkSession, root: str) -> DataFrame:
     return read_parquet_table(spark, path, LISTINGS)
 
 
+def product_master_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Every product that each run saw, appended to an empty product master table and read back."""
+    return bronze_jobs.product_master_ingest(spark, _t(spark, root, "api_responses"), fresh_path(spark, "product-master")).drop("ingestion_date")
+
+
 def ingest_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per collection run: responses, failures, hits, stores and terms."""
     return summaries.ingest_summary(_t(spark, root, "api_responses"))
@@ -449,6 +473,12 @@ def scraped_price_parse(spark: SparkSession, root: str) -> DataFrame:
                             *scraped.parse_price_text("price"))
 
 
+def retailer_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Scraped listings that match their search term's rule, written as a silver table and read back."""
+    matched = silver.retailer_silver(conform_scraped(spark, root), _rules(spark, root))
+    return sinks.gold_table(matched, fresh_path(spark, "retailer-silver"), "snapshot_date", silver.RETAILER_SILVER_KEYS[1:])
+
+
 def pending_collections(spark: SparkSession, root: str) -> DataFrame:
     """Retailer-zipcode pairs still to scrape on each day of the collection window."""
     return summaries.pending_collections(_t(spark, root, "retailer_targets"),
@@ -510,6 +540,11 @@ def coverage_listing(spark: SparkSession, root: str) -> DataFrame:
                                      coverage.terms_never_collected(cat, b))
 
 
+def search_term_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue terms by the products that each adds to those already found."""
+    return coverage.search_term_priority(_silver(spark, root), coverage.catalogue_terms(_t(spark, root, "term_buckets")))
+
+
 def coverage_audit(spark: SparkSession, root: str) -> DataFrame:
     """The coverage audit job over the silver table the daily job writes."""
     silver_table = daily_silver_upsert(spark, root)
@@ -563,6 +598,11 @@ def audit_chosen_terms(spark: SparkSession, root: str) -> DataFrame:
                                          _t(spark, root, "label_replies"), fresh_path(spark, "audit"), AUDIT_RUN_TS)
 
 
+def suggest_exclusion_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """Phrases of listings labelled FAIL that would exclude no listing labelled PASS."""
+    return audit.suggest_exclusion_phrases(relevance_audit(spark, root), _rules(spark, root))
+
+
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Verdict counts per catalogue term."""
     return audit.audit_summary(_audit_terms(spark, root), reconcile_verdicts(spark, root))

@@ -767,6 +767,74 @@ SELECT c.search_term, CAST(t.term_rank AS INTEGER) AS term_rank, CAST(c.idx AS I
 FROM c JOIN chosen t USING (search_term) LEFT JOIN first f ON f.search_term = c.search_term AND f.batch = c.idx // 25
 LEFT JOIN last l ON l.search_term = c.search_term AND l.batch = c.idx // 25 AND l.idx = c.idx"""
 
+_DIMENSION = PRODUCT_DIMENSION_SQL.removeprefix(f"WITH {SILVER_CTE},")
+GOLD_PRICE_FACTS_SQL = f"""WITH {SILVER_CTE},
+dim AS (WITH {_DIMENSION}),
+f AS (SELECT *, {_key('search_term')} AS k FROM silver WHERE product_id IS NOT NULL),
+counted AS (SELECT snapshot_date, location_id, product_id, count(DISTINCT k) AS terms FROM f GROUP BY ALL),
+p AS (SELECT snapshot_date, location_id, product_id, price FROM f
+      QUALIFY row_number() OVER (PARTITION BY snapshot_date, location_id, product_id ORDER BY ingestion_ts DESC, price DESC NULLS LAST) = 1),
+held AS (SELECT p.snapshot_date, p.location_id, p.product_id, t.snapshot_ts, t.chain, t.zipcode
+      FROM p JOIN stores t ON t.location_id = p.location_id AND CAST(timezone('UTC', t.snapshot_ts) AS DATE) <= p.snapshot_date
+      QUALIFY row_number() OVER (PARTITION BY p.snapshot_date, p.location_id, p.product_id ORDER BY t.snapshot_ts DESC) = 1)
+SELECT snapshot_date, location_id, product_id, price, terms,
+       (SELECT max(d.version) FROM dim d WHERE d.product_id = p.product_id AND d.valid_from <= p.snapshot_date) AS product_version,
+       held.snapshot_ts AS store_snapshot_ts, held.chain, held.zipcode
+FROM p JOIN counted USING (snapshot_date, location_id, product_id) LEFT JOIN held USING (snapshot_date, location_id, product_id)"""
+
+GOLD_SALE_PERIODS_SQL = f"""WITH {SILVER_CTE},
+r AS (SELECT *, CASE WHEN json_type(raw, '$.items[0].price.regular') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                     THEN CAST(json_extract(raw, '$.items[0].price.regular') AS DOUBLE) END AS regular,
+             CASE WHEN json_type(raw, '$.items[0].price.promo') IN ('DOUBLE', 'UBIGINT', 'BIGINT')
+                  THEN CAST(json_extract(raw, '$.items[0].price.promo') AS DOUBLE) END AS promo
+      FROM silver WHERE product_id IS NOT NULL),
+o AS (SELECT *, coalesce(promo > 0 AND promo < regular, false) AS sale FROM r WHERE regular > 0
+      QUALIFY row_number() OVER (PARTITION BY location_id, product_id, snapshot_date ORDER BY ingestion_ts DESC, raw DESC) = 1),
+b AS (SELECT *, sale AND NOT coalesce(lag(sale) OVER w, false) AS starts, max(snapshot_date) OVER (PARTITION BY location_id, product_id) AS newest
+      FROM o WINDOW w AS (PARTITION BY location_id, product_id ORDER BY snapshot_date)),
+g AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY location_id, product_id ORDER BY snapshot_date) AS k FROM b)
+SELECT location_id, product_id, min(snapshot_date) AS sale_start, max(snapshot_date) AS sale_end, count(*) AS observed_days,
+       min(promo) AS lowest_promo_price, max(1 - promo / regular) AS highest_discount, max(snapshot_date) = any_value(newest) AS is_open
+FROM g WHERE sale GROUP BY location_id, product_id, k"""
+
+RETAILER_SILVER_SQL = f"""WITH {RULES_CTE},
+conformed AS ({_CONFORM}),
+named AS (SELECT *, product_name AS description, category AS categories FROM conformed),{scored_cte('named')}
+SELECT snapshot_date, site, zipcode, category, search_term, product_name, price, product_url, store_name, scraped_at, ingestion_ts, raw,
+       expected_category AS canonical_category, bucket_key
+FROM scored WHERE kept
+QUALIFY row_number() OVER (PARTITION BY snapshot_date, site, zipcode, search_term, product_name
+  ORDER BY ingestion_ts DESC NULLS LAST, scraped_at DESC NULLS LAST, product_url DESC, price DESC NULLS LAST, store_name DESC NULLS LAST,
+           category DESC) = 1"""
+
+PRODUCT_MASTER_INGEST_SQL = f"""WITH {_RUNS_CTE},
+looked AS (SELECT DISTINCT run_id, run_ts, response_id, CAST(json_extract(body, '$.data') AS VARCHAR) AS product_json FROM ok
+           WHERE endpoint = 'details' AND status = 200 AND json_valid(body) AND json_type(CAST(body AS JSON), '$.data') = 'OBJECT'),
+seen AS (SELECT run_id, run_ts, response_id, position, 'search' AS source, search_term AS st, product_json FROM hits
+         UNION ALL SELECT run_id, run_ts, response_id, 0, 'details', NULL, product_json FROM looked),
+ids AS (SELECT *, {_field('$.productId')} AS pid FROM seen WHERE {_field('$.productId')} IS NOT NULL),
+terms AS (SELECT run_id, pid, st FROM ids WHERE source = 'search'
+          QUALIFY row_number() OVER (PARTITION BY run_id, pid ORDER BY response_id DESC, position) = 1),
+best AS (SELECT * FROM ids QUALIFY row_number() OVER (PARTITION BY run_id, pid ORDER BY source, response_id DESC, position) = 1)
+SELECT run_id, run_ts AS ingestion_ts, source, terms.st AS search_term, pid AS product_id, {_field('$.upc')} AS upc, {_field('$.brand')} AS brand,
+  {_field('$.description')} AS description, TRY_CAST(json_extract(product_json, '$.categories') AS VARCHAR[]) AS categories,
+  {_field('$.items[0].size')} AS size, {_field('$.temperature.indicator')} AS temperature,
+  CASE WHEN {_field('$.description')} ILIKE '%made with organic%' THEN 'made with organic' WHEN {_field('$.description')} ILIKE '%organic%' THEN 'organic' END
+    AS organic_claim,
+  regexp_matches(lower(concat_ws(' ', {_field('$.description')}, {_field('$.nutritionInformation[0].ingredientStatement')})), '\\bnon[^a-z0-9]+gmo\\b') AS non_gmo,
+  {_field('$.snapEligible', 'BOOLEAN')} AS snap_eligible, product_json AS raw
+FROM best LEFT JOIN terms USING (run_id, pid)"""
+
+SUGGEST_EXCLUSION_PHRASES_SQL = f"""WITH {_VERDICTS},
+audited AS (SELECT * FROM verdicts),{scored_cte('audited', 'audit_')},
+w AS (SELECT search_term, list_filter(string_split(description_norm, ' '), lambda x: x <> '') AS ws FROM audit_scored WHERE label = 'FAIL'),
+i AS (SELECT search_term, ws, unnest(generate_series(1, len(ws))) AS i FROM w),
+offered AS (SELECT search_term, ws[i] AS phrase FROM i UNION SELECT search_term, ws[i] || ' ' || ws[i + 1] FROM i WHERE i < len(ws))
+SELECT o.search_term, o.phrase, count(*) FILTER (WHERE a.label = 'FAIL') AS fail_rows, count(*) FILTER (WHERE a.label = 'UNCLEAR') AS unclear_rows
+FROM offered o JOIN audit_scored a ON a.search_term = o.search_term AND contains(a.description_norm, o.phrase)
+WHERE NOT contains({_text('o.search_term')}, o.phrase)
+GROUP BY ALL HAVING count(*) FILTER (WHERE a.label = 'PASS') = 0"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 SQL_BY_QUERY = {
     "normalize_text": NORMALIZE_TEXT_SQL,
@@ -844,4 +912,9 @@ SQL_BY_QUERY = {
     "gold_category_price_index": GOLD_CATEGORY_PRICE_INDEX_SQL,
     "gold_lowest_unit_prices": GOLD_LOWEST_UNIT_PRICES_SQL,
     "audit_chosen_terms": AUDIT_CHOSEN_TERMS_SQL,
+    "gold_price_facts": GOLD_PRICE_FACTS_SQL,
+    "gold_sale_periods": GOLD_SALE_PERIODS_SQL,
+    "retailer_silver": RETAILER_SILVER_SQL,
+    "product_master_ingest": PRODUCT_MASTER_INGEST_SQL,
+    "suggest_exclusion_phrases": SUGGEST_EXCLUSION_PHRASES_SQL,
 }

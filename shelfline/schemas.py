@@ -106,6 +106,13 @@ STORE_SNAPSHOTS = _struct(
     ("snapshot_date", DATE), ("snapshot_ts", TS), ("location_id", S), ("raw_payload", S),
     ("source", S), ("ingestion_run_id", S),
 )
+# Every product that a collection run saw, once per run.
+PRODUCT_MASTER = _struct(
+    ("run_id", L), ("ingestion_ts", TS), ("source", S), ("search_term", S), ("product_id", S),
+    ("upc", S), ("brand", S), ("description", S), ("categories", ARR_S), ("size", S),
+    ("temperature", S), ("organic_claim", S), ("non_gmo", B), ("snap_eligible", B), ("raw", S),
+    ("ingestion_date", DATE),
+)
 RETAILER_TARGETS = _struct(("retailer", S), ("zipcodes", ARR_S))
 BASKET_SPECS = _struct(
     ("canonical_product_id", S), ("search_term", S), ("expected_category", S),

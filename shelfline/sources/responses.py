@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.functions.text import utc_date
+from shelfline.functions.text import token_norm, utc_date
 from shelfline.schemas import LISTING_COLUMNS, PRODUCT
 from shelfline.session import staged
 
@@ -21,6 +21,7 @@ SEARCH = "search"
 DETAILS = "details"
 # Hits per search request the daily collection keeps.
 LISTING_HITS = 25
+ORGANIC_CLAIM = r"\b(?:100% organic|made with organic|organic)\b"
 
 _SEARCH_BODY = "struct<data: array<string>>"
 
@@ -127,6 +128,33 @@ def listings_from_responses(responses: DataFrame, hits_per_search: int = LISTING
     return flatten_listings(top_hits(explode_responses(responses), hits_per_search))
 
 
+def product_master(responses: DataFrame) -> DataFrame:
+    """Every product that a run saw, once per run, as its last details response describes it or else its last search hit.
+
+    ``source`` tells which of the two. ``search_term`` is that of the last hit. ``organic_claim`` is the claim as worded in the
+    description, ``non_gmo`` whether description or ingredients make that claim. Failed runs have no products.
+    """
+    runs = run_table(responses)
+    hits = explode_responses(responses, runs).select(
+        "run_id", "run_ts", "response_id", (-F.col("position")).alias("place"), F.lit(False).alias("detailed"), "search_term", "product_json")
+    answered = with_runs(responses.where((F.col("endpoint") == DETAILS) & (F.col("status") == 200)), runs)
+    details = answered.select(
+        "run_id", "run_ts", "response_id", F.lit(0).alias("place"), F.lit(True).alias("detailed"), F.lit(None).cast("string").alias("search_term"),
+        F.from_json("body", "struct<data: string>").getField("data").alias("product_json")).where(F.ltrim("product_json").startswith("{"))
+    seen = hits.unionByName(details).withColumn("id", F.get_json_object("product_json", "$.productId")).where("id is not null")
+    last = seen.groupBy("run_id", "run_ts", "id").agg(
+        F.max(F.struct("detailed", "response_id", "place", "product_json")).alias("record"),
+        F.max(F.when(~F.col("detailed"), F.struct("response_id", "place", "search_term"))).alias("hit"))
+    parsed = last.withColumn("product", F.from_json("record.product_json", PRODUCT))
+    fields = parsed.select("run_id", "run_ts", "record", "hit", "product", *product_fields(F.col("product")))
+    claims = token_norm(F.concat_ws(" ", "description", "ingredient_statement"))
+    return fields.select(
+        "run_id", F.col("run_ts").alias("ingestion_ts"), F.when(F.col("record.detailed"), DETAILS).otherwise(SEARCH).alias("source"),
+        "hit.search_term", "product_id", "upc", "brand", "description", F.col("product.categories").alias("categories"), "size", "temperature",
+        F.nullif(F.regexp_extract(F.lower("description"), ORGANIC_CLAIM, 0), F.lit("")).alias("organic_claim"),
+        claims.rlike(r"\bnon gmo\b").alias("non_gmo"), "snap_eligible", F.col("record.product_json").alias("raw"))
+
+
 def effective_price(details: DataFrame) -> DataFrame:
     """Price of each product-details response: regular price, else the promo price.
 

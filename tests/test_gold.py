@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.operators import audit, catalog, gold, linking
+from shelfline.operators import audit, catalog, coverage, gold, linking, silver, store_levels
 from shelfline.plans import audit_jobs, silver_jobs
 from shelfline.schemas import SILVER
 from shelfline.session import fresh_path
@@ -78,3 +78,75 @@ def test_purge_of_a_whole_day(spark):
         assert sorted((r.snapshot_date.day, r.product_id or "") for r in moved.collect()) == [(1, ""), (1, "a"), (2, "b")]
         assert moved.where(F.concat_ws(",", "failed_checks") != "exclusion").isEmpty()
         assert [(r.snapshot_date.day, r.product_id) for r in read_parquet_table(spark, path, SILVER).collect()] == [(2, "a")]
+
+
+def test_store_levels_fit_best(spark):
+    import numpy as np
+
+    draw = np.random.default_rng(3)
+    stores = [f"s{i:02}" for i in range(12)]
+    # Stores 0 to 5 form a chain, 6 to 9 share many products, 10 and 11 share none.
+    sold = {f"chain{i}": stores[i:i + 2] for i in range(5)} | {f"p{i}": list(draw.choice(stores[6:10], 3, replace=False)) for i in range(40)}
+    sold |= {"only10": ["s10"], "only11": ["s11"], "also11": ["s11"]}
+    prices = [(s, p, float(draw.uniform(1, 9))) for p, where in sold.items() for s in where]
+    at = dt.datetime(2025, 3, 1)
+    rows = [(at.date().replace(month=m), s, "t", p, price * m, at) for s, p, price in prices for m in (3, 4)]
+    rows += [(at.date(), "s10", "t", None, 5.0, at), (at.date(), "s10", "t", "free", 0.0, at), (at.date(), "s10", "t", "odd", math.nan, at)]
+    schema = "snapshot_date date, location_id string, search_term string, product_id string, price double, ingestion_ts timestamp"
+    got = {(r.month.month, r.location_id): r for r in store_levels.store_price_levels(spark.createDataFrame(rows + rows[:9], schema)).collect()}
+
+    products = sorted(sold)
+    system = np.zeros((len(prices), len(stores) + len(products)))
+    for row, (s, p, _) in zip(system, prices):
+        row[[stores.index(s), len(stores) + products.index(p)]] = 1
+    number = np.linalg.lstsq(system, np.log([price for *_, price in prices]), rcond=None)[0][:len(stores)]
+    groups = [range(6), range(6, 10), [10], [11]]
+    assert len(got) == 24
+    for members in groups:
+        for i in members:
+            want = 100 * np.exp(number[i] - np.mean(number[list(members)]))
+            for month in (3, 4):
+                r = got[month, stores[i]]
+                assert r.store_group == stores[members[0]] and r.products == sum(s == stores[i] for s, *_ in prices)
+                assert math.isclose(r.price_level, want, rel_tol=1e-9)
+    assert store_levels.store_price_levels(spark.createDataFrame([], schema)).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_search_priority_takes_the_best_term_each_time(spark, seed):
+    import random
+
+    draw = random.Random(seed)
+    found = {f"t{i:02}": {f"p{draw.randint(0, 80)}" for _ in range(draw.randint(1, 14))} for i in range(30)}
+    rows = [(draw.choice([t, f" {t.upper()} "]), p) for t, products in found.items() for p in products] + [("t00", None)]
+    catalogue = [(t,) for t in [*found, "unused"]]
+    got = {tuple(r) for r in coverage.search_term_priority(
+        spark.createDataFrame(rows * 2, "search_term string, product_id string"), spark.createDataFrame(catalogue, "term string")).collect()}
+    want, seen, left = {("unused", None, 0, 0)}, set(), dict(found)
+    while left:
+        best = min(left, key=lambda t: (-len(left[t] - seen), t))
+        new = left.pop(best) - seen
+        want.add((best, len(found) - len(left) if new else None, len(found[best]), len(new)))
+        seen |= new
+    assert got == want
+
+
+def test_drift_names_missing_surplus_and_changed_rows(spark):
+    day, at = dt.date(2025, 3, 1), dt.datetime(2025, 3, 1)
+
+    def rows(*given):
+        blank = dict.fromkeys(SILVER.names)
+        return spark.createDataFrame([tuple((blank | {"snapshot_date": day, "location_id": "s", "ingestion_ts": at} | g).values()) for g in given], SILVER)
+
+    same = {"search_term": None, "product_id": None, "price": math.nan, "term_tokens": ["a", None]}
+    old = rows(same, {"search_term": "a", "product_id": "1", "price": 1.0}, {"search_term": "b", "product_id": "1"})
+    new = rows(same, {"search_term": "a", "product_id": "1", "price": None, "bucket_key": "x"}, {"search_term": "b", "product_id": None})
+
+    def drift(a, b):
+        return {(r.search_term, r.product_id, r.difference, tuple(r.changed_columns), r.stored_ts is None, r.fresh_ts is None)
+                for r in silver.silver_drift(a, b).collect()}
+
+    changed = ("a", "1", "changed", ("price", "bucket_key"), False, False)
+    assert drift(old, new) == {changed, ("b", "1", "surplus", (), False, True), ("b", None, "missing", (), True, False)}
+    assert drift(new, old) == {changed, ("b", "1", "missing", (), True, False), ("b", None, "surplus", (), False, True)}
+    assert drift(old, old) == set()
