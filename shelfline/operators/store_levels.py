@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from shelfline.operators.gold import monthly_prices
 from shelfline.session import staged
 
-# The search for store numbers ends when the squared error has fallen by this factor.
+# The search for store numbers ends when the squared error has fallen by this factor,
 PRECISION = 1e-24
+# or when it is this small for each price, which is what rounding leaves of log prices that are equal.
+ROUNDING = 1e-28
 MAX_STEPS = 10_000
 
 
@@ -75,10 +77,14 @@ def _store_numbers(sets: DataFrame, pull: np.ndarray, group: np.ndarray) -> np.n
     shared = _over_products(sets, np.ones(len(pull)), _mean_of_stores, np.add, 0.0)
     weight = np.maximum(shared, 1.0)
     number, rest = np.zeros(len(pull)), np.where(shared > 0, pull, 0.0)
+    # The pulls of a group add up to 0 but for rounding, and no store numbers could explain another sum.
+    total = dot(weight, np.ones(len(pull)))
+    rest = rest - weight * dot(rest, np.ones(len(pull))) / total
     direction = rest / weight
-    error = first = dot(rest, direction)
+    error = dot(rest, direction)
+    enough = np.maximum(PRECISION * error, ROUNDING * total)
     for _ in range(MAX_STEPS):
-        active = error > PRECISION * first
+        active = error > enough
         if not active.any():
             size = np.bincount(group, minlength=len(group))[group]
             return number - dot(number, np.ones(len(number))) / size

@@ -112,6 +112,21 @@ def test_store_levels_fit_best(spark):
     assert store_levels.store_price_levels(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_stores_with_equal_prices_have_equal_levels(spark, monkeypatch):
+    import random
+
+    # Equal prices differ from their mean by rounding alone.
+    draw = random.Random(5)
+    at = dt.datetime(2025, 3, 1)
+    rows = [(at.date(), f"s{i:02}", "t", f"p{p}", price, at) for p in range(60) for price in [draw.randint(100, 999) / 100]
+            for i in draw.sample(range(20), draw.randint(2, 7))]
+    schema = "snapshot_date date, location_id string, search_term string, product_id string, price double, ingestion_ts timestamp"
+    monkeypatch.setattr(store_levels, "MAX_STEPS", 40)
+    got = store_levels.store_price_levels(spark.createDataFrame(rows, schema)).collect()
+    assert len(got) == 20 and {r.store_group for r in got} == {"s00"}
+    assert all(math.isclose(r.price_level, 100, rel_tol=1e-12) for r in got)
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_search_priority_takes_the_best_term_each_time(spark, seed):
     import random
