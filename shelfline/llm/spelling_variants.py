@@ -102,8 +102,8 @@ def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     short = _meeting(vocabulary.where(length <= LONG_WORD).select(F.col("word").alias("name"), "word", "n"), symbol_of, symbols)
     found = short.select(F.col("name").alias("word"), "n", F.col("near_name").alias("near"), "near_n")
     named = vocabulary.where(length >= LONG_WORD).select(F.sha2("word", 256).alias("name"), "word", "n")
-    met = _meeting(named, symbol_of, symbols).join(named.select("name", "word"), "name").join(
-        named.select(F.col("name").alias("near_name"), F.col("word").alias("near")), "near_name")
+    met = _meeting(named, symbol_of, symbols).join(named.select("name", "word").hint("merge"), "name").join(
+        named.select(F.col("name").alias("near_name"), F.col("word").alias("near")).hint("merge"), "near_name")
     long = met.where(F.greatest(length, F.length("near")) > LONG_WORD).select("word", "n", "near", "near_n")
     return found.unionByName(long).where(F.levenshtein("word", "near", 1) == 1)
 
@@ -124,7 +124,8 @@ def _meeting(words: DataFrame, symbol_of: dict[str, int], symbols: int) -> DataF
 
     around = words.mapInArrow(forms(slice(None)), "key long, name string, n long")
     reduced = words.mapInArrow(forms(slice(1)), "key long, near_name string, near_n long")
-    return around.join(reduced, "key").drop("key")
+    # Spark takes the forms to be as few as the words and would broadcast them, so the join is named.
+    return around.join(reduced.hint("merge"), "key").drop("key")
 
 
 def spelling_variants(docs: DataFrame, min_length: int = 6, min_count: int = 5, times: int = 5, text_column: str = "text") -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 
 import pytest
 
+from shelfline import session
 from shelfline.llm import spelling_variants
 
 SCHEMA = "doc_id long, text string, word string, n string, near int"
@@ -55,6 +56,16 @@ def test_variants_match_comparing_all_words(spark):
     assert any(r.form and r.root != r.form for r in got) and len(got) > 60
 
 
+def test_forms_are_never_broadcast(spark, capsys):
+    # Spark expects as many forms as words, but there are about a hundred times more.
+    words = spark.createDataFrame([("example", 9), ("exampel", 5), ("examples", 5)], "word string, n long")
+    near = spelling_variants.near_words(session.staged(words, "words"))
+    near.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert {(r.word, r.near) for r in near.collect()} == {("example", "examples"), ("examples", "example")}
+
+
 def test_words_do_not_depend_on_other_scripts_in_the_text():
     text = "Ab ÀÉé×÷x don't\x85a\xa0b_c9d"
     own = [re.sub("[A-Z]", lambda m: m[0].lower(), w).encode() for w in re.findall("[A-Za-zÀ-ÿ]+", text)]
