@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import shutil
 import tempfile
+from functools import reduce
 
+import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators import catalog, silver
+from shelfline.schemas import API_RESPONSES
 from shelfline.session import fresh_path
 from shelfline.sources import responses as resp
 from shelfline.sources.scraped import conform_scraped
 from shelfline.sources.tables import read_table
+from shelfline.streaming import bronze_stream
 from shelfline.streaming.bronze_stream import ingest_responses_stream, ingest_scrapes_stream
 from shelfline.streaming.silver_stream import fold_listings_stream
 from tests.conftest import data_root, rows_of_spark
@@ -101,3 +107,45 @@ def test_stream_queries_read_tables_stored_as_folders(spark):
         want = rows_of_spark(batch(spark, root))
         assert want and rows_of_spark(stream(spark, root)) == want
         assert rows_of_spark(stream(spark, folder)) == want
+
+
+def stopped_then_resumed(monkeypatch, module, step, run, source, first, later):
+    """Run a stream over the files ``first``, stop it before it notes its progress, and run it again with ``later``.
+
+    Returns the table and how often ``step`` was called in each run.
+    """
+    calls, take_up, work_of = [], module.take_up, getattr(module, step)
+    monkeypatch.setattr(module, step, lambda *a, **k: calls.append(1) or work_of(*a, **k))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for i, rows in enumerate(first):
+        rows.coalesce(1).write.parquet(f"{source}/a{i}")
+    monkeypatch.setattr(module, "take_up", stop)
+    with pytest.raises(KeyboardInterrupt):
+        run()
+    before = len(calls)
+    for i, rows in enumerate(later):
+        rows.coalesce(1).write.parquet(f"{source}/b{i}")
+    monkeypatch.setattr(module, "take_up", take_up)
+    out = run()
+    return out, before, len(calls) - before
+
+
+def test_bronze_dates_are_rebuilt_once_for_many_files(spark, monkeypatch):
+    # Responses made up for the test: two runs, each split over all files. An early response comes last and moves run 1 to the day before.
+    def response(i, run, at):
+        return i, run, "search", "01", "milk", None, 200, f'{{"data": [{{"productId": "{i}"}}]}}', at
+
+    files = [[response(10 * i + run, run, dt.datetime(2025, 3, run + 1, i + 1)) for run in (1, 2)] for i in range(4)]
+    files.append([response(99, 1, dt.datetime(2025, 3, 1, 23))])
+    files = [spark.createDataFrame(rows, API_RESPONSES) for rows in files]
+    source, work = tempfile.mkdtemp(prefix="many-responses-"), fresh_path(spark, "many-responses")
+    out, *calls = stopped_then_resumed(monkeypatch, bronze_stream, "write_dates", lambda: ingest_responses_stream(
+        spark, source + "/*", work), source, files[:3], files[3:4])
+    assert calls == [1, 1] and out.count() == 8
+    files[4].coalesce(1).write.parquet(f"{source}/c")
+    moved = ingest_responses_stream(spark, source + "/*", work)
+    assert {(r.snapshot_date.day, r.ingestion_ts.hour) for r in moved.collect()} == {(1, 23), (3, 1)}
+    assert rows_of_spark(moved) == rows_of_spark(resp.listings_from_responses(reduce(DataFrame.unionAll, files)))
