@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators import catalog, silver
-from shelfline.schemas import API_RESPONSES
+from shelfline.schemas import API_RESPONSES, SCRAPE_RUNS, SCRAPED_RECORDS
 from shelfline.session import fresh_path
 from shelfline.sources import responses as resp
 from shelfline.sources.scraped import conform_scraped
@@ -149,3 +149,16 @@ def test_bronze_dates_are_rebuilt_once_for_many_files(spark, monkeypatch):
     moved = ingest_responses_stream(spark, source + "/*", work)
     assert {(r.snapshot_date.day, r.ingestion_ts.hour) for r in moved.collect()} == {(1, 23), (3, 1)}
     assert rows_of_spark(moved) == rows_of_spark(resp.listings_from_responses(reduce(DataFrame.unionAll, files)))
+
+
+def test_scrapes_are_conformed_once_for_many_files(spark, monkeypatch):
+    # Records made up for the test; run 3 is not known.
+    files = [spark.createDataFrame([(run, "shop", "00001", None, "milk", f"milk {i}", "1.00", None, None, None) for run in (1, 2, 3)],
+                                   SCRAPED_RECORDS) for i in range(5)]
+    runs = spark.createDataFrame([(run, "shop", "00001", f"k{run}", dt.datetime(2025, 3, run), "ok") for run in (1, 2)], SCRAPE_RUNS)
+    source, work = tempfile.mkdtemp(prefix="many-scrapes-"), fresh_path(spark, "many-scrapes")
+    out, *calls = stopped_then_resumed(monkeypatch, bronze_stream, "conform_scraped", lambda: ingest_scrapes_stream(
+        spark, source + "/*", runs, work), source, files[:3], files[3:])
+    # The second run also looks for waiting records whose run has come.
+    assert calls == [1, 2]
+    assert rows_of_spark(out) == rows_of_spark(conform_scraped(reduce(DataFrame.unionAll, files), runs)) and out.count() == 10
