@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators import catalog, silver
-from shelfline.schemas import API_RESPONSES, SCRAPE_RUNS, SCRAPED_RECORDS
+from shelfline.schemas import API_RESPONSES, BUCKET_CATEGORIES, LISTINGS, SCRAPE_RUNS, SCRAPED_RECORDS, TERM_BUCKETS, TERM_RULES
 from shelfline.session import fresh_path
 from shelfline.sources import responses as resp
 from shelfline.sources.scraped import conform_scraped
 from shelfline.sources.tables import read_table
-from shelfline.streaming import bronze_stream
+from shelfline.streaming import bronze_stream, silver_stream
 from shelfline.streaming.bronze_stream import ingest_responses_stream, ingest_scrapes_stream
 from shelfline.streaming.silver_stream import fold_listings_stream
 from tests.conftest import data_root, rows_of_spark
@@ -162,3 +162,20 @@ def test_scrapes_are_conformed_once_for_many_files(spark, monkeypatch):
     # The second run also looks for waiting records whose run has come.
     assert calls == [1, 2]
     assert rows_of_spark(out) == rows_of_spark(conform_scraped(reduce(DataFrame.unionAll, files), runs)) and out.count() == 10
+
+
+def test_silver_dates_are_rebuilt_once_for_many_files(spark, monkeypatch):
+    # Listings made up for the test: every file touches the same two dates, and later files hold newer rows.
+    blank = dict.fromkeys(LISTINGS.fieldNames())
+    files = [spark.createDataFrame([tuple((blank | {
+        "snapshot_date": dt.date(2025, 3, day), "search_term": "milk", "location_id": "01", "product_id": p, "categories": "dairy",
+        "description": f"milk {i}", "raw": "{}", "ingestion_ts": dt.datetime(2025, 3, 3, i)}).values()) for day in (1, 2) for p in ("a", None)],
+        LISTINGS) for i in range(5)]
+    tables = [spark.createDataFrame([("b", 1, ["milk"], [])], TERM_BUCKETS), spark.createDataFrame([("b", "dairy")], BUCKET_CATEGORIES),
+              spark.createDataFrame([], TERM_RULES)]
+    source, work = tempfile.mkdtemp(prefix="many-listings-"), fresh_path(spark, "many-listings")
+    out, *calls = stopped_then_resumed(monkeypatch, silver_stream, "build_silver", lambda: fold_listings_stream(
+        spark, source + "/*", *tables, work), source, files[:3], files[3:])
+    assert calls == [1, 1]
+    assert sorted((r.snapshot_date.day, r.product_id or "", r.description) for r in out.collect()) == [
+        (1, "", "milk 4"), (1, "a", "milk 4"), (2, "", "milk 4"), (2, "a", "milk 4")]
